@@ -8,8 +8,8 @@ Spark has no Unicode normalisation function, so the decomposition is a
 character table generated from ``unicodedata`` when this module is imported.
 Only the ASCII part of each decomposition survives the next step, so a
 character maps either to one ASCII character (one ``translate``), to several
-(a short chain of ``replace``, evaluated only on the rare rows that hold such
-a character) or to nothing (the final non-ASCII sweep).
+(a literal map looked up only on the rare rows that hold such a character) or
+to nothing (the final non-ASCII sweep).
 """
 
 from __future__ import annotations
@@ -54,10 +54,18 @@ def _class_of(chars: list[str]) -> str:
 
 
 def to_ascii_folded(c: Column) -> Column:
-    """NFKD followed by dropping non-ASCII characters."""
+    """NFKD followed by dropping non-ASCII characters.
+
+    The rare characters that expand to several ASCII characters are looked up
+    in one literal map, code point by code point, and only on rows that hold
+    one; every other character goes through a single ``translate``.
+    """
     single_from, single_to, multi = _decomposition_tables()
     multi_class = _class_of([m[0] for m in multi])
-    expanded = reduce(lambda acc, m: F.replace(acc, F.lit(m[0]), F.lit(m[1])), multi, c)
+    expansions = F.map_from_arrays(F.lit([m[0] for m in multi]), F.lit([m[1] for m in multi]))
+    code_points = F.regexp_extract_all(c, F.lit("(?s)."), 0)
+    expanded = F.array_join(
+        F.transform(code_points, lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
     c = F.when(c.rlike(multi_class), expanded).otherwise(c)
     c = F.translate(c, single_from, single_to)
     return F.regexp_replace(c, "[^\\x00-\\x7F]", "")

@@ -46,9 +46,16 @@ def user_text_messages(messages: DataFrame, month: Period, junk_prefixes: list[s
 
 def classify_messages(texts: DataFrame, stopwords: list[str], taxonomy: list[tuple[int, str, list[str]]],
                       fallback: str | None) -> DataFrame:
-    """Adds the cleaned text, its topic, month and user key; drops texts that clean to nothing."""
-    cleaned = texts.withColumn("clean", clean_text(F.col("message"), stopwords)).where(F.col("clean") != "")
-    return cleaned.select(
+    """Adds the cleaned text, its topic, month and user key; drops texts that clean to nothing.
+
+    The cleaned text is produced by a one-row generator, so filters on it or
+    on the topic stay above it: Catalyst cannot inline the cleaning into each
+    pushed-down predicate, and every text is cleaned exactly once.
+    """
+    cleaned = texts.select("session_id", "id", "date", "message",
+                           F.inline(F.array(F.struct(clean_text(F.col("message"), stopwords).alias("clean")))))
+    kept = cleaned.where(F.col("clean") != "")
+    return kept.select(
         "session_id", "id", "date", month_of("date").alias("month"), user_key("session_id").alias("user_key"),
         "message", "clean", classify_topic(F.col("clean"), taxonomy, fallback).alias("topic"))
 
