@@ -1,7 +1,7 @@
 """Idempotent sinks: per-period tables and the indicator table.
 
-Every write uses dynamic partition overwrite: a job rewrites only the
-partitions it produces. Running a period again replaces that period's rows and
+Every write replaces whole partitions: a job rewrites only the partitions
+it produces. Running a period again replaces that period's rows and
 leaves the others alone, and a job restarted after losing executors or the
 driver converges on the same table. Spark's commit protocol makes each write
 all-or-nothing.
@@ -26,16 +26,19 @@ def write_period_table(df: DataFrame, path: str, period_start: dt.date, fmt: str
                        options: dict | None = None) -> None:
     """Writes ``df`` as the ``period=...`` partition of the table at ``path``.
 
-    ``fmt`` is ``parquet``, ``csv`` (header, ``sep`` from ``options``), ``json`` or ``text``.
+    The partition folder is overwritten as a whole, so a rerun replaces the
+    period's rows even when the new result is empty, and leaves every other
+    period alone. Reading ``path`` gives the ``period`` column back through
+    partition discovery. ``fmt`` is ``parquet``, ``csv`` (header, ``sep`` from
+    ``options``), ``json`` or ``text``.
     """
-    out = df.withColumn("period", F.lit(period_start))
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("period"))
+    target = f"{path.rstrip('/')}/period={period_start.isoformat()}"
+    writer = df.drop("period").write.mode("overwrite")
     if fmt == "csv":
         writer = writer.option("header", "true")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.format(fmt).save(path)
+    writer.format(fmt).save(target)
 
 
 def upsert_kpi(kpis: DataFrame, path: str) -> None:
