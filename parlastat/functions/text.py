@@ -8,8 +8,8 @@ Spark has no Unicode normalisation function, so the decomposition is a
 character table generated from ``unicodedata`` when this module is imported.
 Only the ASCII part of each decomposition survives the next step, so a
 character maps either to one ASCII character (one ``translate``), to several
-(a literal map looked up only on the rare rows that hold such a character) or
-to nothing (the final non-ASCII sweep).
+(a literal map looked up only on the rare rows that still hold a non-ASCII
+character after the ``translate``) or to nothing (the final non-ASCII sweep).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ASCII_PUNCTUATION = string.punctuation
 WHITESPACE_CLASS = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
                     "\\u2028\\u2029\\u202F\\u205F\\u3000]")
 ASCII_WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20]"
+NON_ASCII = "[^\\x00-\\x7F]"
 
 
 @lru_cache(maxsize=1)
@@ -49,26 +50,24 @@ def _decomposition_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(single_from), "".join(single_to), tuple(multi)
 
 
-def _class_of(chars: list[str]) -> str:
-    return "[" + "".join(chars) + "]"
-
-
 def to_ascii_folded(c: Column) -> Column:
     """NFKD followed by dropping non-ASCII characters.
 
-    The rare characters that expand to several ASCII characters are looked up
-    in one literal map, code point by code point, and only on rows that hold
-    one; every other character goes through a single ``translate``.
+    Every character that folds to one ASCII character goes through a single
+    ``translate``. Only rows that still hold a non-ASCII character afterwards
+    (a character expanding to several ASCII characters, or one with no ASCII
+    part at all) are split into code points and looked up in one literal map
+    of expansions; the test for that is a plain range check, so the common
+    row pays for one ``translate`` and one scan.
     """
     single_from, single_to, multi = _decomposition_tables()
-    multi_class = _class_of([m[0] for m in multi])
     expansions = F.map_from_arrays(F.lit([m[0] for m in multi]), F.lit([m[1] for m in multi]))
+    c = F.translate(c, single_from, single_to)
     code_points = F.regexp_extract_all(c, F.lit("(?s)."), 0)
     expanded = F.array_join(
         F.transform(code_points, lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
-    c = F.when(c.rlike(multi_class), expanded).otherwise(c)
-    c = F.translate(c, single_from, single_to)
-    return F.regexp_replace(c, "[^\\x00-\\x7F]", "")
+    c = F.when(c.rlike(NON_ASCII), expanded).otherwise(c)
+    return F.regexp_replace(c, NON_ASCII, "")
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from parlastat.plans import surveys as sv
 from parlastat.plans import topics as tp
 from parlastat.plans import traffic as tr
 from parlastat.plans import understanding as un
-from parlastat.session import scratch_path
+from parlastat.session import materialize, scratch_path
 from parlastat.sources import extracts
 from parlastat.sources.sinks import kpi_rows, read_kpis, upsert_kpi, write_period_table
 from parlastat.sources.tables import RuleLists, Tables
@@ -313,73 +313,79 @@ def message_extract_load(spark: SparkSession, tables_dir: str, since: str | None
 
 # ------------------------------------------------------------------ topics
 
-def _topic_inputs(spark: SparkSession, tables_dir: str, month: str):
+def _topic_inputs(spark: SparkSession, tables_dir: str, month: str, shared: bool = True):
+    """Period, rule lists, selected texts, cleaned texts and classified messages of one month.
+
+    With ``shared`` the classified table, read by several outputs of a job,
+    is materialised once in the checkpoint folder.
+    """
     t = Tables(spark, tables_dir)
     rules = t.rules()
-    taxonomy = [(r["priority"], r["topic"], list(r["keywords"] or []))
-                for r in t.taxonomy.select("priority", "topic", "keywords").limit(10_000).collect()]
+    taxonomy = tp.read_taxonomy(t.taxonomy)
     p = Period.month(month)
     selected = tp.selected_user_texts(t.messages, p)
     texts = tp.drop_junk(selected, rules.get("junk_prefix"))
     classified = tp.classify_messages(texts, rules.get("stopword"), taxonomy, rules.one("fallback_topic"))
+    if shared:
+        classified = materialize(classified)
     return p, rules, selected, texts, classified
 
 
 def user_text_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Cleaned user text messages of the month and the one before."""
-    return _topic_inputs(spark, tables_dir, month)[3]
+    return _topic_inputs(spark, tables_dir, month, shared=False)[3]
 
 
 def classified_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """User texts with cleaned text and topic."""
-    return _topic_inputs(spark, tables_dir, month)[4]
+    return _topic_inputs(spark, tables_dir, month, shared=False)[4]
 
 
 def topic_mom(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Messages per topic in the month and the one before."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.topic_mom(classified, p)
 
 
 def message_mom(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_count: int = 10) -> DataFrame:
     """Month-over-month comparison of frequent cleaned texts."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.message_mom(classified, p, min_count)
 
 
 def top_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10000) -> DataFrame:
     """Most frequent cleaned texts."""
-    return tp.top_messages(_topic_inputs(spark, tables_dir, month)[4], k)
+    return tp.top_messages(_topic_inputs(spark, tables_dir, month, shared=False)[4], k)
 
 
 def top_unclassified(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 100) -> DataFrame:
     """Most frequent cleaned texts of the fallback topic."""
-    _, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    _, rules, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.top_unclassified(classified, rules.one("fallback_topic"), k)
 
 
 def top_movers(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 3,
                min_count: int = 100) -> DataFrame:
     """Largest rises and falls per topic."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.top_movers(classified, p, k, min_count)
 
 
 def topic_ranking(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10) -> DataFrame:
     """Top topics of the month."""
-    p, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    p, rules, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.topic_ranking(tp.topic_mom(classified, p), rules.get("topic_rank_exclude"), k)
 
 
 def topic_filter_funnel(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Rows in and out of each cleaning stage."""
-    _, _, selected, texts, classified = _topic_inputs(spark, tables_dir, month)
-    return tp.filter_funnel(selected, texts, classified)
+    _, rules, selected, _, _ = _topic_inputs(spark, tables_dir, month, shared=False)
+    return tp.filter_funnel(selected, rules.get("junk_prefix"), rules.get("stopword"))
 
 
 def topic_trend_labels(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Display labels of the topic comparison."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
     return tp.topic_trend_labels(tp.topic_mom(classified, p), p)
 
 

@@ -11,7 +11,7 @@ in the row path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import month_of, user_key
@@ -21,6 +21,20 @@ from parlastat.operators.ranking import top_k, top_k_per_group
 from parlastat.period import Period
 
 ANSWER_TO_QUESTION = "Answer to question"
+# A taxonomy larger than this is data, not configuration.
+MAX_TAXONOMY_TOPICS = 10_000
+
+
+def read_taxonomy(taxonomy: DataFrame) -> list[tuple[int, str, list[str]]]:
+    """The topic taxonomy as (priority, topic, keywords), checked against a size bound.
+
+    The taxonomy is configuration maintained by hand; it becomes one ``CASE``
+    expression, so it is read to the driver once and must stay small.
+    """
+    rows = taxonomy.select("priority", "topic", "keywords").limit(MAX_TAXONOMY_TOPICS + 1).collect()
+    if len(rows) > MAX_TAXONOMY_TOPICS:
+        raise ValueError(f"topic taxonomy exceeds {MAX_TAXONOMY_TOPICS} topics")
+    return [(r["priority"], r["topic"], list(r["keywords"] or [])) for r in rows]
 
 
 def selected_user_texts(messages: DataFrame, month: Period) -> DataFrame:
@@ -34,27 +48,34 @@ def selected_user_texts(messages: DataFrame, month: Period) -> DataFrame:
     return rows.select("session_id", F.to_date("creation_time").alias("date"), "id", "message").distinct()
 
 
+def _trimmed_ok(message: Column, junk_prefixes: list[str]) -> Column:
+    """True when the trimmed text is longer than 2 and starts with no junk prefix."""
+    return (F.length(message) > 2) & ~starts_with_any(message, junk_prefixes)
+
+
 def drop_junk(selected: DataFrame, junk_prefixes: list[str]) -> DataFrame:
     """Trims Unicode whitespace and drops texts of length <= 2 or starting with a junk prefix."""
     trimmed = selected.withColumn("message", strip_whitespace(F.col("message")))
-    return trimmed.where((F.length("message") > 2) & ~starts_with_any(F.col("message"), junk_prefixes))
+    return trimmed.where(_trimmed_ok(F.col("message"), junk_prefixes))
 
 
 def user_text_messages(messages: DataFrame, month: Period, junk_prefixes: list[str]) -> DataFrame:
     return drop_junk(selected_user_texts(messages, month), junk_prefixes)
 
 
-def classify_messages(texts: DataFrame, stopwords: list[str], taxonomy: list[tuple[int, str, list[str]]],
-                      fallback: str | None) -> DataFrame:
-    """Adds the cleaned text, its topic, month and user key; drops texts that clean to nothing.
+def _cleaned(df: DataFrame, stopwords: list[str], columns: list) -> DataFrame:
+    """Adds ``clean`` through a one-row generator, so each text is cleaned exactly once.
 
-    The cleaned text is produced by a one-row generator, so filters on it or
-    on the topic stay above it: Catalyst cannot inline the cleaning into each
-    pushed-down predicate, and every text is cleaned exactly once.
+    Filters on the cleaned text or on the topic stay above the generator:
+    Catalyst cannot inline the cleaning into every pushed-down predicate.
     """
-    cleaned = texts.select("session_id", "id", "date", "message",
-                           F.inline(F.array(F.struct(clean_text(F.col("message"), stopwords).alias("clean")))))
-    kept = cleaned.where(F.col("clean") != "")
+    return df.select(*columns, F.inline(F.array(F.struct(clean_text(F.col("message"), stopwords).alias("clean")))))
+
+
+def classify_messages(texts: DataFrame, stopwords: list[str], taxonomy: list[tuple[int, str, list[str]]],
+                      fallback: str | None) -> DataFrame:
+    """Adds the cleaned text, its topic, month and user key; drops texts that clean to nothing."""
+    kept = _cleaned(texts, stopwords, ["session_id", "id", "date", "message"]).where(F.col("clean") != "")
     return kept.select(
         "session_id", "id", "date", month_of("date").alias("month"), user_key("session_id").alias("user_key"),
         "message", "clean", classify_topic(F.col("clean"), taxonomy, fallback).alias("topic"))
@@ -143,14 +164,20 @@ def topic_trend_labels(mom: DataFrame, month: Period) -> DataFrame:
         spanish_month_label(month.start_col()).alias("month_label"))
 
 
-def filter_funnel(selected: DataFrame, texts: DataFrame, classified: DataFrame) -> DataFrame:
-    """Rows in, removed and left at each cleaning stage, counted in one job each."""
-    n_sel = selected.select(F.count("*")).scalar()
-    n_txt = texts.select(F.count("*")).scalar()
-    n_cls = classified.select(F.count("*")).scalar()
-    spark = selected.sparkSession
-    stages = spark.createDataFrame([(1, "selected"), (2, "junk"), (3, "empty_clean")], "position int, stage string")
-    rows_in = F.when(F.col("position") == 1, n_sel).when(F.col("position") == 2, n_sel).otherwise(n_txt)
-    rows_left = F.when(F.col("position") == 1, n_sel).when(F.col("position") == 2, n_txt).otherwise(n_cls)
-    return stages.select("position", "stage", rows_in.cast("long").alias("rows_in"),
-                         (rows_in - rows_left).cast("long").alias("removed"), rows_left.cast("long").alias("rows_left"))
+def filter_funnel(selected: DataFrame, junk_prefixes: list[str], stopwords: list[str]) -> DataFrame:
+    """Rows in, removed and left at each cleaning stage, all counted in one pass over the selection."""
+    trimmed = selected.select(strip_whitespace(F.col("message")).alias("message"))
+    flagged = _cleaned(trimmed.withColumn("junk_ok", _trimmed_ok(F.col("message"), junk_prefixes)),
+                       stopwords, ["junk_ok"])
+    n = flagged.agg(F.count("*").alias("selected"), F.count_if("junk_ok").alias("texts"),
+                    F.count_if(F.col("junk_ok") & (F.col("clean") != "")).alias("classified"))
+    def stage(position: int, name: str, rows_in: str, rows_left: str) -> Column:
+        return F.struct(F.lit(position).alias("position"), F.lit(name).alias("stage"),
+                        F.col(rows_in).alias("rows_in"), F.col(rows_left).alias("rows_left"))
+
+    stages = F.inline(F.array(stage(1, "selected", "selected", "selected"), stage(2, "junk", "selected", "texts"),
+                              stage(3, "empty_clean", "texts", "classified")))
+    rows = n.select(stages)
+    return rows.select(F.col("position").cast("int"), "stage", F.col("rows_in").cast("long"),
+                       (F.col("rows_in") - F.col("rows_left")).cast("long").alias("removed"),
+                       F.col("rows_left").cast("long"))

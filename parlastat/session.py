@@ -62,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for one run's table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Writes ``df`` once to the checkpoint folder and returns a DataFrame reading it back.
+
+    Used where several outputs of one job read the same intermediate table:
+    it is computed once, later stages do not recompute its lineage, and a lost
+    executor does not lose it (the files live in the shared folder).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
