@@ -55,6 +55,12 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
     A user is engaged when one of its in-period sessions has a variable row,
     a session row and a user message. All of that user's in-period sessions
     are kept, bot-only ones included.
+
+    The user-level test runs on the distinct list of in-period sessions, not
+    on the message rows, so the heaviest user's messages never meet in one
+    task. Messages are then shuffled once, by session: the repeat removal, the
+    sender-run collapse and the look-ahead that follow all group or order
+    within a session and reuse that partitioning.
     """
     msgs = messages.where(p.contains(F.col("session_creation_time")))
     user_sessions = msgs.where(F.col("msg_from") == "user").select("session_id")
@@ -65,11 +71,15 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
                   .select(user_key("session_id").alias("user_key"))
                   .where(not_tester(F.col("user_key"), testers))
                   .distinct())
-    base = msgs.select(*ENGAGED_COLUMNS).withColumn("user_key", user_key("session_id"))
-    # rows equal in id are copies, so one row per id is the distinct set
-    return (base.join(qualifying, "user_key", "left_semi")
-            .drop("user_key")
-            .dropDuplicates(["id"]))
+    engaged_sessions = (msgs.select("session_id").distinct()
+                        .withColumn("user_key", user_key("session_id"))
+                        .join(qualifying, "user_key", "left_semi")
+                        .select("session_id"))
+    rows = msgs.select(*ENGAGED_COLUMNS).repartition("session_id")
+    # rows equal in id are copies (session included), so one row per (session, id) is the distinct set
+    return (rows.join(engaged_sessions, "session_id", "left_semi")
+            .dropDuplicates(["session_id", "id"])
+            .select(*ENGAGED_COLUMNS))
 
 
 def dedupe_messages(engaged: DataFrame, p: Period) -> DataFrame:
@@ -189,16 +199,24 @@ def low_confidence_searches(unresolved: DataFrame, threshold: float = LOW_CONFID
 
 # ---------------------------------------------------------------- outcomes
 
-def outcome_labels(collapsed: DataFrame, reactions: DataFrame, buttons_in_period: DataFrame,
+def cohort_sessions(engaged: DataFrame, p: Period) -> DataFrame:
+    """Sessions left after repeat removal and sender-run collapse.
+
+    Both steps keep at least one row of every session they see, so the
+    sessions are those of the engaged rows from the period start on; no
+    ordering step is needed to find them.
+    """
+    return engaged.where(F.col("creation_time") >= ts_literal(p.start)).select("session_id").distinct()
+
+
+def outcome_labels(cohort: DataFrame, reactions: DataFrame, buttons_in_period: DataFrame,
                    letters: DataFrame, none_of_these_intent: str | None,
                    threshold: float = LOW_CONFIDENCE_THRESHOLD) -> DataFrame:
     """Bag of (session_id, message_id, outcome) rows; a message may carry several outcomes.
 
-    Searches and buttons are first restricted to the cohort's sessions (the
-    sessions left after the sender-run collapse). Every row then belongs to a
-    cohort session, hence to a cohort user.
+    Searches and buttons are first restricted to the cohort's sessions.
+    Every row then belongs to a cohort session, hence to a cohort user.
     """
-    cohort = collapsed.select("session_id").distinct()
     r = reactions.join(cohort, "session_id", "left_semi")
     b = buttons_in_period.join(cohort, "session_id", "left_semi")
 
@@ -267,7 +285,8 @@ class UnderstandingRun:
         self.letters = next_bot_rule(self.collapsed, invalid_letter_rule)
         self.reactions = search_with_response(searches, responses, p)
         self.one_shot_raw = one_shot_rows(buttons, testers, p)
-        self.labels = outcome_labels(self.collapsed, self.reactions, self.one_shot_raw, self.letters,
+        self.cohort = cohort_sessions(self.engaged, p)
+        self.labels = outcome_labels(self.cohort, self.reactions, self.one_shot_raw, self.letters,
                                      none_of_these_intent, threshold)
         self.matrix = outcome_counts_per_user(self.labels)
         self.shares = outcome_mean_shares(self.matrix)
