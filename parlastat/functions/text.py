@@ -29,6 +29,8 @@ WHITESPACE_CLASS = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u20
                     "\\u2028\\u2029\\u202F\\u205F\\u3000]")
 ASCII_WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20]"
 NON_ASCII = "[^\\x00-\\x7F]"
+# Every character Python's str.isspace() accepts, in code point order.
+UNICODE_WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
 
 
 @lru_cache(maxsize=1)
@@ -108,9 +110,13 @@ def classify_topic(clean: Column, taxonomy: list[tuple[int, str, list[str]]], fa
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (as Python's ``str.strip``)."""
+    """Remove leading and trailing Unicode whitespace (as Python's ``str.strip``).
+
+    ``btrim`` with the whitespace set trims without a regular expression, so
+    the many places Catalyst copies this expression into stay cheap.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(UNICODE_WHITESPACE))
 
 
 def regex_quote(text: str) -> str:
