@@ -63,18 +63,16 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
     within a session and reuse that partitioning.
     """
     msgs = messages.where(p.contains(F.col("session_creation_time")))
-    user_sessions = msgs.where(F.col("msg_from") == "user").select("session_id")
+    per_session = (msgs.groupBy("session_id")
+                   .agg(F.max(F.coalesce(F.col("msg_from") == "user", F.lit(False))).alias("has_user"))
+                   .withColumn("user_key", user_key("session_id")))
     landed = sessions.where(p.contains(F.col("session_creation_time"))).select("session_id")
     with_vars = user_vars.where(p.contains(F.col("session_creation_time"))).select("session_id")
-    qualifying = (user_sessions.join(landed, "session_id", "left_semi")
+    qualifying = (per_session.where(F.col("has_user") & not_tester(F.col("user_key"), testers))
+                  .join(landed, "session_id", "left_semi")
                   .join(with_vars, "session_id", "left_semi")
-                  .select(user_key("session_id").alias("user_key"))
-                  .where(not_tester(F.col("user_key"), testers))
-                  .distinct())
-    engaged_sessions = (msgs.select("session_id").distinct()
-                        .withColumn("user_key", user_key("session_id"))
-                        .join(qualifying, "user_key", "left_semi")
-                        .select("session_id"))
+                  .select("user_key").distinct())
+    engaged_sessions = per_session.join(qualifying, "user_key", "left_semi").select("session_id")
     rows = msgs.select(*ENGAGED_COLUMNS).repartition("session_id")
     # rows equal in id are copies (session included), so one row per (session, id) is the distinct set
     return (rows.join(engaged_sessions, "session_id", "left_semi")
