@@ -26,6 +26,7 @@ from parlastat.plans import traffic as tr
 from parlastat.plans import understanding as un
 from parlastat.session import materialize, scratch_path
 from parlastat.sources import extracts
+from parlastat.sources.catalog_exports import read_catalog_exports
 from parlastat.sources.sinks import kpi_rows, read_kpis, upsert_kpi, write_period_table
 from parlastat.sources.tables import RuleLists, Tables
 
@@ -566,6 +567,26 @@ def catalog_report(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MO
     return result
 
 
+def catalog_report_from_exports(spark: SparkSession, exports: str | list[str], tables_dir: str,
+                                month: str = DEFAULT_MONTH, sep: str = "\t", snapshot_pattern: str | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """The catalogue report read straight from raw export files instead of the catalogue table.
+
+    ``exports`` are files, folders or globs of delimited exports (see
+    ``parlastat.sources.catalog_exports``); the business-rule lists come from
+    ``tables_dir``.
+    """
+    catalog = read_catalog_exports(spark, exports, sep=sep, snapshot_pattern=snapshot_pattern)
+    conformed = cat.conform_snapshots(catalog)
+    prefixes = Tables(spark, tables_dir).rules().get("catalog_exclude_path_prefix")
+    result = cat.catalog_report(conformed, prefixes)
+    if out_dir:
+        start = Period.month(month).start
+        write_period_table(conformed.drop("bot_says"), _out(out_dir, "catalog_snapshots"), start)
+        upsert_kpi(kpi_rows(result, start, {"D7": "active_topics", "D8": "relevant_topics"}), _out(out_dir, KPI_TABLE))
+    return result
+
+
 # ------------------------------------------------------------------ availability
 
 def availability_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
