@@ -30,6 +30,7 @@ def kpi_dashboard(spark: SparkSession, indicators: list[DataFrame]) -> DataFrame
     for df in indicators[1:]:
         values = values.unionByName(df)
     values = values.groupBy("code").agg(F.max("value").alias("value"), F.max("text_value").alias("text_value"))
+    # One row per indicator code, so at most len(DASHBOARD_CODES) rows whatever the log volume.
     joined = codes.join(F.broadcast(values), "code", "left")
     has_text = F.col("text_value").isNotNull() & (F.col("text_value") != "")
     text = F.when(has_text, F.col("text_value")).when(F.col("value").isNull(), F.lit(MISSING))
