@@ -506,6 +506,15 @@ def top_contents_monthly(spark: SparkSession, tables_dir: str, month: str = DEFA
     return ranking
 
 
+def content_ranking_full(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Every triggered content of the month ranked, with display names and shares.
+
+    The same ranking as the dashboard's top ten, over all rules; ranks come
+    from a range-partitioned sort, never from a single-task window.
+    """
+    return _top_contents(spark, tables_dir, month, None)[5]
+
+
 def top_contents_text(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The content ranking folded into one dashboard text."""
     return ct.ranking_text(_top_contents(spark, tables_dir, month, 10)[5])

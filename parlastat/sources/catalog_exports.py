@@ -84,9 +84,9 @@ def file_encodings(spark: SparkSession, paths: list[str] | str) -> list[tuple[st
 
 def _snapshot_of(path: str, modified: dt.datetime | None, pattern: str | None) -> dt.datetime:
     if pattern:
-        m = re.search(pattern, path.rsplit("/", 1)[-1])
+        m = re.search(pattern, path)
         if not m:
-            raise ValueError(f"no snapshot date in file name {path!r}")
+            raise ValueError(f"no snapshot date in path {path!r}")
         digits = re.sub(r"\D", "", m.group(1))
         fmt = {8: "%Y%m%d", 12: "%Y%m%d%H%M", 14: "%Y%m%d%H%M%S"}.get(len(digits))
         if fmt is None:
@@ -128,9 +128,10 @@ def read_catalog_exports(spark: SparkSession, paths: list[str] | str, sep: str =
                          snapshot_pattern: str | None = None) -> DataFrame:
     """All export files under ``paths`` (files, folders or globs) as one catalogue table.
 
-    The snapshot of a file is the date in its name when ``snapshot_pattern``
-    (a regular expression whose first group holds ``yyyyMMdd`` digits, with or
-    without separators) is given, else its modification time.
+    The snapshot of a file is the date in its path (file or folder name) when
+    ``snapshot_pattern`` (a regular expression whose first group holds
+    ``yyyyMMdd[HHmm[ss]]`` digits, with or without separators) is given, else
+    its modification time.
     """
     encodings = file_encodings(spark, paths)
     if not encodings:
