@@ -1,37 +1,97 @@
 """Operators over the ordered messages of a session.
 
-Both steps partition by session and order by ``(creation_time, id)``, a total
-order. When they run one after the other Spark keeps the session
-partitioning and sort, so the pair costs one shuffle.
+A session is usually short, but nothing bounds it: one session may hold a
+large share of all rows. So the order is never handled one session per task.
+``range_ordered`` range-partitions the rows on ``(session, time, id)``, sorts
+each range and writes it once to the checkpoint folder, which fixes the
+ranges; a long session is simply cut across several ranges. ``next_in_order``
+then finds each row's successor inside its range (a window over range and
+session, balanced because ranges are) and, for the last row of a range, takes
+the first row of the next non-empty range when it belongs to the same
+session. Only one row per range reaches the driver.
+
+A filtered subset of a ``range_ordered`` table keeps its ranges and order, so
+successive steps (collapse, then look-ahead over what is left) reuse one
+partitioning and one sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlastat.session import materialize
+
 SESSION_ORDER = ["creation_time", "id"]
+PART = "_range"
+
+
+def _sort_terms(partition: str, order: list[str]) -> list[Column]:
+    return [F.col(partition).asc_nulls_first()] + [F.col(c).asc_nulls_last() for c in order]
+
 
+def range_ordered(df: DataFrame, partition: str = "session_id", order: list[str] = SESSION_ORDER,
+                  partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``(partition, order)``, stored once, with their range number."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    terms = _sort_terms(partition, order)
+    ranged = materialize(df.repartitionByRange(n, *terms).sortWithinPartitions(*terms))
+    return ranged.withColumn(PART, F.spark_partition_id())
+
+
+def next_in_order(ordered: DataFrame, fields: list[str], partition: str = "session_id",
+                  order: list[str] = SESSION_ORDER, name: str = "next_row") -> DataFrame:
+    """Adds ``name``: a struct of ``fields`` of the next row with the same ``partition`` key (null after the last).
+
+    ``ordered`` is a ``range_ordered`` table or a filtered subset of one.
+    """
+    packed = F.struct(*[F.col(f) for f in fields])
+    w = Window.partitionBy(PART, partition).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    local = ordered.withColumn(name, F.lead(packed).over(w))
 
-def _session_window(partition: str, order: list[str]):
-    return Window.partitionBy(partition).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    # First row of every range, in the same order: (range, key, fields). One row per range.
+    first_key = F.struct(F.col(partition), *[t for c in order for t in (F.col(c).isNull(), F.col(c))])
+    firsts = (ordered.groupBy(PART)
+              .agg(F.min(F.struct(first_key.alias("k"), F.col(partition).alias("key"), packed.alias("v"))).alias("f"))
+              .select(PART, "f.key", "f.v").collect())
+    firsts.sort(key=lambda r: r[PART])
+    if len(firsts) < 2:
+        return local
+    follows = [(a[PART], b["key"], b["v"]) for a, b in zip(firsts, firsts[1:])]
+    key_type = ordered.schema[partition].dataType
+
+    def literal_head(key, value) -> Column:
+        v = F.struct(*[F.lit(value[f]).cast(ordered.schema[f].dataType).alias(f) for f in fields])
+        return F.struct(F.lit(key).cast(key_type).alias("key"), v.alias("v"))
+
+    heads = F.create_map(*[x for part, key, value in follows for x in (F.lit(part), literal_head(key, value))])
+    head = F.element_at(heads, F.col(PART))
+    continues = head.isNotNull() & head["key"].eqNullSafe(F.col(partition))
+    return local.withColumn(name, F.when(F.col(name).isNull() & continues, head["v"]).otherwise(F.col(name)))
 
 
 def with_next(df: DataFrame, fields: list[str], partition: str = "session_id",
               order: list[str] = SESSION_ORDER, name: str = "next_row") -> DataFrame:
     """Adds ``name``: a struct of ``fields`` of the next row in the partition (null after the last)."""
-    w = _session_window(partition, order)
-    return df.withColumn(name, F.lead(F.struct(*[F.col(f) for f in fields])).over(w))
+    return next_in_order(range_ordered(df, partition, order), fields, partition, order, name).drop(PART)
 
 
-def collapse_runs(df: DataFrame, sender: str = "msg_from", partition: str = "session_id",
-                  order: list[str] = SESSION_ORDER) -> DataFrame:
-    """Keeps the last row of each run of equal ``sender`` values in a partition.
+def collapse_ordered(ordered: DataFrame, sender: str = "msg_from", partition: str = "session_id",
+                     order: list[str] = SESSION_ORDER) -> DataFrame:
+    """Over a ``range_ordered`` table: keeps the last row of each run of equal ``sender`` values in a partition.
 
     A row stays when it is the partition's last row or the next row's sender
-    differs; a null sender differs from everything, null included.
+    differs; a null sender differs from everything, null included. The range
+    column is kept, so a look-ahead over the result reuses the ordering.
     """
-    nxt = with_next(df, [sender], partition, order, "_next")
+    nxt = next_in_order(ordered, [sender], partition, order, "_next")
     keep = (F.col("_next").isNull() | F.col(sender).isNull() | F.col(f"_next.{sender}").isNull()
             | (F.col(f"_next.{sender}") != F.col(sender)))
     return nxt.where(keep).drop("_next")
+
+
+def collapse_runs(df: DataFrame, sender: str = "msg_from", partition: str = "session_id",
+                  order: list[str] = SESSION_ORDER) -> DataFrame:
+    """Keeps the last row of each run of equal ``sender`` values in a partition."""
+    return collapse_ordered(range_ordered(df, partition, order), sender, partition, order).drop(PART)

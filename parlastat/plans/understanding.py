@@ -22,12 +22,14 @@ splits skewed partitions otherwise.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import ceil_to_second, partition_date, user_key
 from parlastat.operators.dedupe import asc, desc_num, keep_first
-from parlastat.operators.sequence import collapse_runs, with_next
+from parlastat.operators.sequence import PART, collapse_ordered, next_in_order, range_ordered
 from parlastat.period import Period, ts_literal
 
 CLICK_PREFIX = "RuleBuilder:"
@@ -54,7 +56,8 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
 
     A user is engaged when one of its in-period sessions has a variable row,
     a session row and a user message. All of that user's in-period sessions
-    are kept, bot-only ones included.
+    are kept, bot-only ones included. The rows carry ``second``, their time
+    rounded up to the second, which the repeat removal groups on.
 
     The user-level test runs on the distinct list of in-period sessions, not
     on the message rows, so the heaviest user's messages never meet in one
@@ -73,17 +76,20 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
                   .join(with_vars, "session_id", "left_semi")
                   .select("user_key").distinct())
     engaged_sessions = per_session.join(qualifying, "user_key", "left_semi").select("session_id")
-    rows = msgs.select(*ENGAGED_COLUMNS).repartition("session_id")
-    # rows equal in id are copies (session included), so one row per (session, id) is the distinct set
+    # Copies share their id, session and creation time, hence their second: partitioning by
+    # (session, second) serves both repeat removals below and spreads a long session.
+    rows = (msgs.select(*ENGAGED_COLUMNS).withColumn("second", ceil_to_second(F.col("creation_time")))
+            .repartition("session_id", "second"))
     return (rows.join(engaged_sessions, "session_id", "left_semi")
-            .dropDuplicates(["session_id", "id"])
-            .select(*ENGAGED_COLUMNS))
+            .dropDuplicates(["session_id", "second", "id"])
+            .select(*ENGAGED_COLUMNS, "second"))
 
 
 def dedupe_messages(engaged: DataFrame, p: Period) -> DataFrame:
     """First message per (session, second rounded up, sender, rule), earliest then smaller id."""
-    rows = (engaged.where(F.col("creation_time") >= ts_literal(p.start))
-            .withColumn("second", ceil_to_second(F.col("creation_time"))))
+    if "second" not in engaged.columns:
+        engaged = engaged.withColumn("second", ceil_to_second(F.col("creation_time")))
+    rows = engaged.where(F.col("creation_time") >= ts_literal(p.start))
     kept = keep_first(rows, ["session_id", "second", "msg_from", "rule_name"],
                       asc("creation_time") + asc("id"),
                       ["id", "creation_time", "message_type"])
@@ -91,13 +97,17 @@ def dedupe_messages(engaged: DataFrame, p: Period) -> DataFrame:
 
 
 def sender_run_collapse(deduped: DataFrame) -> DataFrame:
-    """Of consecutive messages from one sender in a session, only the last."""
-    return collapse_runs(deduped.select("id", "session_id", "creation_time", "msg_from", "message_type", "rule_name"))
+    """Of consecutive messages from one sender in a session, only the last (with the range column kept)."""
+    cols = ["id", "session_id", "creation_time", "msg_from", "message_type", "rule_name"]
+    return collapse_ordered(range_ordered(deduped.select(*cols)))
 
 
 def next_bot_rule(collapsed: DataFrame, invalid_letter_rule: str | None) -> DataFrame:
-    """For each user text message, the bot rule that answered it next (null if the next row is not the bot's)."""
-    nxt = with_next(collapsed, ["msg_from", "rule_name"], name="nxt")
+    """For each user text message, the bot rule that answered it next (null if the next row is not the bot's).
+
+    ``collapsed`` is the output of ``sender_run_collapse``, still ordered in ranges.
+    """
+    nxt = next_in_order(collapsed, ["msg_from", "rule_name"], name="nxt")
     next_rule = F.when(F.col("nxt.msg_from") == "bot", F.col("nxt.rule_name"))
     flagged = (F.coalesce(next_rule == F.lit(invalid_letter_rule), F.lit(False))
                if invalid_letter_rule is not None else F.lit(False))
@@ -271,21 +281,52 @@ def understanding_kpis(shares: DataFrame, p: Period) -> DataFrame:
 
 
 class UnderstandingRun:
-    """All stages of one month, built once so that later stages reuse earlier plans."""
+    """All stages of one month; each is built on first use and reused by the later stages.
+
+    The ordered message steps write their ranges to the checkpoint folder
+    when built, so jobs that need only the search or button stages never pay
+    for them.
+    """
 
     def __init__(self, messages, sessions, user_vars, searches, responses, buttons,
                  testers: list[str], invalid_letter_rule: str | None, none_of_these_intent: str | None,
                  p: Period, threshold: float = LOW_CONFIDENCE_THRESHOLD):
         self.p = p
-        self.engaged = engaged_user_messages(messages, sessions, user_vars, testers, p)
-        self.deduped = dedupe_messages(self.engaged, p)
-        self.collapsed = sender_run_collapse(self.deduped)
-        self.letters = next_bot_rule(self.collapsed, invalid_letter_rule)
+        self.threshold = threshold
+        self.invalid_letter_rule = invalid_letter_rule
+        self.none_of_these_intent = none_of_these_intent
+        self._engaged_keyed = engaged_user_messages(messages, sessions, user_vars, testers, p)
+        self.engaged = self._engaged_keyed.drop("second")
+        self.deduped = dedupe_messages(self._engaged_keyed, p)
         self.reactions = search_with_response(searches, responses, p)
         self.one_shot_raw = one_shot_rows(buttons, testers, p)
-        self.cohort = cohort_sessions(self.engaged, p)
-        self.labels = outcome_labels(self.cohort, self.reactions, self.one_shot_raw, self.letters,
-                                     none_of_these_intent, threshold)
-        self.matrix = outcome_counts_per_user(self.labels)
-        self.shares = outcome_mean_shares(self.matrix)
-        self.kpis = understanding_kpis(self.shares, p)
+        self.cohort = cohort_sessions(self._engaged_keyed, p)
+
+    @cached_property
+    def _collapsed_ordered(self) -> DataFrame:
+        return sender_run_collapse(self.deduped)
+
+    @cached_property
+    def collapsed(self) -> DataFrame:
+        return self._collapsed_ordered.drop(PART)
+
+    @cached_property
+    def letters(self) -> DataFrame:
+        return next_bot_rule(self._collapsed_ordered, self.invalid_letter_rule)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return outcome_labels(self.cohort, self.reactions, self.one_shot_raw, self.letters,
+                              self.none_of_these_intent, self.threshold)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return outcome_counts_per_user(self.labels)
+
+    @cached_property
+    def shares(self) -> DataFrame:
+        return outcome_mean_shares(self.matrix)
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return understanding_kpis(self.shares, self.p)
