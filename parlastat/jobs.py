@@ -212,12 +212,13 @@ def blended_effectiveness(spark: SparkSession, tables_dir: str, month: str = DEF
 # ------------------------------------------------------------------ non-understanding
 
 def _understanding(spark: SparkSession, tables_dir: str, month: str,
-                   threshold: float = un.LOW_CONFIDENCE_THRESHOLD) -> un.UnderstandingRun:
+                   threshold: float = un.LOW_CONFIDENCE_THRESHOLD,
+                   max_session_rows: int = un.MAX_SESSION_ROWS) -> un.UnderstandingRun:
     t = Tables(spark, tables_dir)
     rules = t.rules()
     return un.UnderstandingRun(t.messages, t.sessions, t.user_vars, t.searches, t.responses, t.buttons,
                                rules.get("tester"), rules.one("invalid_letter_rule"),
-                               rules.one("none_of_these_intent"), Period.month(month), threshold)
+                               rules.one("none_of_these_intent"), Period.month(month), threshold, max_session_rows)
 
 
 def engaged_user_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -13,6 +13,11 @@ session. Only one row per range reaches the driver.
 A filtered subset of a ``range_ordered`` table keeps its ranges and order, so
 successive steps (collapse, then look-ahead over what is left) reuse one
 partitioning and one sort.
+
+Ranges cost a sampling pass, a write and a second shuffle. ``session_ordered``
+therefore measures the longest session first (one partial aggregate) and
+uses ranges only when a session exceeds ``max_rows``; otherwise every session
+is one group, shuffled once by session.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from parlastat.session import materialize
 
 SESSION_ORDER = ["creation_time", "id"]
 PART = "_range"
+# Sessions up to this many rows are ordered one per task; a longer one is cut across ranges.
+MAX_SESSION_ROWS = 1_000_000
 
 
 def _sort_terms(partition: str, order: list[str]) -> list[Column]:
@@ -40,15 +47,38 @@ def range_ordered(df: DataFrame, partition: str = "session_id", order: list[str]
     return ranged.withColumn(PART, F.spark_partition_id())
 
 
+def longest_group(df: DataFrame, partition: str = "session_id") -> int:
+    """Rows of the largest ``partition`` group (0 when empty), from one partial aggregate."""
+    return df.groupBy(partition).count().agg(F.max("count")).first()[0] or 0
+
+
+def grouped_ordered(df: DataFrame) -> DataFrame:
+    """All rows in one range: the look-ahead then groups by key alone, one key per task."""
+    return df.withColumn(PART, F.lit(-1))
+
+
+def session_ordered(df: DataFrame, partition: str = "session_id", order: list[str] = SESSION_ORDER,
+                    max_rows: int = MAX_SESSION_ROWS) -> tuple[DataFrame, bool]:
+    """(``range_ordered`` table, True) when some key holds more than ``max_rows`` rows, else (``grouped_ordered``, False)."""
+    if longest_group(df, partition) > max_rows:
+        return range_ordered(df, partition, order), True
+    return grouped_ordered(df), False
+
+
 def next_in_order(ordered: DataFrame, fields: list[str], partition: str = "session_id",
-                  order: list[str] = SESSION_ORDER, name: str = "next_row") -> DataFrame:
+                  order: list[str] = SESSION_ORDER, name: str = "next_row", ranged: bool = True) -> DataFrame:
     """Adds ``name``: a struct of ``fields`` of the next row with the same ``partition`` key (null after the last).
 
-    ``ordered`` is a ``range_ordered`` table or a filtered subset of one.
+    ``ordered`` is a ``range_ordered`` table (``ranged``) or a ``grouped_ordered`` one, or a
+    filtered subset of either.
     """
     packed = F.struct(*[F.col(f) for f in fields])
-    w = Window.partitionBy(PART, partition).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    # Whole groups partition by key alone, so an existing partitioning by key is reused.
+    keys = [PART, partition] if ranged else [partition]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = ordered.withColumn(name, F.lead(packed).over(w))
+    if not ranged:
+        return local
 
     # First row of every range, in the same order: (range, key, fields). One row per range.
     first_key = F.struct(F.col(partition), *[t for c in order for t in (F.col(c).isNull(), F.col(c))])
@@ -72,26 +102,28 @@ def next_in_order(ordered: DataFrame, fields: list[str], partition: str = "sessi
 
 
 def with_next(df: DataFrame, fields: list[str], partition: str = "session_id",
-              order: list[str] = SESSION_ORDER, name: str = "next_row") -> DataFrame:
+              order: list[str] = SESSION_ORDER, name: str = "next_row", max_rows: int = MAX_SESSION_ROWS) -> DataFrame:
     """Adds ``name``: a struct of ``fields`` of the next row in the partition (null after the last)."""
-    return next_in_order(range_ordered(df, partition, order), fields, partition, order, name).drop(PART)
+    ordered, ranged = session_ordered(df, partition, order, max_rows)
+    return next_in_order(ordered, fields, partition, order, name, ranged).drop(PART)
 
 
 def collapse_ordered(ordered: DataFrame, sender: str = "msg_from", partition: str = "session_id",
-                     order: list[str] = SESSION_ORDER) -> DataFrame:
+                     order: list[str] = SESSION_ORDER, ranged: bool = True) -> DataFrame:
     """Over a ``range_ordered`` table: keeps the last row of each run of equal ``sender`` values in a partition.
 
     A row stays when it is the partition's last row or the next row's sender
     differs; a null sender differs from everything, null included. The range
     column is kept, so a look-ahead over the result reuses the ordering.
     """
-    nxt = next_in_order(ordered, [sender], partition, order, "_next")
+    nxt = next_in_order(ordered, [sender], partition, order, "_next", ranged)
     keep = (F.col("_next").isNull() | F.col(sender).isNull() | F.col(f"_next.{sender}").isNull()
             | (F.col(f"_next.{sender}") != F.col(sender)))
     return nxt.where(keep).drop("_next")
 
 
 def collapse_runs(df: DataFrame, sender: str = "msg_from", partition: str = "session_id",
-                  order: list[str] = SESSION_ORDER) -> DataFrame:
+                  order: list[str] = SESSION_ORDER, max_rows: int = MAX_SESSION_ROWS) -> DataFrame:
     """Keeps the last row of each run of equal ``sender`` values in a partition."""
-    return collapse_ordered(range_ordered(df, partition, order), sender, partition, order).drop(PART)
+    ordered, ranged = session_ordered(df, partition, order, max_rows)
+    return collapse_ordered(ordered, sender, partition, order, ranged).drop(PART)

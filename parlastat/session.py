@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -81,4 +82,10 @@ def materialize(df):
     executor does not lose it (the files live in the shared folder).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the short-lived cache Spark computes the rows twice: once for the
+    # eager count, once more to write the checkpoint files.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -1,0 +1,32 @@
+"""The non-understanding stages give the same rows whether sessions are ordered whole or cut into ranges."""
+
+from __future__ import annotations
+
+import pytest
+
+from parlastat import jobs
+from parlastat.compare import diff_rows
+
+
+@pytest.fixture(scope="module")
+def runs(spark, sf001):
+    whole = jobs._understanding(spark, sf001, "2026-04")
+    cut = jobs._understanding(spark, sf001, "2026-04", max_session_rows=0)
+    assert not whole.split_sessions and cut.split_sessions
+    return whole, cut
+
+
+@pytest.mark.parametrize("stage", ["engaged", "deduped", "collapsed", "letters", "labels", "matrix", "kpis"])
+def test_same_rows(runs, stage):
+    whole, cut = runs
+    a = [tuple(r) for r in getattr(whole, stage).collect()]
+    b = [tuple(r) for r in getattr(cut, stage).collect()]
+    assert getattr(whole, stage).columns == getattr(cut, stage).columns
+    assert a
+    assert not diff_rows(a, b)
+
+
+def test_ranges_are_used(spark, runs):
+    _, cut = runs
+    ordered = cut._collapsed_ordered
+    assert ordered.select("_range").distinct().count() > 1
