@@ -7,6 +7,8 @@ partitioned button table, and results that do not depend on partitioning.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from parlastat import jobs
@@ -65,3 +67,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.files.maxPartitionBytes", old_bytes)
     assert not diff_rows(first, second)
+
+
+def _window_specs(plan: str) -> list[str]:
+    return re.findall(r"windowspecdefinition\(([^,]+)", plan)
+
+
+@pytest.mark.parametrize("name,kwargs", [("content_ranking_full", {}), ("top_messages", {"k": None}),
+                                         ("topic_ranking", {"k": None})])
+def test_full_rankings_use_partitioned_windows(spark, sf0001, name, kwargs):
+    plan = _plan(getattr(jobs, name)(spark, sf0001, **kwargs))
+    specs = _window_specs(plan)
+    assert specs, name
+    assert all(s.strip().startswith("_part") for s in specs), specs
+
+
+def test_non_understanding_windows_are_partitioned_by_session(spark, sf0001):
+    specs = _window_specs(_plan(jobs.non_understanding_monthly(spark, sf0001)))
+    assert specs and all(s.strip().startswith(("session_id", "_range")) for s in specs), specs
