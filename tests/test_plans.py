@@ -85,3 +85,21 @@ def test_full_rankings_use_partitioned_windows(spark, sf0001, name, kwargs):
 def test_non_understanding_windows_are_partitioned_by_session(spark, sf0001):
     specs = _window_specs(_plan(jobs.non_understanding_monthly(spark, sf0001)))
     assert specs and all(s.strip().startswith(("session_id", "_range")) for s in specs), specs
+
+
+def test_button_partitions_are_pruned(spark, sf001, tmp_path):
+    import os
+
+    from parlastat.period import Period
+    from parlastat.plans.understanding import one_shot_rows
+    flat = spark.read.parquet(os.path.join(sf001, "search_buttons.parquet"))
+    target = str(tmp_path / "search_buttons")
+    flat.write.partitionBy("year", "month", "day").parquet(target)
+    april = Period.month("2026-04")
+    pruned = one_shot_rows(spark.read.parquet(target), [], april)
+    plan = _plan(pruned)
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and "year" in filters.group(1) and "day" in filters.group(1)
+    cols = ["id", "session_id", "message_id", "ts"]
+    assert sorted(tuple(r) for r in pruned.select(*cols).collect()) == \
+        sorted(tuple(r) for r in one_shot_rows(flat, [], april).select(*cols).collect())
