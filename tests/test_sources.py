@@ -57,3 +57,20 @@ def test_approx_counts_within_three_percent(spark, sf001):
         assert abs(approx[col] - exact[col]) <= 0.03 * exact[col]
     empty = jobs.approx_users_conversations(spark, sf001, month="2020-01").first()
     assert empty["conversations"] == 0 and empty["users"] == 0
+
+
+def test_csv_extract_round_trip(spark, sf001, tmp_path):
+    """The message table written as a CSV export reads back row for row; an empty field reads as null."""
+    from pyspark.sql import functions as F
+    names = [f.name for f in MESSAGE_SCHEMA.fields]
+    table = spark.read.parquet(os.path.join(sf001, "bot_messages.parquet")).select(*names)
+    export = str(tmp_path / "messages_csv")
+    (table.write.option("header", "true").option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(export))
+    back = load_message_extract(spark, export, fmt="csv")
+    expected = table.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                              if f.dataType.simpleString() == "string" else F.col(f.name)
+                              for f in MESSAGE_SCHEMA.fields])
+    assert back.count() == table.count()
+    assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
