@@ -291,9 +291,14 @@ def outcome_mean_shares(spark: SparkSession, tables_dir: str, month: str = DEFAU
 
 
 def non_understanding_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
-                              out_dir: str | None = None) -> DataFrame:
-    """Non-understanding rate (D13) and companion rates."""
-    run = _understanding(spark, tables_dir, month)
+                              out_dir: str | None = None,
+                              max_session_rows: int = un.MAX_SESSION_ROWS) -> DataFrame:
+    """Non-understanding rate (D13) and companion rates.
+
+    ``max_session_rows`` is the longest session ordered in a single task; a
+    longer one is cut across range partitions.
+    """
+    run = _understanding(spark, tables_dir, month, max_session_rows=max_session_rows)
     if out_dir:
         start = run.p.start
         write_period_table(run.matrix, _out(out_dir, "outcome_matrix"), start)

@@ -30,3 +30,9 @@ def test_ranges_are_used(spark, runs):
     _, cut = runs
     ordered = cut._collapsed_ordered
     assert ordered.select("_range").distinct().count() > 1
+
+
+def test_indicator_same_with_sessions_cut(spark, sf001):
+    whole = jobs.non_understanding_monthly(spark, sf001).collect()
+    cut = jobs.non_understanding_monthly(spark, sf001, max_session_rows=0).collect()
+    assert whole == cut
