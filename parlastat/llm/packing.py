@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from parlastat.llm.rows import number_within, texts_of
-from parlastat.llm.word_ids import WordIds
+from parlastat.llm.word_ids import shared
 from parlastat.session import materialize
 
 CAPACITY = 2048
@@ -47,7 +47,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text:
     schema = pa.schema([pa.field(id_col, pa.int64()), *PIECES])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = shared(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parlastat.llm.rows import texts_of
-from parlastat.llm.word_ids import WordIds
+from parlastat.llm.word_ids import shared
 
 BLOCK = 1 << 20
 LEVEL = 3
@@ -64,13 +64,13 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_
     every = 1 + docs.count() // SAMPLE_DOCS
     sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(SAMPLE_DOCS)
     texts = [(row[0] or "").encode() for row in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
-    dictionary = train_dictionary([ids for ids in WordIds(tokenizer).encode(texts) if ids])
+    dictionary = train_dictionary([ids for ids in shared(tokenizer).encode(texts) if ids])
     known_as = dictionary_hash(dictionary)
     spark.createDataFrame([(known_as, bytearray(dictionary))], "hash long, dictionary binary") \
         .write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = shared(tokenizer)
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         end = np.array([end_id], "<u4").tobytes()
         part, number, held = TaskContext.get().partitionId(), 0, 0

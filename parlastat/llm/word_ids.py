@@ -7,16 +7,42 @@ several times as fast as encoding whole texts.
 
 from __future__ import annotations
 
+import re
+from array import array
+from functools import cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
 #: The remembered words are forgotten when there are more; this bounds memory and changes no result.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Longer words are not remembered, so that the memory for the others stays small.
 LONGEST = 64
 #: Texts with all kinds of white space and joints, to see whether a tokenizer works word by word.
 PROBES = ("a b", "the cat's  tail\tis\n long", " 1 2 3 ", "x , y . z", "é\vè\fê\r\nñ ʼn", "don 't ca n't")
 
+#: Words of Western European letters, perhaps with a comma or full stop, are as the tokenizer's model wants them once
+#: they are lower-cased and their bytes written as characters. Going to the model directly halves the time.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+PLAIN_PROBES = ("The", "ÉTÉ,", "straße.", "Ñandú", "unbelievably", "ÿ", "don")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write the bytes of the letters from À to ÿ.
+
+    Visible Latin-1 characters stand for themselves, the others for those from code point 256 on, in order.
+    """
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    names = {byte: chr(byte) for byte in shown}
+    names |= {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in shown)}
+    return {code: "".join(names[b] for b in chr(code).encode()) for code in range(0xC0, 0x100)}
+
+
+@cache
+def shared(path: str) -> WordIds:
+    """One encoder for all tasks that a Python worker runs, so that words stay known from task to task."""
+    return WordIds(path)
+
 
 class WordIds:
     """Encodes texts to little-endian unsigned 32-bit token ids."""
@@ -24,6 +50,9 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[bytes, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, _byte_characters()
+        self.marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        self.plain = all(self._plain(*PLAIN.fullmatch(w).groups()) == self._whole(w) for w in PLAIN_PROBES)
         self.by_word = all(self._whole(text) == b"".join(self._encoded(text.encode().split())) for text in PROBES)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -32,7 +61,7 @@ class WordIds:
             return [self._whole(text.decode()) for text in texts]
         split = [text.split() for text in texts]
         words = set().union(*split)
-        new = words - self.ids.keys()
+        new = words.difference(self.ids)
         if len(self.ids) + len(new) > REMEMBERED:
             self.ids.clear()
             new = words
@@ -47,6 +76,18 @@ class WordIds:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, letters: str, mark: str) -> bytes:
+        tokens = self.model.tokenize(letters.lower().translate(self.letters))
+        return array("I", [token.id for token in tokens]).tobytes() + self.marks[mark]
+
     def _encoded(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        found, others = [], []
+        for word in words:
+            text = word.decode()
+            if self.plain and (parts := PLAIN.fullmatch(text)):
+                found.append(self._plain(*parts.groups()))
+            else:
+                others.append(text)
+                found.append(None)
+        rest = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [array("I", next(rest).ids).tobytes() if ids is None else ids for ids in found]
