@@ -1,48 +1,63 @@
 """Availability percentage from a stored status page, as one Column expression.
 
-Strategies are tried in order; within each, matches are read left to right and
-the first value within [90, 100] wins.
+A page names several percentages. Readings are listed from the most to the least
+telling; the first one that yields a plausible value decides.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text patterns of the status page, tried in this order (group 1 is the number).
-TEXT_PATTERNS = [
-    r"(?:Availability|availability|AVAILABILITY)[\s:]*(\d{1,3}\.?\d*)\s*%",
-    r"(\d{2,3}\.\d+)\s*%",
-    r"Uptime[\s:]*(\d{1,3}\.?\d*)\s*%",
-]
-# Elements whose class mentions one of these words are searched last.
-METRIC_CLASS_WORDS = ["metric", "availability", "uptime"]
-METRIC_VALUE_PATTERN = r"(\d{2,3}\.\d+)\s*%"
+#: A service that publishes its availability is up at least this much of the time.
+PLAUSIBLE = (90.0, 100.0)
+
+ANY_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+EXACT_NUMBER = r"[0-9]{2,3}\.[0-9]+"
 
-LOW, HIGH = 90.0, 100.0
 
+class Reading(NamedTuple):
+    """A percentage in the page's text: the word it follows, if any, and how its number is written."""
 
-def _first_in_range(values: Column) -> Column:
-    numbers = F.transform(values, lambda v: v.try_cast("double"))
-    in_range = F.filter(numbers, lambda v: v.isNotNull() & (v >= LOW) & (v <= HIGH))
-    return F.try_element_at(in_range, F.lit(1))
+    label: str
+    number: str
+
+    def pattern(self) -> str:
+        lead = rf"(?:{self.label})[\s:]*" if self.label else ""
+        return rf"{lead}({self.number})\s*%"
+
+
+READINGS = [
+    Reading("Availability|availability|AVAILABILITY", ANY_NUMBER),
+    Reading("", EXACT_NUMBER),
+    Reading("Uptime", ANY_NUMBER),
+]
+#: Looked at last: elements with one of these words in their class.
+LABELLED_CLASSES = ("metric", "availability", "uptime")
 
 
 def strip_tags(html: Column) -> Column:
     return F.regexp_replace(html, "<[^>]*>", " ")
 
 
+def _plausible(text: Column, reading: Reading) -> Column:
+    """The first plausible value of this reading; null if there is none."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(reading.pattern()), 1), lambda v: v.try_cast("double"))
+    return F.get(F.filter(found, lambda v: v.between(*PLAUSIBLE)), F.lit(0))
+
+
+def _labelled_elements(html: Column) -> Column:
+    """The contents of the elements whose class holds one of the words."""
+    word = "|".join(LABELLED_CLASSES)
+    start_tag = rf"<(\w+)\s(?:[^>]*\s)?class\s*=\s*(['\"])(?:(?!\2).)*(?:{word})(?:(?!\2).)*\2[^>]*>"
+    return F.regexp_extract_all(html, F.lit(rf"(?s){start_tag}(.*?)</\1\s*>"), 3)
+
+
 def extract_availability(html: Column | str) -> Column:
-    """First in-range availability percentage of a page; null if none or no page."""
-    col = F.col(html) if isinstance(html, str) else html
-    text = strip_tags(col)
-    candidates = [_first_in_range(F.regexp_extract_all(text, F.lit(p), 1)) for p in TEXT_PATTERNS]
-
-    words = "|".join(METRIC_CLASS_WORDS)
-    element = (r"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*\bclass\s*=\s*[\"'][^\"']*(?:" + words
-               + r")[^\"']*[\"'][^>]*>(.*?)</\1\s*>")
-    bodies = F.regexp_extract_all(col, F.lit(element), 2)
-    first_per_element = F.transform(
-        bodies, lambda b: F.regexp_extract(strip_tags(b), METRIC_VALUE_PATTERN, 1))
-    candidates.append(_first_in_range(F.filter(first_per_element, lambda v: v != "")))
-    return F.coalesce(*candidates)
+    """The page's availability; null without a page or a plausible value."""
+    page = F.col(html) if isinstance(html, str) else html
+    inside = strip_tags(F.array_join(_labelled_elements(page), " | "))
+    return F.coalesce(*[_plausible(strip_tags(page), reading) for reading in READINGS],
+                      _plausible(inside, Reading("", EXACT_NUMBER)))

@@ -24,15 +24,15 @@ MODIFIED_TOLERANCE = 5
 def tag_snapshots(catalog: DataFrame) -> DataFrame:
     """Adds ``role``: the latest snapshot is 'current', the next older 'previous'; older rows are dropped.
 
-    The two snapshot values are scalar subqueries. With fewer than two
-    snapshots the job fails when it runs.
+    Raises ValueError for a catalogue with fewer than two snapshots, an empty one included.
     """
-    latest = catalog.select(F.max("snapshot")).scalar()
-    before = catalog.where(F.col("snapshot") < latest).select(F.max("snapshot")).scalar()
-    guard = F.when(before.isNull(), F.raise_error(F.lit("the catalogue needs at least two snapshots")))
+    found = catalog.where("snapshot is not null").groupBy("snapshot").count().orderBy(F.desc("snapshot")).limit(2)
+    snapshots = [row["snapshot"] for row in found.collect()]
+    if len(snapshots) < 2:
+        raise ValueError("the catalogue needs at least two snapshots")
+    latest, before = (F.lit(value).cast(catalog.schema["snapshot"].dataType) for value in snapshots)
     role = F.when(F.col("snapshot") == latest, F.lit(CURRENT)).when(F.col("snapshot") == before, F.lit(PREVIOUS))
-    return (catalog.withColumn("role", F.coalesce(guard.cast("string"), role))
-            .where(F.col("role").isNotNull()))
+    return catalog.withColumn("role", role).where(F.col("role").isNotNull())
 
 
 def conform_snapshots(catalog: DataFrame) -> DataFrame:

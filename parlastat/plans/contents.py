@@ -25,8 +25,7 @@ from parlastat.period import Period
 
 # A flow code: 2-4 capitals, 2 digits, 'CUX', 2 digits.
 FLOW_CODE = r"[A-Z]{2,4}\d{2}CUX\d{2}"
-# A code inside a catalogue topic, then separators and the description.
-TOPIC_CODE_PATTERN = r"\b(" + FLOW_CODE + r")\b\s*[-:.]*\s*(.+)$"
+WHOLE_CODE = rf"\b{FLOW_CODE}\b"
 MISSING_NAME = "[NOMBRE AMIGABLE FALTANTE]"
 
 
@@ -115,8 +114,9 @@ def period_family_winner(totals: DataFrame, prefixes: list[str], since: dt.date
 def code_descriptions(catalog: DataFrame) -> DataFrame:
     """Flow code -> description from catalogue topics; latest snapshot, then smallest row number."""
     topic = F.trim(F.col("topic"))
-    code = F.regexp_extract(topic, TOPIC_CODE_PATTERN, 1)
-    rest = F.regexp_extract(topic, TOPIC_CODE_PATTERN, 2)
+    code = F.regexp_extract(topic, WHOLE_CODE, 0)
+    # Everything up to the code and the separators after it goes first; a topic may have nothing else.
+    rest = F.regexp_replace(topic, rf"(?s)^.*?{WHOLE_CODE}\s*[-:.]*\s*", "")
     desc = F.regexp_replace(rest, r"[\s.,;:]+$", "")
     rows = catalog.select("snapshot", "row_no", code.alias("code"), desc.alias("description")) \
         .where((F.col("code") != "") & (F.col("description") != ""))

@@ -1,7 +1,7 @@
 -- Flow code descriptions from catalogue topics, latest snapshot first.
 SELECT code, description, snapshot FROM (
-  SELECT regexp_extract(trim(topic), '\b([A-Z]{2,4}[0-9]{2}CUX[0-9]{2})\b\s*[-:.]*\s*(.+)$', 1) AS code,
-         regexp_replace(regexp_extract(trim(topic), '\b([A-Z]{2,4}[0-9]{2}CUX[0-9]{2})\b\s*[-:.]*\s*(.+)$', 2),
+  SELECT regexp_extract(trim(topic), '\b[A-Z]{2,4}[0-9]{2}CUX[0-9]{2}\b') AS code,
+         regexp_replace(regexp_replace(trim(topic), '^.*?\b[A-Z]{2,4}[0-9]{2}CUX[0-9]{2}\b\s*[-:.]*\s*', ''),
                         '[\s.,;:]+$', '') AS description,
          snapshot, row_no FROM rule_catalog)
 WHERE code <> '' AND description <> ''

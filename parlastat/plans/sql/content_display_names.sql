@@ -16,8 +16,8 @@ winners AS (
   WHERE rn = 1 OR rule_name IN (SELECT item FROM bot_lists WHERE list_name = 'content_preserve')),
 totals AS (SELECT rule_name, sum(sessions)::BIGINT AS sessions FROM winners GROUP BY rule_name), codes AS (
   SELECT code, description FROM (
-    SELECT regexp_extract(trim(topic), '\b([A-Z]{2,4}[0-9]{2}CUX[0-9]{2})\b\s*[-:.]*\s*(.+)$', 1) AS code,
-           regexp_replace(regexp_extract(trim(topic), '\b([A-Z]{2,4}[0-9]{2}CUX[0-9]{2})\b\s*[-:.]*\s*(.+)$', 2),
+    SELECT regexp_extract(trim(topic), '\b[A-Z]{2,4}[0-9]{2}CUX[0-9]{2}\b') AS code,
+           regexp_replace(regexp_replace(trim(topic), '^.*?\b[A-Z]{2,4}[0-9]{2}CUX[0-9]{2}\b\s*[-:.]*\s*', ''),
                           '[\s.,;:]+$', '') AS description,
            snapshot, row_no FROM rule_catalog)
   WHERE code <> '' AND description <> ''

@@ -39,7 +39,8 @@ def survey_answer_counts(rule_sessions: DataFrame, codebook: DataFrame) -> DataF
         "survey", F.col("flow").cast("int").alias("flow"), "answer", "rule_name", "polarity",
         F.col("weight").cast("int").alias("weight"),
         F.col("survey").isin(TRIMMED_MATCH_SURVEYS).alias("trimmed"))
-    joined = book.join(counts, (book["trimmed"] == counts["trimmed"]) & (book["rule_name"] == counts["match_key"]), "left")
+    expected = F.when(book["trimmed"], F.trim(book["rule_name"])).otherwise(book["rule_name"])
+    joined = book.join(counts, (book["trimmed"] == counts["trimmed"]) & (expected == counts["match_key"]), "left")
     return joined.select("survey", "flow", "answer", "rule_name", "polarity", "weight",
                          F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"))
 

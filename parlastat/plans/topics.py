@@ -21,19 +21,15 @@ from parlastat.operators.ranking import top_k, top_k_per_group
 from parlastat.period import Period
 
 ANSWER_TO_QUESTION = "Answer to question"
-# A taxonomy larger than this is data, not configuration.
-MAX_TAXONOMY_TOPICS = 10_000
 
 
 def read_taxonomy(taxonomy: DataFrame) -> list[tuple[int, str, list[str]]]:
-    """The topic taxonomy as (priority, topic, keywords), checked against a size bound.
+    """The topic taxonomy as (priority, topic, keywords).
 
     The taxonomy is configuration maintained by hand; it becomes one ``CASE``
-    expression, so it is read to the driver once and must stay small.
+    expression, so it is read to the driver once, whole.
     """
-    rows = taxonomy.select("priority", "topic", "keywords").limit(MAX_TAXONOMY_TOPICS + 1).collect()
-    if len(rows) > MAX_TAXONOMY_TOPICS:
-        raise ValueError(f"topic taxonomy exceeds {MAX_TAXONOMY_TOPICS} topics")
+    rows = taxonomy.select("priority", "topic", "keywords").collect()
     return [(r["priority"], r["topic"], list(r["keywords"] or [])) for r in rows]
 
 

@@ -62,7 +62,7 @@ def load_message_extract(spark: SparkSession, path: str, since: str | None = Non
         df = read_csv_typed(spark, path, MESSAGE_SCHEMA, sep)
     else:
         df = spark.read.parquet(path).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+            *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
     if since is not None:
         df = df.where(F.col("creation_time") >= ts_literal(_as_datetime(since)))
     return df

@@ -3,8 +3,8 @@
 ``Tables`` reads each log table lazily from a folder of Parquet files, one file
 or directory per table. The list table (``bot_lists``) holds the small
 business-rule lists - testers, exclusion patterns, stop words and so on.
-Those lists are configuration: they are read to the driver once, checked
-against a size bound, and become literals, so Catalyst can fold them into
+Those lists are configuration kept by hand: they are read to the driver once, whole,
+and become literals, so Catalyst can fold them into
 ``IN`` sets, ``LIKE`` and regular expressions and push them into scans.
 """
 
@@ -16,9 +16,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lists larger than this are data, not configuration, and must be joined.
-MAX_LIST_ITEMS = 100_000
-
 TABLE_NAMES = (
     "bot_sessions", "bot_messages", "delivery_events", "user_vars",
     "intent_searches", "search_responses", "search_buttons", "rule_catalog",
@@ -91,19 +88,6 @@ class Tables:
         return RuleLists.from_table(self.lists)
 
 
-def list_rows(lists: DataFrame, name: str, with_label: bool = False) -> list:
-    """Items (and labels) of one list, in list order, copies removed."""
-    cols = ["position", "item"] + (["label"] if with_label else [])
-    rows = (lists.where(F.col("list_name") == name).select(*cols)
-            .dropDuplicates(["position"]).limit(MAX_LIST_ITEMS + 1).collect())
-    if len(rows) > MAX_LIST_ITEMS:
-        raise ValueError(f"list {name!r} exceeds {MAX_LIST_ITEMS} items; join it as a table")
-    rows.sort(key=lambda r: (r["position"], r["item"]))
-    if with_label:
-        return [(r["item"], r["label"]) for r in rows]
-    return [r["item"] for r in rows]
-
-
 class RuleLists:
     """The business-rule lists, read once per job."""
 
@@ -122,9 +106,7 @@ class RuleLists:
     def from_table(lists: DataFrame) -> "RuleLists":
         rows = (lists.select("list_name", "position", "item", "label")
                 .dropDuplicates(["list_name", "position"])
-                .limit(MAX_LIST_ITEMS + 1).collect())
-        if len(rows) > MAX_LIST_ITEMS:
-            raise ValueError("bot_lists is too large to be read as configuration")
+                .collect())
         rows.sort(key=lambda r: (r["list_name"], r["position"], r["item"]))
         items: dict[str, list] = {}
         manual: list[tuple[str, str]] = []
