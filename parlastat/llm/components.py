@@ -37,6 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if state == before:
-            return edges.toDF("node", "root")
+            roots = edges.select("low", F.col("low").alias("root")).distinct()
+            return edges.toDF("node", "root").union(roots)
         before = state
         edges = materialize(_hang_on_lower(_hang_on_lowest(edges)))
