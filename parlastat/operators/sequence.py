@@ -1,23 +1,10 @@
 """Operators over the ordered messages of a session.
 
-A session is usually short, but nothing bounds it: one session may hold a
-large share of all rows. So the order is never handled one session per task.
-``range_ordered`` range-partitions the rows on ``(session, time, id)``, sorts
-each range and writes it once to the checkpoint folder, which fixes the
-ranges; a long session is simply cut across several ranges. ``next_in_order``
-then finds each row's successor inside its range (a window over range and
-session, balanced because ranges are) and, for the last row of a range, takes
-the first row of the next non-empty range when it belongs to the same
-session. Only one row per range reaches the driver.
-
-A filtered subset of a ``range_ordered`` table keeps its ranges and order, so
-successive steps (collapse, then look-ahead over what is left) reuse one
-partitioning and one sort.
-
-Ranges cost a sampling pass, a write and a second shuffle. ``session_ordered``
-therefore measures the longest session first (one partial aggregate) and
-uses ranges only when a session exceeds ``max_rows``; otherwise every session
-is one group, shuffled once by session.
+A session is usually short, but nothing bounds it: one session may hold a large
+share of all rows. So no step handles a session as a whole. Rows are grouped by
+session and hour and ordered within the hour; the last row of an hour continues with
+the first row of the session's next hour that has any. Those first rows form a table
+with one row per session and hour, which is small beside the messages.
 """
 
 from __future__ import annotations
@@ -25,105 +12,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlastat.session import materialize
-
 SESSION_ORDER = ["creation_time", "id"]
-PART = "_range"
-# Sessions up to this many rows are ordered one per task; a longer one is cut across ranges.
-MAX_SESSION_ROWS = 1_000_000
-
-
-def _sort_terms(partition: str, order: list[str]) -> list[Column]:
-    return [F.col(partition).asc_nulls_first()] + [F.col(c).asc_nulls_last() for c in order]
-
-
-def range_ordered(df: DataFrame, partition: str = "session_id", order: list[str] = SESSION_ORDER,
-                  partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted on ``(partition, order)``, stored once, with their range number."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    terms = _sort_terms(partition, order)
-    ranged = materialize(df.repartitionByRange(n, *terms).sortWithinPartitions(*terms))
-    return ranged.withColumn(PART, F.spark_partition_id())
-
-
-def longest_group(df: DataFrame, partition: str = "session_id") -> int:
-    """Rows of the largest ``partition`` group (0 when empty), from one partial aggregate."""
-    return df.groupBy(partition).count().agg(F.max("count")).first()[0] or 0
-
-
-def grouped_ordered(df: DataFrame) -> DataFrame:
-    """All rows in one range: the look-ahead then groups by key alone, one key per task."""
-    return df.withColumn(PART, F.lit(-1))
+HOUR = "hour"
 
 
-def session_ordered(df: DataFrame, partition: str = "session_id", order: list[str] = SESSION_ORDER,
-                    max_rows: int = MAX_SESSION_ROWS) -> tuple[DataFrame, bool]:
-    """(``range_ordered`` table, True) when some key holds more than ``max_rows`` rows, else (``grouped_ordered``, False)."""
-    if longest_group(df, partition) > max_rows:
-        return range_ordered(df, partition, order), True
-    return grouped_ordered(df), False
-
-
-def next_in_order(ordered: DataFrame, fields: list[str], partition: str = "session_id",
-                  order: list[str] = SESSION_ORDER, name: str = "next_row", ranged: bool = True) -> DataFrame:
-    """Adds ``name``: a struct of ``fields`` of the next row with the same ``partition`` key (null after the last).
-
-    ``ordered`` is a ``range_ordered`` table (``ranged``) or a ``grouped_ordered`` one, or a
-    filtered subset of either.
-    """
-    packed = F.struct(*[F.col(f) for f in fields])
-    # Whole groups partition by key alone, so an existing partitioning by key is reused.
-    keys = [PART, partition] if ranged else [partition]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    local = ordered.withColumn(name, F.lead(packed).over(w))
-    if not ranged:
-        return local
-
-    # First row of every range, in the same order: (range, key, fields). One row per range.
-    first_key = F.struct(F.col(partition), *[t for c in order for t in (F.col(c).isNull(), F.col(c))])
-    firsts = (ordered.groupBy(PART)
-              .agg(F.min(F.struct(first_key.alias("k"), F.col(partition).alias("key"), packed.alias("v"))).alias("f"))
-              .select(PART, "f.key", "f.v").collect())
-    firsts.sort(key=lambda r: r[PART])
-    if len(firsts) < 2:
-        return local
-    follows = [(a[PART], b["key"], b["v"]) for a, b in zip(firsts, firsts[1:])]
-    key_type = ordered.schema[partition].dataType
-
-    def literal_head(key, value) -> Column:
-        v = F.struct(*[F.lit(value[f]).cast(ordered.schema[f].dataType).alias(f) for f in fields])
-        return F.struct(F.lit(key).cast(key_type).alias("key"), v.alias("v"))
-
-    heads = F.create_map(*[x for part, key, value in follows for x in (F.lit(part), literal_head(key, value))])
-    head = F.element_at(heads, F.col(PART))
-    continues = head.isNotNull() & head["key"].eqNullSafe(F.col(partition))
-    return local.withColumn(name, F.when(F.col(name).isNull() & continues, head["v"]).otherwise(F.col(name)))
+def hour_number(time: Column) -> Column:
+    """Hours since 1970; a null time belongs to an hour after all others."""
+    return F.coalesce(F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), time.cast("timestamp_ntz")),
+                      F.lit(1 << 40))
 
 
 def with_next(df: DataFrame, fields: list[str], partition: str = "session_id",
-              order: list[str] = SESSION_ORDER, name: str = "next_row", max_rows: int = MAX_SESSION_ROWS) -> DataFrame:
-    """Adds ``name``: a struct of ``fields`` of the next row in the partition (null after the last)."""
-    ordered, ranged = session_ordered(df, partition, order, max_rows)
-    return next_in_order(ordered, fields, partition, order, name, ranged).drop(PART)
-
-
-def collapse_ordered(ordered: DataFrame, sender: str = "msg_from", partition: str = "session_id",
-                     order: list[str] = SESSION_ORDER, ranged: bool = True) -> DataFrame:
-    """Over a ``range_ordered`` table: keeps the last row of each run of equal ``sender`` values in a partition.
+              order: list[str] = SESSION_ORDER, name: str = "next_row") -> DataFrame:
+    """Adds ``name``: a struct of ``fields`` of the next row in the session, null after the last.
 
-    A row stays when it is the partition's last row or the next row's sender
-    differs; a null sender differs from everything, null included. The range
-    column is kept, so a look-ahead over the result reuses the ordering.
+    ``order`` starts with a time; nulls come last. A column ``hour`` is used where ``df`` has it, which must not
+    decrease with that time, and an exchange by session and hour before this step is reused. ``df`` is read twice.
+    Rows without a session have no next row.
     """
-    nxt = next_in_order(ordered, [sender], partition, order, "_next", ranged)
-    keep = (F.col("_next").isNull() | F.col(sender).isNull() | F.col(f"_next.{sender}").isNull()
-            | (F.col(f"_next.{sender}") != F.col(sender)))
-    return nxt.where(keep).drop("_next")
+    hours = df if HOUR in df.columns else df.withColumn(HOUR, hour_number(F.col(order[0])))
+    row = F.struct(*fields)
+    inside = Window.partitionBy(partition, HOUR).orderBy(*[F.asc_nulls_last(c) for c in order])
+    place = F.struct(*[part for n, c in enumerate(order)
+                       for part in (F.col(c).isNull().alias(f"no_{n}"), F.col(c).alias(f"at_{n}"))])
+    first = hours.groupBy(partition, HOUR).agg(F.min(F.struct(place.alias("place"), row.alias("row"))).alias("first"))
+    later = F.lead("first.row").over(Window.partitionBy(partition).orderBy(HOUR))
+    first = first.select(partition, HOUR, later.alias("_later"))
+    joined = hours.withColumn(name, F.lead(row).over(inside)).join(first, [partition, HOUR], "left")
+    found = F.when(F.col(partition).isNotNull(), F.coalesce(name, "_later"))
+    return joined.select(*df.columns, found.alias(name))
 
 
 def collapse_runs(df: DataFrame, sender: str = "msg_from", partition: str = "session_id",
-                  order: list[str] = SESSION_ORDER, max_rows: int = MAX_SESSION_ROWS) -> DataFrame:
-    """Keeps the last row of each run of equal ``sender`` values in a partition."""
-    ordered, ranged = session_ordered(df, partition, order, max_rows)
-    return collapse_ordered(ordered, sender, partition, order, ranged).drop(PART)
+                  order: list[str] = SESSION_ORDER) -> DataFrame:
+    """Keeps the last row of each run of equal ``sender`` values in a session.
+
+    A row stays when it is the session's last or the next row's sender differs; a null sender differs from
+    everything, null included.
+    """
+    following = with_next(df, [sender], partition, order, "_next")
+    same = F.coalesce(F.col(f"_next.{sender}") == F.col(sender), F.lit(False))
+    return following.where(~same).drop("_next")

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from parlastat.functions.keys import ceil_to_second, partition_date, user_key
 from parlastat.operators.dedupe import asc, desc_num, keep_first
-from parlastat.operators.sequence import (MAX_SESSION_ROWS, PART, collapse_ordered, grouped_ordered,
-                                          longest_group, next_in_order, range_ordered)
+from parlastat.operators.sequence import HOUR, collapse_runs, hour_number, with_next
 from parlastat.period import Period, ts_literal
+from parlastat.session import materialize
 
 CLICK_PREFIX = "RuleBuilder:"
 LOW_CONFIDENCE_THRESHOLD = 5.36
@@ -52,7 +52,7 @@ def not_tester(key: Column, testers: list[str]) -> Column:
 # ---------------------------------------------------------------- messages
 
 def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: DataFrame,
-                          testers: list[str], p: Period, split_sessions: bool = False) -> DataFrame:
+                          testers: list[str], p: Period) -> DataFrame:
     """Distinct in-period messages of every engaged, non-tester user.
 
     A user is engaged when one of its in-period sessions has a variable row,
@@ -62,11 +62,9 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
 
     The user-level test runs on the distinct list of in-period sessions, not
     on the message rows, so the heaviest user's messages never meet in one
-    task. Messages are then shuffled once, by session: the repeat removal, the
-    sender-run collapse and the look-ahead that follow all group or order
-    within a session and reuse that partitioning. With ``split_sessions``
-    (some session is too long for one task) they are shuffled by session and
-    second instead, and the ordered steps work on ranges.
+    task. Messages are then shuffled once, by session and hour: the repeat removal,
+    the sender-run collapse and the look-ahead that follow reuse that partitioning,
+    and no session, however long, meets in one task.
     """
     msgs = messages.where(p.contains(F.col("session_creation_time")))
     per_session = (msgs.groupBy("session_id")
@@ -79,45 +77,33 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
                   .join(with_vars, "session_id", "left_semi")
                   .select("user_key").distinct())
     engaged_sessions = per_session.join(qualifying, "user_key", "left_semi").select("session_id")
-    # Copies share their id, session and creation time, hence their second, so partitioning
-    # by session (or by session and second, to spread a long session) serves both repeat
-    # removals below.
-    keys = ["session_id", "second"] if split_sessions else ["session_id"]
-    rows = (msgs.select(*ENGAGED_COLUMNS).withColumn("second", ceil_to_second(F.col("creation_time")))
-            .repartition(*keys))
-    return (rows.join(engaged_sessions, "session_id", "left_semi")
-            .dropDuplicates(["session_id", "second", "id"])
-            .select(*ENGAGED_COLUMNS, "second"))
+    second = ceil_to_second(F.col("creation_time"))
+    # Copies share their id, session and time, hence their hour.
+    rows = msgs.select(*ENGAGED_COLUMNS, second.alias("second"), hour_number(second).alias(HOUR))
+    return (rows.join(engaged_sessions, "session_id", "left_semi").repartition("session_id", HOUR)
+            .dropDuplicates(["session_id", HOUR, "second", "id"]).select(*ENGAGED_COLUMNS, "second", HOUR))
 
 
 def dedupe_messages(engaged: DataFrame, p: Period) -> DataFrame:
     """First message per (session, second rounded up, sender, rule), earliest then smaller id."""
     if "second" not in engaged.columns:
-        engaged = engaged.withColumn("second", ceil_to_second(F.col("creation_time")))
+        second = ceil_to_second(F.col("creation_time"))
+        engaged = engaged.withColumns({"second": second, HOUR: hour_number(second)})
     rows = engaged.where(F.col("creation_time") >= ts_literal(p.start))
-    kept = keep_first(rows, ["session_id", "second", "msg_from", "rule_name"],
+    kept = keep_first(rows, ["session_id", HOUR, "second", "msg_from", "rule_name"],
                       asc("creation_time") + asc("id"),
                       ["id", "creation_time", "message_type"])
-    return kept.select("id", "session_id", "creation_time", "second", "msg_from", "message_type", "rule_name")
+    return kept.select("id", "session_id", "creation_time", HOUR, "second", "msg_from", "message_type", "rule_name")
 
 
-def sender_run_collapse(deduped: DataFrame, split_sessions: bool = False) -> DataFrame:
-    """Of consecutive messages from one sender in a session, only the last (with the range column kept).
+def sender_run_collapse(deduped: DataFrame) -> DataFrame:
+    """Of consecutive messages from one sender in a session, only the last."""
+    return collapse_runs(deduped.drop("second"))
 
-    With ``split_sessions`` long sessions are cut across ranges; otherwise each session is one group.
-    """
-    cols = ["id", "session_id", "creation_time", "msg_from", "message_type", "rule_name"]
-    rows = deduped.select(*cols)
-    ordered = range_ordered(rows) if split_sessions else grouped_ordered(rows)
-    return collapse_ordered(ordered, ranged=split_sessions)
-
-
-def next_bot_rule(collapsed: DataFrame, invalid_letter_rule: str | None, split_sessions: bool = False) -> DataFrame:
-    """For each user text message, the bot rule that answered it next (null if the next row is not the bot's).
 
-    ``collapsed`` is the output of ``sender_run_collapse`` with the same ``split_sessions``.
-    """
-    nxt = next_in_order(collapsed, ["msg_from", "rule_name"], name="nxt", ranged=split_sessions)
+def next_bot_rule(collapsed: DataFrame, invalid_letter_rule: str | None) -> DataFrame:
+    """For each user text message, the bot rule that answered it next (null if the next row is not the bot's)."""
+    nxt = with_next(collapsed, ["msg_from", "rule_name"], name="nxt")
     next_rule = F.when(F.col("nxt.msg_from") == "bot", F.col("nxt.rule_name"))
     flagged = (F.coalesce(next_rule == F.lit(invalid_letter_rule), F.lit(False))
                if invalid_letter_rule is not None else F.lit(False))
@@ -293,42 +279,34 @@ def understanding_kpis(shares: DataFrame, p: Period) -> DataFrame:
 class UnderstandingRun:
     """All stages of one month; each is built on first use and reused by the later stages.
 
-    The ordered message steps write their ranges to the checkpoint folder
-    when built, so jobs that need only the search or button stages never pay
+    The ordered message steps are written to the checkpoint folder when
+    built, as each is read twice, so jobs that need only the search or button stages never pay
     for them.
     """
 
     def __init__(self, messages, sessions, user_vars, searches, responses, buttons,
                  testers: list[str], invalid_letter_rule: str | None, none_of_these_intent: str | None,
-                 p: Period, threshold: float = LOW_CONFIDENCE_THRESHOLD, max_session_rows: int = MAX_SESSION_ROWS):
+                 p: Period, threshold: float = LOW_CONFIDENCE_THRESHOLD):
         self.p = p
         self.threshold = threshold
         self.invalid_letter_rule = invalid_letter_rule
         self.none_of_these_intent = none_of_these_intent
-        self.max_session_rows = max_session_rows
         self._inputs = (messages, sessions, user_vars, testers)
         self.reactions = search_with_response(searches, responses, p)
         self.one_shot_raw = one_shot_rows(buttons, testers, p)
 
-    @cached_property
-    def split_sessions(self) -> bool:
-        """True when some in-period session is too long to be ordered in one task."""
-        messages = self._inputs[0]
-        in_period = messages.where(self.p.contains(F.col("session_creation_time")))
-        return longest_group(in_period, "session_id") > self.max_session_rows
-
     @cached_property
     def _engaged_keyed(self) -> DataFrame:
         messages, sessions, user_vars, testers = self._inputs
-        return engaged_user_messages(messages, sessions, user_vars, testers, self.p, self.split_sessions)
+        return engaged_user_messages(messages, sessions, user_vars, testers, self.p)
 
     @cached_property
     def engaged(self) -> DataFrame:
-        return self._engaged_keyed.drop("second")
+        return self._engaged_keyed.drop("second", HOUR)
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return dedupe_messages(self._engaged_keyed, self.p)
+        return dedupe_messages(self._engaged_keyed, self.p).drop(HOUR)
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -336,15 +314,15 @@ class UnderstandingRun:
 
     @cached_property
     def _collapsed_ordered(self) -> DataFrame:
-        return sender_run_collapse(self.deduped, self.split_sessions)
+        return sender_run_collapse(materialize(dedupe_messages(self._engaged_keyed, self.p)))
 
     @cached_property
     def collapsed(self) -> DataFrame:
-        return self._collapsed_ordered.drop(PART)
+        return self._collapsed_ordered.drop(HOUR)
 
     @cached_property
     def letters(self) -> DataFrame:
-        return next_bot_rule(self._collapsed_ordered, self.invalid_letter_rule, self.split_sessions)
+        return next_bot_rule(materialize(self._collapsed_ordered), self.invalid_letter_rule)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -57,23 +57,20 @@ def test_with_next_stays_inside_the_session(spark):
     assert nxt == {"1": "bot", "2": None, "0": None}
 
 
-def test_long_session_cut_across_ranges(spark):
-    """One session holding most rows, spread over many ranges, looks ahead exactly like a plain sort."""
-    from parlastat.operators.sequence import collapse_ordered, next_in_order, range_ordered
+def test_long_session_over_many_hours(spark):
+    """One session holding most rows, spread over many hours, looks ahead exactly like a plain sort."""
     rng = random.Random(11)
     t = dt.datetime(2026, 4, 1)
     rows = []
     for i in range(3000):
         sid = "hot" if i % 10 else f"s{i % 37}"
-        rows.append((sid, t + dt.timedelta(seconds=rng.randint(0, 5000)), f"m{i:05d}",
+        rows.append((sid, t + dt.timedelta(seconds=rng.randint(0, 500_000)), f"m{i:05d}",
                      rng.choice(["user", "bot", "bot", None]), rng.choice(["R1", "R2", None])))
     rows.append(("hot", None, "zz-null-time", "user", "R1"))
     schema = "session_id string, creation_time timestamp_ntz, id string, msg_from string, rule_name string"
     df = spark.createDataFrame(rows, schema).repartition(5)
-    ordered = range_ordered(df, partitions=9)
-    assert ordered.select("_range").distinct().count() > 3
     got = {r["id"]: (r["nxt"]["msg_from"], r["nxt"]["rule_name"]) if r["nxt"] else None
-           for r in next_in_order(ordered, ["msg_from", "rule_name"], name="nxt").collect()}
+           for r in with_next(df, ["msg_from", "rule_name"], name="nxt").collect()}
 
     def key(r):
         return (r[0], r[1] is None, r[1] or t, r[2])
@@ -86,7 +83,7 @@ def test_long_session_cut_across_ranges(spark):
             expected[a[2]] = (b[3], b[4]) if b else None
     assert got == expected
 
-    kept = sorted(r["id"] for r in collapse_ordered(ordered).collect())
+    kept = sorted(r["id"] for r in collapse_runs(df).collect())
     want = []
     for seq in by_session.values():
         for a, b in zip(seq, seq[1:] + [None]):
