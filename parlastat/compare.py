@@ -7,7 +7,8 @@ import math
 import os
 
 TABLES = ("bot_sessions", "bot_messages", "delivery_events", "user_vars", "intent_searches", "search_responses",
-          "search_buttons", "rule_catalog", "survey_codebook", "topic_taxonomy", "bot_lists", "status_pages")
+          "search_buttons", "rule_catalog", "survey_codebook", "topic_taxonomy", "bot_lists", "status_pages",
+          "kpi_runs", "channel_rates")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,10 +1,13 @@
 """Entry points: one function per report query, each taking ``(spark, tables_dir)``.
 
-Every function reads the log tables under ``tables_dir`` and returns a lazy
-DataFrame; parameters have the monthly defaults of a production run (the
-month is ``'YYYY-MM'``). Functions that also persist results take an
-``out_dir``: the per-period tables and indicator upserts are written there
-with dynamic partition overwrite, so running a period again replaces it.
+Every function reads the log tables under ``tables_dir`` and returns a
+DataFrame; parameters have the monthly defaults of a production run. ``month``
+is ``'YYYY-MM'`` or, except in the month-over-month topic jobs, any ``Period``,
+such as ``Period.days("2026-03-20", "2026-04-10")``.
+
+Functions with an ``out_dir`` write their per-period tables and indicators
+there and return what they stored; without one they write to a new folder under
+the cluster's checkpoint folder. Running a period again replaces it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parlastat.period import Period
@@ -27,68 +30,71 @@ from parlastat.plans import understanding as un
 from parlastat.session import materialize, scratch_path
 from parlastat.sources import extracts
 from parlastat.sources.catalog_exports import read_catalog_exports
-from parlastat.sources.sinks import kpi_rows, read_kpis, upsert_kpi, write_period_table
+from parlastat.sources.sinks import ReportStore, read_kpis, store_all_periods
 from parlastat.sources.tables import RuleLists, Tables
 
 DEFAULT_MONTH = "2026-04"
-KPI_TABLE = "kpi"
-
-
-def _out(out_dir: str, name: str) -> str:
-    return os.path.join(out_dir, name)
 
 
 # ------------------------------------------------------------------ traffic
 
-def users_conversations_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def users_conversations_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                 out_dir: str | None = None) -> DataFrame:
     """Conversations (D2) and unique users (D3) of the month."""
-    p = Period.month(month)
-    result = tr.users_and_conversations(Tables(spark, tables_dir).sessions, p)
-    if out_dir:
-        write_period_table(result.drop("period"), _out(out_dir, "users_conversations"), p.start)
-        upsert_kpi(kpi_rows(result, p.start, {"D2": "conversations", "D3": "users"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("users_conversations", tr.users_and_conversations(Tables(spark, tables_dir).sessions, p))
+    out.indicators(result, {"D2": "conversations", "D3": "users"})
     return result
 
 
-def approx_users_conversations(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def approx_users_conversations(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Estimated conversations and users of the month (HyperLogLog++)."""
-    return tr.approx_users_and_conversations(Tables(spark, tables_dir).sessions, Period.month(month))
+    return tr.approx_users_and_conversations(Tables(spark, tables_dir).sessions, Period.of(month))
 
 
-def push_opened_sessions_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def push_opened_sessions_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                  out_dir: str | None = None) -> DataFrame:
     """Sessions per starting cause; the push cause is D4."""
-    p = Period.month(month)
-    result = tr.sessions_by_start_cause(Tables(spark, tables_dir).sessions, p)
-    if out_dir:
-        write_period_table(result, _out(out_dir, "sessions_by_cause"), p.start)
-        d4 = result.where(F.col("starting_cause") == tr.PUSH_CAUSE).select(F.col("sessions").alias("v"))
-        upsert_kpi(kpi_rows(d4, p.start, {"D4": "v"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("sessions_by_cause", tr.sessions_by_start_cause(Tables(spark, tables_dir).sessions, p))
+    out.indicators(result.where(F.col("starting_cause") == tr.PUSH_CAUSE), {"D4": "sessions"})
     return result
 
 
-def push_reached_sessions_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def push_reached_sessions_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                   out_dir: str | None = None) -> DataFrame:
     """Sessions reached by a push message (D5)."""
-    p = Period.month(month)
-    result = tr.sessions_reached(Tables(spark, tables_dir).messages, p)
-    if out_dir:
-        upsert_kpi(kpi_rows(result, p.start, {"D5": "sessions_reached"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("sessions_reached", tr.sessions_reached(Tables(spark, tables_dir).messages, p))
+    out.indicators(result, {"D5": "sessions_reached"})
     return result
 
 
-def push_messages_sent_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def push_messages_sent_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                out_dir: str | None = None) -> DataFrame:
     """Push messages sent in sessions with a sent event in the month (D6)."""
-    p = Period.month(month)
+    p = Period.of(month)
     t = Tables(spark, tables_dir)
-    result = tr.push_messages_sent(t.delivery_events, t.messages, p)
-    if out_dir:
-        upsert_kpi(kpi_rows(result, p.start, {"D6": "push_messages"}), _out(out_dir, KPI_TABLE))
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("push_messages", tr.push_messages_sent(t.delivery_events, t.messages, p))
+    out.indicators(result, {"D6": "push_messages"})
     return result
 
 
+def push_campaign_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
+    """Reach, reading and answers of every push template, to compare campaigns."""
+    t = Tables(spark, tables_dir)
+    return tr.push_campaigns(t.messages, t.delivery_events, Period.of(month))
+
+
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users come back in the weeks after their first conversation."""
+    return tr.weekly_retention(Tables(spark, tables_dir).sessions)
+
+
 def _channel_daily(spark, tables_dir, first, last):
     t = Tables(spark, tables_dir)
     rules = t.rules()
@@ -99,11 +105,9 @@ def _channel_daily(spark, tables_dir, first, last):
 def channel_daily_sessions(spark: SparkSession, tables_dir: str, first: str = "2026-04-01", last: str = "2026-04-30",
                            out_dir: str | None = None) -> DataFrame:
     """Daily distinct sessions of the selected web channels, by partition date."""
-    daily = _channel_daily(spark, tables_dir, first, last)
-    if out_dir:
-        start = dt.date.fromisoformat(first)
-        write_period_table(daily, _out(out_dir, "channel_daily"), start)
-        write_period_table(tr.channel_period_totals(daily), _out(out_dir, "channel_totals"), start)
+    out = ReportStore(spark, out_dir, Period.days(first, last))
+    daily = out.store("channel_daily", _channel_daily(spark, tables_dir, first, last))
+    out.store("channel_totals", tr.channel_period_totals(daily))
     return daily
 
 
@@ -113,9 +117,9 @@ def channel_period_totals(spark: SparkSession, tables_dir: str, first: str = "20
     return tr.channel_period_totals(_channel_daily(spark, tables_dir, first, last))
 
 
-def traffic_daily_series(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def traffic_daily_series(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Per day: conversations, users and push-opened sessions."""
-    return tr.traffic_daily_series(Tables(spark, tables_dir).sessions, Period.month(month))
+    return tr.traffic_daily_series(Tables(spark, tables_dir).sessions, Period.of(month))
 
 
 def kpi_upsert(spark: SparkSession, tables_dir: str, months: tuple[str, ...] = ("2026-03", "2026-04", "2026-04"),
@@ -131,7 +135,8 @@ def kpi_upsert(spark: SparkSession, tables_dir: str, months: tuple[str, ...] = (
         push_opened_sessions_monthly(spark, tables_dir, month, out_dir=out_dir)
         push_reached_sessions_monthly(spark, tables_dir, month, out_dir=out_dir)
         push_messages_sent_monthly(spark, tables_dir, month, out_dir=out_dir)
-    return read_kpis(spark, _out(out_dir, KPI_TABLE))
+    kpi_path = ReportStore(spark, out_dir, Period.of(months[0])).kpi_path
+    return read_kpis(spark, kpi_path).select("period", "indicator", "value")
 
 
 # ------------------------------------------------------------------ surveys
@@ -140,68 +145,66 @@ def _answers(t: Tables, p: Period) -> DataFrame:
     return sv.survey_answer_counts(sv.survey_rule_sessions(t.messages, p), t.codebook)
 
 
-def survey_rule_sessions(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def _stored_answers(out: ReportStore, tables_dir: str, p: Period, survey: str) -> DataFrame:
+    answers = _answers(Tables(out.spark, tables_dir), p)
+    return out.store(f"{survey}_answers", answers.where(F.col("survey") == survey))
+
+
+def survey_rule_sessions(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Distinct sessions per survey answer rule."""
-    return sv.survey_rule_sessions(Tables(spark, tables_dir).messages, Period.month(month))
+    return sv.survey_rule_sessions(Tables(spark, tables_dir).messages, Period.of(month))
 
 
-def survey_answer_counts(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def survey_answer_counts(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Sessions per expected survey answer, zero-filled."""
-    return _answers(Tables(spark, tables_dir), Period.month(month))
+    return _answers(Tables(spark, tables_dir), Period.of(month))
 
 
-def effectiveness_survey_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def effectiveness_survey_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                  out_dir: str | None = None) -> DataFrame:
     """Effectiveness rate (D14)."""
-    p = Period.month(month)
-    answers = _answers(Tables(spark, tables_dir), p)
-    result = sv.effectiveness(answers, p)
-    if out_dir:
-        write_period_table(answers.where(F.col("survey") == "effectiveness"), _out(out_dir, "effectiveness_answers"), p.start)
-        write_period_table(result.drop("period"), _out(out_dir, "effectiveness"), p.start)
-        upsert_kpi(kpi_rows(result, p.start, {"D14": "rate"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("effectiveness", sv.effectiveness(_stored_answers(out, tables_dir, p, "effectiveness"), p))
+    out.indicators(result, {"D14": "rate"})
     return result
 
 
-def effort_survey_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def effort_survey_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                           out_dir: str | None = None) -> DataFrame:
     """Customer effort score (D15)."""
-    p = Period.month(month)
-    answers = _answers(Tables(spark, tables_dir), p)
-    result = sv.effort_score(answers, p)
-    if out_dir:
-        write_period_table(answers.where(F.col("survey") == "ces"), _out(out_dir, "ces_answers"), p.start)
-        upsert_kpi(kpi_rows(result, p.start, {"D15": "ces"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("effort", sv.effort_score(_stored_answers(out, tables_dir, p, "ces"), p))
+    out.indicators(result, {"D15": "ces"})
     return result
 
 
-def satisfaction_survey_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def satisfaction_survey_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                                 out_dir: str | None = None) -> DataFrame:
     """Customer satisfaction rate (D16)."""
-    p = Period.month(month)
-    answers = _answers(Tables(spark, tables_dir), p)
-    result = sv.satisfaction_rate(answers, p)
-    if out_dir:
-        write_period_table(answers.where(F.col("survey") == "csat"), _out(out_dir, "csat_answers"), p.start)
-        upsert_kpi(kpi_rows(result, p.start, {"D16": "csat"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    result = out.store("satisfaction", sv.satisfaction_rate(_stored_answers(out, tables_dir, p, "csat"), p))
+    out.indicators(result, {"D16": "csat"})
     return result
 
 
-def survey_subtotals(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def survey_subtotals(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Positive and negative counts per flow with subtotals and totals."""
-    return sv.survey_subtotals(_answers(Tables(spark, tables_dir), Period.month(month)))
+    return sv.survey_subtotals(_answers(Tables(spark, tables_dir), Period.of(month)))
 
 
-def survey_scores(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def survey_scores(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """The three survey scores from one pass over the answers."""
-    p = Period.month(month)
+    p = Period.of(month)
     return sv.survey_scores(_answers(Tables(spark, tables_dir), p), p)
 
 
-def blended_effectiveness(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def blended_effectiveness(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                           web_rate: float = 0.8017, web_responses: int = 25478) -> DataFrame:
     """Response-weighted effectiveness of the bot and the web channel."""
-    p = Period.month(month)
+    p = Period.of(month)
     bot = sv.effectiveness(_answers(Tables(spark, tables_dir), p), p).select(
         F.lit("bot").alias("channel"), (F.col("yes") + F.col("no")).alias("responses"), "rate")
     web = spark.createDataFrame([("web", int(web_responses), float(web_rate))],
@@ -209,117 +212,154 @@ def blended_effectiveness(spark: SparkSession, tables_dir: str, month: str = DEF
     return sv.blended_rate(bot.unionByName(web))
 
 
+def survey_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verbal rating of every month's effort and satisfaction scores."""
+    t = Tables(spark, tables_dir)
+    return sv.score_bands(sv.answers_by_month(t.messages, t.codebook))
+
+
+def channel_effectiveness_monthly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Effectiveness of the bot and all other service channels, weighted by responses, for every period on record."""
+    t = Tables(spark, tables_dir)
+    result = sv.channel_effectiveness(t.read("channel_rates"), sv.answers_by_month(t.messages, t.codebook))
+    return store_all_periods(result, os.path.join(out_dir or scratch_path(spark, "report"), "channel_effectiveness"))
+
+
 # ------------------------------------------------------------------ non-understanding
 
-def _understanding(spark: SparkSession, tables_dir: str, month: str,
+def _understanding(spark: SparkSession, tables_dir: str, month: str | Period,
                    threshold: float = un.LOW_CONFIDENCE_THRESHOLD) -> un.UnderstandingRun:
     t = Tables(spark, tables_dir)
     rules = t.rules()
     return un.UnderstandingRun(t.messages, t.sessions, t.user_vars, t.searches, t.responses, t.buttons,
                                rules.get("tester"), rules.one("invalid_letter_rule"),
-                               rules.one("none_of_these_intent"), Period.month(month), threshold)
+                               rules.one("none_of_these_intent"), Period.of(month), threshold)
 
 
-def engaged_user_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def engaged_user_messages(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """In-period messages of engaged non-tester users."""
     return _understanding(spark, tables_dir, month).engaged
 
 
-def message_dedupe(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def message_dedupe(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Engaged users' messages without repeats within the same second."""
     return _understanding(spark, tables_dir, month).deduped
 
 
-def sender_run_collapse(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def sender_run_collapse(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Last message of each same-sender run per session."""
     return _understanding(spark, tables_dir, month).collapsed
 
 
-def next_bot_rule(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def next_bot_rule(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """The bot's next rule after each user text message, with the invalid-letter flag."""
     return _understanding(spark, tables_dir, month).letters
 
 
-def message_best_score(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def message_best_score(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Best in-period search score of each in-period message."""
     t = Tables(spark, tables_dir)
-    return un.message_best_score(t.messages, t.searches, Period.month(month))
+    return un.message_best_score(t.messages, t.searches, Period.of(month))
 
 
-def search_with_response(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def search_with_response(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """In-period searches with shown intent and in-period response."""
     return _understanding(spark, tables_dir, month).reactions
 
 
-def clicked_searches(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def clicked_searches(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Searches where the user clicked a shown intent."""
     return un.clicked_searches(_understanding(spark, tables_dir, month).reactions)
 
 
-def one_shot_buttons(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def one_shot_buttons(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """One-shot button answers of non-testers, one per button event."""
     return un.one_shot_buttons(_understanding(spark, tables_dir, month).one_shot_raw)
 
 
-def unresolved_searches(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def unresolved_searches(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Searches whose message had neither a click nor a one-shot answer."""
     run = _understanding(spark, tables_dir, month)
     return un.unresolved_searches(run.reactions, run.one_shot_raw)
 
 
-def low_confidence_searches(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def low_confidence_searches(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                             threshold: float = un.LOW_CONFIDENCE_THRESHOLD) -> DataFrame:
     """Unresolved searches split at the confidence threshold."""
     run = _understanding(spark, tables_dir, month)
     return un.low_confidence_searches(un.unresolved_searches(run.reactions, run.one_shot_raw), threshold)
 
 
-def outcome_labels(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def outcome_labels(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Outcome labels of the cohort's searched and answered messages."""
     return _understanding(spark, tables_dir, month).labels
 
 
-def outcome_counts_per_user(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def outcome_counts_per_user(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """User x outcome matrix."""
     return _understanding(spark, tables_dir, month).matrix
 
 
-def outcome_mean_shares(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def outcome_mean_shares(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Mean over users of each outcome share."""
     return _understanding(spark, tables_dir, month).shares
 
 
-def non_understanding_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def non_understanding_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                               out_dir: str | None = None) -> DataFrame:
     """Non-understanding rate (D13) and companion rates."""
     run = _understanding(spark, tables_dir, month)
-    if out_dir:
-        start = run.p.start
-        write_period_table(run.matrix, _out(out_dir, "outcome_matrix"), start)
-        write_period_table(run.shares, _out(out_dir, "outcome_shares"), start)
-        write_period_table(run.kpis.drop("period"), _out(out_dir, "understanding_summary"), start, fmt="json")
-        upsert_kpi(kpi_rows(run.kpis, start, {"D13": "d13"}), _out(out_dir, KPI_TABLE))
-    return run.kpis
+    out = ReportStore(spark, out_dir, run.p)
+    shares = out.store("outcome_shares", un.outcome_mean_shares(out.store("outcome_matrix", run.matrix)))
+    result = out.store("understanding_summary", un.understanding_kpis(shares, run.p))
+    out.indicators(result, {"D13": "d13"})
+    return result
+
+
+def misunderstood_texts_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
+    """The user texts behind the non-understanding rate, and how often the bot fails on them."""
+    t = Tables(spark, tables_dir)
+    # Read twice: for the ids to look up and for the counts.
+    labels = materialize(_understanding(spark, tables_dir, month).labels)
+    return tp.misunderstood_texts(labels, t.messages, t.rules().get("stopword"))
+
+
+def cleaning_funnels_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
+    """What each cleaning stage of the content ranking and of the non-understanding rate removes."""
+    t, rules, _, days, winners = _content_inputs(spark, tables_dir, month)
+    contents = ct.content_funnel(days, winners, rules.get("content_exclude_pattern"), rules.get("content_exclude_name"))
+    return contents.unionByName(un.message_funnel(t.messages, _understanding(spark, tables_dir, month)))
 
 
 def message_extract_load(spark: SparkSession, tables_dir: str, since: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """The raw message extract with its declared schema, from an optional lower time bound."""
+    """The raw message extract with its declared schema, from an optional lower time bound, stored by month."""
     path = os.path.join(tables_dir, "bot_messages.parquet")
     result = extracts.load_message_extract(spark, path, since=since, fmt="parquet")
-    if out_dir:
-        extracts.write_message_extract(result, _out(out_dir, "messages_by_month"))
-    return result
+    return extracts.store_message_extract(
+        result, os.path.join(out_dir or scratch_path(spark, "extract"), "messages_by_month"))
 
 
-# ------------------------------------------------------------------ topics
-
-def _topic_inputs(spark: SparkSession, tables_dir: str, month: str, shared: bool = True):
-    """Period, rule lists, selected texts, cleaned texts and classified messages of one month.
+def message_extract_csv_load(spark: SparkSession, tables_dir: str, since: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """The delimited message exports as a typed table stored by month.
 
-    With ``shared`` the classified table, read by several outputs of a job,
-    is materialised once in the checkpoint folder.
+    Table ``load_report`` beside it tells how many records were read and how many are kept.
     """
+    root = out_dir or scratch_path(spark, "extract")
+    records = extracts.parse_message_exports(Tables(spark, tables_dir).read("message_exports"))
+    seen = Observation("records")
+    kept = extracts.since_time(records.observe(seen, F.count(F.lit(1)).alias("rows_read")), since)
+    stored = extracts.store_message_extract(kept, os.path.join(root, "exported_messages_by_month"))
+    report = stored.agg(F.count("*").alias("rows_kept")).select(F.lit(seen.get["rows_read"]).alias("rows_read"), "rows_kept")
+    report.write.mode("overwrite").parquet(os.path.join(root, "load_report"))
+    return stored
+
+
+# ------------------------------------------------------------------ topics
+
+def _topic_inputs(spark: SparkSession, tables_dir: str, month: str):
+    """Period, rule lists, selected texts, cleaned texts and classified messages of one month."""
     t = Tables(spark, tables_dir)
     rules = t.rules()
     taxonomy = tp.read_taxonomy(t.taxonomy)
@@ -327,66 +367,64 @@ def _topic_inputs(spark: SparkSession, tables_dir: str, month: str, shared: bool
     selected = tp.selected_user_texts(t.messages, p)
     texts = tp.drop_junk(selected, rules.get("junk_prefix"))
     classified = tp.classify_messages(texts, rules.get("stopword"), taxonomy, rules.one("fallback_topic"))
-    if shared:
-        classified = materialize(classified)
     return p, rules, selected, texts, classified
 
 
 def user_text_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Cleaned user text messages of the month and the one before."""
-    return _topic_inputs(spark, tables_dir, month, shared=False)[3]
+    return _topic_inputs(spark, tables_dir, month)[3]
 
 
 def classified_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """User texts with cleaned text and topic."""
-    return _topic_inputs(spark, tables_dir, month, shared=False)[4]
+    return _topic_inputs(spark, tables_dir, month)[4]
 
 
 def topic_mom(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Messages per topic in the month and the one before."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.topic_mom(classified, p)
 
 
 def message_mom(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, min_count: int = 10) -> DataFrame:
     """Month-over-month comparison of frequent cleaned texts."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.message_mom(classified, p, min_count)
 
 
 def top_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10000) -> DataFrame:
     """Most frequent cleaned texts."""
-    return tp.top_messages(_topic_inputs(spark, tables_dir, month, shared=False)[4], k)
+    return tp.top_messages(_topic_inputs(spark, tables_dir, month)[4], k)
 
 
 def top_unclassified(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 100) -> DataFrame:
     """Most frequent cleaned texts of the fallback topic."""
-    _, rules, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    _, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.top_unclassified(classified, rules.one("fallback_topic"), k)
 
 
 def top_movers(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 3,
                min_count: int = 100) -> DataFrame:
     """Largest rises and falls per topic."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.top_movers(classified, p, k, min_count)
 
 
 def topic_ranking(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10) -> DataFrame:
     """Top topics of the month."""
-    p, rules, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    p, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.topic_ranking(tp.topic_mom(classified, p), rules.get("topic_rank_exclude"), k)
 
 
 def topic_filter_funnel(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Rows in and out of each cleaning stage."""
-    _, rules, selected, _, _ = _topic_inputs(spark, tables_dir, month, shared=False)
+    _, rules, selected, _, _ = _topic_inputs(spark, tables_dir, month)
     return tp.filter_funnel(selected, rules.get("junk_prefix"), rules.get("stopword"))
 
 
 def topic_trend_labels(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Display labels of the topic comparison."""
-    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month, shared=False)
+    p, _, _, _, classified = _topic_inputs(spark, tables_dir, month)
     return tp.topic_trend_labels(tp.topic_mom(classified, p), p)
 
 
@@ -395,30 +433,27 @@ CHAT_LINK_BASE = "https://chat.example.invalid/history/"
 
 def topic_trends_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
                          out_dir: str | None = None, chat_link_base: str = CHAT_LINK_BASE) -> DataFrame:
-    """The monthly topic report: the ranking text, and with ``out_dir`` every table of the report."""
+    """The monthly topic report: writes every table of it and returns the ranking text."""
     p, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
-    mom = tp.topic_mom(classified, p)
+    out = ReportStore(spark, out_dir, p)
+    classified = out.store("classified_messages", tp.with_chat_link(classified, chat_link_base))
+    mom = out.store("topic_mom", tp.topic_mom(classified, p))
+    out.store("top_messages", tp.top_messages(classified, 10000))
+    out.store("top_unclassified", tp.top_unclassified(classified, rules.one("fallback_topic"), 100))
+    out.store("message_mom", tp.message_mom(classified, p, 10))
+    out.store("top_movers", tp.top_movers(classified, p, 3, 100))
     ranking = tp.topic_ranking(mom, rules.get("topic_rank_exclude"), 10)
-    result = tp.ranking_text(ranking, p)
-    if out_dir:
-        write_period_table(tp.with_chat_link(classified, chat_link_base), _out(out_dir, "classified_messages"), p.start)
-        write_period_table(tp.top_messages(classified, 10000), _out(out_dir, "top_messages"), p.start)
-        write_period_table(tp.top_unclassified(classified, rules.one("fallback_topic"), 100),
-                           _out(out_dir, "top_unclassified"), p.start)
-        write_period_table(mom, _out(out_dir, "topic_mom"), p.start)
-        write_period_table(tp.message_mom(classified, p, 10), _out(out_dir, "message_mom"), p.start)
-        write_period_table(tp.top_movers(classified, p, 3, 100), _out(out_dir, "top_movers"), p.start)
-        write_period_table(result.drop("period"), _out(out_dir, "topic_ranking_text"), p.start)
-    return result
+    return out.store("topic_ranking_text", tp.ranking_text(ranking, p))
 
 
 # ------------------------------------------------------------------ contents
 
-def _content_inputs(spark: SparkSession, tables_dir: str, month: str):
+def _content_inputs(spark: SparkSession, tables_dir: str, month: str | Period):
     t = Tables(spark, tables_dir)
     rules = t.rules()
-    p = Period.month(month)
-    days = ct.rule_days(t.messages, p)
+    p = Period.of(month)
+    # A few rows per rule and day, read many times by what follows.
+    days = materialize(ct.rule_days(t.messages, p))
     winners = ct.daily_family_winner(days, rules.get("content_exclude_pattern"), rules.get("content_exclude_name"),
                                      rules.get("content_preserve"))
     return t, rules, p, days, winners
@@ -429,9 +464,9 @@ def _display_names(spark: SparkSession, t: Tables, rules: RuleLists, winners: Da
     return ct.content_display_names(winners, manual, ct.code_descriptions(t.catalog), ct.name_topic_lookup(t.catalog))
 
 
-def topic_dimension(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def topic_dimension(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Rules seen in the month with their topic path and last segment."""
-    return ct.topic_dimension(Tables(spark, tables_dir).messages, Period.month(month))
+    return ct.topic_dimension(Tables(spark, tables_dir).messages, Period.of(month))
 
 
 def code_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,28 +479,28 @@ def name_topic_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.name_topic_lookup(Tables(spark, tables_dir).catalog)
 
 
-def pattern_hit_audit(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def pattern_hit_audit(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Rule days removed by each exclusion pattern."""
     _, rules, _, days, _ = _content_inputs(spark, tables_dir, month)
     return ct.pattern_hit_audit(days, rules.get("content_exclude_pattern"))
 
 
-def daily_family_winner(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def daily_family_winner(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Daily winner of each rule family plus preserved rules."""
     return _content_inputs(spark, tables_dir, month)[4]
 
 
-def content_daily_series(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def content_daily_series(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Sessions per day over the daily winners, with a total row."""
     return ct.content_daily_series(_content_inputs(spark, tables_dir, month)[4])
 
 
-def content_totals(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def content_totals(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Sessions per content rule with rule count and grand total."""
     return ct.content_totals(_content_inputs(spark, tables_dir, month)[4])
 
 
-def period_family_winner(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def period_family_winner(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                          prefixes: tuple[str, ...] = (), since: str | None = None) -> DataFrame:
     """Keeps only the largest rule per listed prefix."""
     _, _, p, _, winners = _content_inputs(spark, tables_dir, month)
@@ -473,13 +508,13 @@ def period_family_winner(spark: SparkSession, tables_dir: str, month: str = DEFA
     return ct.period_family_winner(ct.rule_totals(winners), list(prefixes), since_d, p)
 
 
-def content_display_names(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def content_display_names(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Display name of every triggered content rule."""
     t, rules, _, _, winners = _content_inputs(spark, tables_dir, month)
     return _display_names(spark, t, rules, winners)
 
 
-def content_rank_exclusions(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def content_rank_exclusions(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Positions listed rules would have held before removal from the ranking."""
     _, rules, _, _, winners = _content_inputs(spark, tables_dir, month)
     return ct.rank_exclusions(ct.rule_totals(winners), rules.get("content_rank_exclude"))
@@ -492,21 +527,27 @@ def _top_contents(spark, tables_dir, month, k):
     return t, rules, p, days, winners, ranking
 
 
-def top_contents_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10,
+def top_contents_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH, k: int | None = 10,
                          out_dir: str | None = None) -> DataFrame:
     """The most triggered contents of the month (D11)."""
     _, rules, p, days, winners, ranking = _top_contents(spark, tables_dir, month, k)
-    if out_dir:
-        write_period_table(ranking, _out(out_dir, "content_ranking"), p.start)
-        write_period_table(ct.content_daily_series(winners), _out(out_dir, "content_daily"), p.start)
-        write_period_table(ct.pattern_hit_audit(days, rules.get("content_exclude_pattern")),
-                           _out(out_dir, "content_pattern_audit"), p.start)
-        text = ct.ranking_text(ranking).select(F.lit(None).cast("double").alias("value"), "text")
-        write_period_table(text, _out(out_dir, "content_ranking_text"), p.start)
+    out = ReportStore(spark, out_dir, p)
+    ranking = out.store("content_ranking", ranking)
+    out.store("content_daily", ct.content_daily_series(winners))
+    out.store("content_pattern_audit", ct.pattern_hit_audit(days, rules.get("content_exclude_pattern")))
+    # The indicator's text lists the first ten contents, also where the ranking holds more.
+    out.indicators(ct.ranking_text(ranking.where(F.col("rank") <= 10)), {"D11": "text"})
     return ranking
 
 
-def content_ranking_full(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def content_exclusion_effect(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
+    """Each content's place in the ranking with the exclusion lists off and on."""
+    _, rules, _, days, _ = _content_inputs(spark, tables_dir, month)
+    return ct.exclusion_effect(days, rules.get("content_exclude_pattern"), rules.get("content_exclude_name"),
+                               rules.get("content_preserve"), rules.get("content_rank_exclude"))
+
+
+def content_ranking_full(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Every triggered content of the month ranked, with display names and shares.
 
     The same ranking as the dashboard's top ten, over all rules; ranks come
@@ -515,7 +556,7 @@ def content_ranking_full(spark: SparkSession, tables_dir: str, month: str = DEFA
     return _top_contents(spark, tables_dir, month, None)[5]
 
 
-def top_contents_text(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def top_contents_text(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """The content ranking folded into one dashboard text."""
     return ct.ranking_text(_top_contents(spark, tables_dir, month, 10)[5])
 
@@ -531,9 +572,15 @@ def catalog_snapshot_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     """Current and previous catalogue snapshots, with parsed flags."""
     conformed, _ = _conformed(spark, tables_dir)
     result = conformed.drop("bot_says")
-    if out_dir:
-        result.write.mode("overwrite").partitionBy("role").parquet(_out(out_dir, "catalog_snapshots"))
-    return result
+    path = os.path.join(out_dir or scratch_path(spark, "report"), "catalog_snapshots")
+    result.write.mode("overwrite").partitionBy("role").parquet(path)
+    return spark.read.schema(result.schema).parquet(path).select(result.columns)
+
+
+def catalog_usage_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
+    """Catalogue contents never used, and triggered contents that are switched off or missing from it."""
+    t = Tables(spark, tables_dir)
+    return cat.catalog_usage(t.catalog, t.messages, Period.of(month))
 
 
 def catalog_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -561,23 +608,26 @@ def catalog_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.catalog_modified(*_conformed(spark, tables_dir))
 
 
-def catalog_report(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def catalog_report(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                    out_dir: str | None = None) -> DataFrame:
     """Active topics (D7), relevant topics (D8) and change counts."""
     conformed, prefixes = _conformed(spark, tables_dir)
-    result = cat.catalog_report(conformed, prefixes)
-    if out_dir:
-        start = Period.month(month).start
-        write_period_table(cat.catalog_inventory(conformed), _out(out_dir, "catalog_inventory"), start)
-        write_period_table(cat.catalog_relevant_counts(conformed, prefixes), _out(out_dir, "catalog_relevant"), start)
-        write_period_table(cat.key_diff(conformed, prefixes, "id"), _out(out_dir, "catalog_intent_diff"), start)
-        write_period_table(cat.key_diff(conformed, prefixes, "topic"), _out(out_dir, "catalog_topic_diff"), start)
-        upsert_kpi(kpi_rows(result, start, {"D7": "active_topics", "D8": "relevant_topics"}), _out(out_dir, KPI_TABLE))
+    out = ReportStore(spark, out_dir, Period.of(month))
+    out.store("catalog_inventory", cat.catalog_inventory(conformed))
+    out.store("catalog_relevant", cat.catalog_relevant_counts(conformed, prefixes))
+    out.store("catalog_intent_diff", cat.key_diff(conformed, prefixes, "id"))
+    out.store("catalog_topic_diff", cat.key_diff(conformed, prefixes, "topic"))
+    return _stored_report(out, conformed, prefixes)
+
+
+def _stored_report(out: ReportStore, conformed: DataFrame, prefixes: list[str]) -> DataFrame:
+    result = out.store("catalog_report", cat.catalog_report(conformed, prefixes))
+    out.indicators(result, {"D7": "active_topics", "D8": "relevant_topics"})
     return result
 
 
 def catalog_report_from_exports(spark: SparkSession, exports: str | list[str], tables_dir: str,
-                                month: str = DEFAULT_MONTH, sep: str = "\t", snapshot_pattern: str | None = None,
+                                month: str | Period = DEFAULT_MONTH, sep: str = "\t", snapshot_pattern: str | None = None,
                                 out_dir: str | None = None) -> DataFrame:
     """The catalogue report read straight from raw export files instead of the catalogue table.
 
@@ -588,12 +638,9 @@ def catalog_report_from_exports(spark: SparkSession, exports: str | list[str], t
     catalog = read_catalog_exports(spark, exports, sep=sep, snapshot_pattern=snapshot_pattern)
     conformed = cat.conform_snapshots(catalog)
     prefixes = Tables(spark, tables_dir).rules().get("catalog_exclude_path_prefix")
-    result = cat.catalog_report(conformed, prefixes)
-    if out_dir:
-        start = Period.month(month).start
-        write_period_table(conformed.drop("bot_says"), _out(out_dir, "catalog_snapshots"), start)
-        upsert_kpi(kpi_rows(result, start, {"D7": "active_topics", "D8": "relevant_topics"}), _out(out_dir, KPI_TABLE))
-    return result
+    out = ReportStore(spark, out_dir, Period.of(month))
+    out.store("catalog_snapshots", conformed.drop("bot_says"))
+    return _stored_report(out, conformed, prefixes)
 
 
 # ------------------------------------------------------------------ availability
@@ -603,21 +650,22 @@ def availability_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return av.availability_by_page(Tables(spark, tables_dir).status_pages)
 
 
-def availability_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def availability_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                          out_dir: str | None = None) -> DataFrame:
     """Availability of the month (D17)."""
-    p = Period.month(month)
-    result = av.availability_monthly(av.availability_by_page(Tables(spark, tables_dir).status_pages), p)
-    if out_dir:
-        upsert_kpi(kpi_rows(result, p.start, {"D17": "availability"}), _out(out_dir, KPI_TABLE))
+    p = Period.of(month)
+    out = ReportStore(spark, out_dir, p)
+    pages = av.availability_by_page(Tables(spark, tables_dir).status_pages)
+    result = out.store("availability", av.availability_monthly(pages, p))
+    out.indicators(result, {"D17": "availability"})
     return result
 
 
 # ------------------------------------------------------------------ dashboard
 
-def _indicators(spark: SparkSession, tables_dir: str, month: str) -> list[DataFrame]:
+def _indicators(spark: SparkSession, tables_dir: str, month: str | Period) -> list[DataFrame]:
     t = Tables(spark, tables_dir)
-    p = Period.month(month)
+    p = Period.of(month)
     uc = tr.users_and_conversations(t.sessions, p)
     d4 = tr.sessions_by_start_cause(t.sessions, p).where(F.col("starting_cause") == tr.PUSH_CAUSE)
     conformed, prefixes = _conformed(spark, tables_dir)
@@ -642,13 +690,22 @@ def _indicators(spark: SparkSession, tables_dir: str, month: str) -> list[DataFr
     ]
 
 
-def kpi_dashboard_monthly(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+def kpi_dashboard_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                           out_dir: str | None = None) -> DataFrame:
     """The sixteen-row indicator table of the month."""
-    result = db.kpi_dashboard(spark, _indicators(spark, tables_dir, month))
-    if out_dir:
-        write_period_table(result, _out(out_dir, "dashboard"), Period.month(month).start)
-    return result
+    board = db.kpi_dashboard(spark, _indicators(spark, tables_dir, month))
+    # A handful of rows; the stored table keeps their order in one file.
+    return ReportStore(spark, out_dir, Period.of(month)).store("dashboard", board.coalesce(1))
+
+
+def range_kpi_dashboard(spark: SparkSession, tables_dir: str, first: str = "2026-03-20", last: str = "2026-04-10",
+                        month: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The indicator table of any range of days, such as a campaign across a month end.
+
+    Both days belong to the range. It wins over ``month``, which counts only where a day is missing.
+    """
+    period = Period.days(first, last) if first and last else Period.of(month)
+    return kpi_dashboard_monthly(spark, tables_dir, period, out_dir)
 
 
 def kpi_completeness(spark: SparkSession, tables_dir: str, months: tuple[str, ...] = ("2026-03", "2026-04")) -> DataFrame:
@@ -658,3 +715,14 @@ def kpi_completeness(spark: SparkSession, tables_dir: str, months: tuple[str, ..
         board = kpi_dashboard_monthly(spark, tables_dir, month).withColumn("period", F.lit(Period.month(month).start))
         boards = board if boards is None else boards.unionByName(board)
     return db.kpi_completeness(boards)
+
+
+def latest_kpi_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each indicator's value in each period as the latest report run stored it."""
+    return db.latest_values(Tables(spark, tables_dir).read("kpi_runs"))
+
+
+def stored_kpi_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The indicator tables of all periods from stored values; no log is read."""
+    boards = db.stored_dashboards(Tables(spark, tables_dir).read("kpi_runs"))
+    return store_all_periods(boards, os.path.join(out_dir or scratch_path(spark, "report"), "dashboard"))

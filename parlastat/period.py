@@ -42,6 +42,11 @@ class Period:
             first = dt.date(value.year, value.month, 1)
         return Period(first, _add_months(first, 1))
 
+    @staticmethod
+    def of(value: "str | dt.date | Period") -> "Period":
+        """A period as given, or the calendar month that ``value`` names."""
+        return value if isinstance(value, Period) else Period.month(value)
+
     @staticmethod
     def days(first: str | dt.date, last: str | dt.date) -> "Period":
         """Inclusive day range, stored half-open."""
@@ -49,6 +54,10 @@ class Period:
         last_d = dt.date.fromisoformat(last) if isinstance(last, str) else last
         return Period(first_d, last_d + dt.timedelta(days=1))
 
+    @property
+    def is_month(self) -> bool:
+        return self == Period.month(self.start)
+
     def previous_month(self) -> "Period":
         """The calendar month before the month this period starts in."""
         return Period.month(_add_months(dt.date(self.start.year, self.start.month, 1), -1))
@@ -76,7 +85,3 @@ def ts_literal(day: dt.date | dt.datetime) -> Column:
     else:
         text = f"{day.isoformat()} 00:00:00"
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
-
-
-def month_start(value: str | dt.date) -> dt.date:
-    return Period.month(value).start

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parlastat.functions.catalog_flags import content_kind, parse_active_flag
 from parlastat.functions.text import starts_with_any
+from parlastat.period import Period
 
 CURRENT, PREVIOUS = "current", "previous"
 PUSH_SPELLINGS = ["push", "PUSH", "Push"]
@@ -141,3 +142,23 @@ def catalog_report(conformed: DataFrame, path_prefixes: list[str]) -> DataFrame:
         count_status(topics, "new").cast("long").alias("new_topics"),
         count_status(topics, "removed").cast("long").alias("removed_topics"),
         modified.cast("long").alias("modified_intents"))
+
+
+def catalog_usage(catalog: DataFrame, messages: DataFrame, p: Period) -> DataFrame:
+    """Every active or triggered content with its use in the period.
+
+    Compares the latest snapshot with the triggered rules by name, without edge spaces. ``status`` tells
+    contents in use from those never used, switched off but still triggered, or missing from the catalogue.
+    """
+    latest = catalog.select(F.max("snapshot")).scalar()
+    active = parse_active_flag(F.col("active"), catalog.schema["active"].dataType)
+    listed = (catalog.where(F.col("snapshot") == latest).groupBy(F.trim("name").alias("name"))
+              .agg(F.count_distinct("id").alias("intents"), F.bool_or(active).alias("active")))
+    triggered = (messages.where(p.contains(F.col("creation_time"))).groupBy(F.trim("rule_name").alias("name"))
+                 .agg(F.count_distinct("session_id").alias("sessions"), F.max("creation_time").alias("last_used")))
+    status = (F.when(F.col("last_used").isNull(), "unused").when(F.col("active"), "used")
+              .when(F.col("active").isNull(), "uncatalogued").otherwise("inactive"))
+    return (listed.where(F.col("name") != "").join(triggered.where(F.col("name") != ""), "name", "full")
+            .where(F.col("active") | F.col("last_used").isNotNull())
+            .select("name", status.alias("status"), F.coalesce("intents", F.lit(0)).cast("long").alias("intents"),
+                    F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "last_used"))

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import rule_family
 from parlastat.functions.labels import dotted_thousands
 from parlastat.functions.text import contains_any_ignore_case, regex_quote
 from parlastat.operators.dedupe import asc, desc_num, desc_ts, keep_first
+from parlastat.operators.funnel import funnel
 from parlastat.operators.ranking import top_k
 from parlastat.operators.totals import with_total_row
 from parlastat.period import Period
@@ -67,12 +68,32 @@ def exclude_rules(days: DataFrame, patterns: list[str], names: list[str]) -> Dat
 def daily_family_winner(days: DataFrame, patterns: list[str], names: list[str], preserve: list[str]) -> DataFrame:
     """Per family and date, the rule with most sessions (ties: smaller name), plus all preserved rules' rows."""
     kept = exclude_rules(days, patterns, names).withColumn("family", rule_family("rule_name"))
-    winners = keep_first(kept, ["family", "date"], desc_num("sessions") + asc("rule_name"), ["rule_name", "sessions"])
-    rows = winners.select("date", "rule_name", "family", "sessions")
-    if preserve:
-        extra = kept.where(F.col("rule_name").isin(preserve)).select("date", "rule_name", "family", "sessions")
-        rows = rows.unionByName(extra).dropDuplicates(["date", "rule_name"])
-    return rows
+    place = F.row_number().over(Window.partitionBy("family", "date").orderBy(F.desc("sessions"), F.asc("rule_name")))
+    wins = (F.col("place") == 1) | F.col("rule_name").isin(preserve)
+    return kept.withColumn("place", place).where(wins).select("date", "rule_name", "family", "sessions")
+
+
+def content_funnel(days: DataFrame, winners: DataFrame, patterns: list[str], names: list[str]) -> DataFrame:
+    """Rule days read, left after each exclusion list, and left as daily winners."""
+    return funnel("contents", [(stage, df.agg(F.count("*"))) for stage, df in [
+        ("rule_days", days), ("patterns", exclude_rules(days, patterns, [])),
+        ("names", exclude_rules(days, patterns, names)), ("winners", winners)]])
+
+
+def exclusion_effect(days: DataFrame, patterns: list[str], names: list[str], preserve: list[str],
+                     rank_exclude: list[str]) -> DataFrame:
+    """Each content's rank and sessions without and with the exclusion lists, and the list that excludes it."""
+    def ranking(winners: DataFrame, excluded: list[str], suffix: str) -> DataFrame:
+        totals = rule_totals(winners).where(~F.col("rule_name").isin(excluded))
+        ranked = top_k(totals, [F.desc("sessions"), F.asc("rule_name")], None)
+        return ranked.select("rule_name", F.col("rank").cast("int").alias(f"rank_{suffix}"),
+                             F.col("sessions").alias(f"sessions_{suffix}"))
+
+    off = ranking(daily_family_winner(days, [], [], preserve), [], "off")
+    on = ranking(daily_family_winner(days, patterns, names, preserve), rank_exclude, "on")
+    excluded_by = (F.when(contains_any_ignore_case(F.col("rule_name"), patterns), "pattern")
+                   .when(F.col("rule_name").isin(names), "name").when(F.col("rule_name").isin(rank_exclude), "rank"))
+    return off.join(on, "rule_name", "full").withColumn("excluded_by", excluded_by)
 
 
 def content_daily_series(winners: DataFrame) -> DataFrame:

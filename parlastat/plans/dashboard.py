@@ -46,3 +46,19 @@ def kpi_completeness(dashboards: DataFrame) -> DataFrame:
         F.count_if(present).cast("int").alias("present"),
         F.count_if(~present).cast("int").alias("missing"),
         F.transform(missing_sorted, lambda s: s["code"]).alias("missing_codes"))
+
+
+def latest_values(runs: DataFrame) -> DataFrame:
+    """Per period and indicator, what the latest run stored (larger run id on ties), nulls included."""
+    latest = F.max(F.struct("run_at", "run_id", "value", "text_value")).alias("run")
+    return runs.groupBy("period", "indicator").agg(latest).select(
+        "period", "indicator", "run.value", "run.text_value", "run.run_at", "run.run_id")
+
+
+def stored_dashboards(runs: DataFrame) -> DataFrame:
+    """All sixteen codes of every period from stored indicator values; '-' where nothing is stored."""
+    codes = F.explode(F.array(*[F.lit(code) for code in DASHBOARD_CODES]))
+    rows = runs.select("period").distinct().select("period", codes.alias("code"))
+    joined = rows.join(latest_values(runs).withColumnRenamed("indicator", "code"), ["period", "code"], "left")
+    text = F.coalesce("text_value", F.when(F.col("value").isNull(), F.lit(MISSING)))
+    return joined.select("period", "code", "value", text.alias("text_value"), "run_at")

@@ -8,9 +8,10 @@ rows - so the three scores share one scan of the messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parlastat.functions.keys import month_of
 from parlastat.period import Period
 
 SURVEY_MARKER = "CXF"
@@ -127,3 +128,63 @@ def blended_rate(channels: DataFrame) -> DataFrame:
         F.sum("contribution").alias("contribution"),
     )
     return weighted.select("channel", "responses", "rate", "weight", "contribution").unionByName(blended)
+
+
+# Verbal ratings of bands 1 to 4.
+RATINGS = {
+    "ces": ["Excelente - Muy fácil de usar", "Bueno - Experiencia satisfactoria", "Regular - Requiere mejoras",
+            "Crítico - Experiencia muy difícil"],
+    "csat": ["Excelente - Alta satisfacción", "Bueno - Satisfacción adecuada", "Regular - Requiere mejoras",
+             "Crítico - Baja satisfacción"],
+}
+
+
+def answers_by_month(messages: DataFrame, codebook: DataFrame, marker: str = SURVEY_MARKER) -> DataFrame:
+    """Sessions per calendar month and survey answer, for all months in one pass; only answers that occur."""
+    seen = (messages.where(F.col("rule_name").contains(marker) & F.col("session_creation_time").isNotNull())
+            .groupBy(month_of("session_creation_time").alias("period"), "rule_name")
+            .agg(F.count_distinct("session_id").alias("sessions")))
+    trims = F.col("survey").isin(TRIMMED_MATCH_SURVEYS)
+    book = codebook.select("survey", "answer", "polarity", "weight", trims.alias("trims"),
+                           F.when(trims, F.trim("rule_name")).otherwise(F.col("rule_name")).alias("expected"))
+    # A rule can answer a survey that compares whole names and one that ignores edge spaces.
+    names = F.array(F.struct(F.lit(False).alias("trims"), F.col("rule_name").alias("expected")),
+                    F.struct(F.lit(True).alias("trims"), F.trim("rule_name").alias("expected")))
+    return (seen.select("period", "sessions", F.inline(names)).join(book, ["trims", "expected"])
+            .select("period", "survey", "answer", "polarity", "weight", "sessions"))
+
+
+def score_bands(monthly: DataFrame) -> DataFrame:
+    """Score, band and verbal rating of the effort and satisfaction surveys in every month with answers."""
+    sums = monthly.where(F.col("survey").isin(list(RATINGS))).groupBy("period", "survey").agg(
+        F.sum("sessions").alias("responses"), F.sum(F.col("weight") * F.col("sessions")).alias("weighted"),
+        F.coalesce(F.sum(F.when(F.col("polarity") == "positive", F.col("sessions"))), F.lit(0)).alias("positive"))
+    is_ces = F.col("survey") == "ces"
+    scores = sums.where(F.col("responses") > 0).withColumn(
+        "score", F.when(is_ces, F.col("weighted")).otherwise(F.col("positive")) / F.col("responses"))
+    band = F.when(is_ces, ces_band(F.col("score"))).otherwise(csat_band(F.col("score"))).cast("int")
+    words = {survey: F.array(*[F.lit(rating) for rating in ratings]) for survey, ratings in RATINGS.items()}
+    rating = F.element_at(F.when(is_ces, words["ces"]).otherwise(words["csat"]), F.col("band"))
+    return scores.withColumn("band", band).select("period", "survey", "score", "band", rating.alias("rating"))
+
+
+def channel_effectiveness(channel_rates: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Response-weighted effectiveness of the bot and the other channels, for every period with channel rates.
+
+    A rate above 1 is read as a percentage. Row 'all' sums up a period; without any response its rate and
+    all weights and contributions are null.
+    """
+    others = channel_rates.where(F.col("responses").isNotNull() & F.col("rate").isNotNull()).select(
+        "period", "channel", "responses", F.when(F.col("rate") > 1, F.col("rate") / 100).otherwise(F.col("rate")).alias("rate"))
+    votes = monthly.where((F.col("survey") == "effectiveness") & F.col("answer").isin("yes", "no")).groupBy("period").agg(
+        F.sum("sessions").alias("votes"), F.sum(F.when(F.col("answer") == "yes", F.col("sessions"))).alias("yes"))
+    bot = others.select("period").distinct().join(votes, "period", "left").select(
+        "period", F.lit("bot").alias("channel"), F.coalesce("votes", F.lit(0)).alias("responses"),
+        _ratio(F.coalesce("yes", F.lit(0)), F.col("votes")).alias("rate"))
+    total = F.sum("responses").over(Window.partitionBy("period"))
+    channels = (others.unionByName(bot).withColumn("weight", F.try_divide(F.col("responses"), total))
+                .withColumn("contribution", F.col("weight") * F.col("rate")))
+    overall = channels.groupBy("period").agg(
+        F.lit("all").alias("channel"), F.sum("responses").alias("responses"), F.sum("contribution").alias("rate"),
+        F.when(F.sum("responses") > 0, 1.0).alias("weight"), F.sum("contribution").alias("contribution"))
+    return channels.unionByName(overall)

@@ -177,3 +177,22 @@ def filter_funnel(selected: DataFrame, junk_prefixes: list[str], stopwords: list
     return rows.select(F.col("position").cast("int"), "stage", F.col("rows_in").cast("long"),
                        (F.col("rows_in") - F.col("rows_left")).cast("long").alias("removed"),
                        F.col("rows_left").cast("long"))
+
+
+def misunderstood_texts(labels: DataFrame, messages: DataFrame, stopwords: list[str]) -> DataFrame:
+    """Cleaned user texts that the bot failed to understand, with how often and for how many users.
+
+    ``labels`` holds the outcomes of messages. Only the texts of labelled messages are read and cleaned,
+    each once, before they meet their labels.
+    """
+    labelled = labels.select("message_id").distinct()
+    texts = (messages.select(F.col("id").alias("message_id"), "message").join(labelled, "message_id", "left_semi")
+             .dropDuplicates(["message_id"]))
+    cleaned = _cleaned(texts, stopwords, ["message_id"]).where(F.col("clean") != "")
+    failed = F.col("outcome").isin("not_understood", "none_of_these")
+    counts = labels.join(cleaned, "message_id").groupBy("clean").agg(
+        F.count_if(F.col("outcome") == "not_understood").alias("not_understood"),
+        F.count_if(F.col("outcome") == "none_of_these").alias("none_of_these"),
+        F.count_distinct(F.when(failed, user_key("session_id"))).alias("users"), F.count("*").alias("labels"))
+    failures = F.col("not_understood") + F.col("none_of_these")
+    return counts.where(failures > 0).withColumn("failure_share", failures / F.col("labels"))

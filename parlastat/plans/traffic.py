@@ -8,7 +8,7 @@ aggregates, so each map task removes its own repeats before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import partition_date, user_key
@@ -17,7 +17,9 @@ from parlastat.period import Period
 
 PUSH_CAUSE = "WhatsAppTemplate"
 PUSH_PREFIX = "Template"
+TEMPLATE_START = "Template "
 SENT_EVENT = "notification-status-sent"
+READ_EVENT = "notification-status-read"
 
 
 def users_and_conversations(sessions: DataFrame, p: Period) -> DataFrame:
@@ -106,5 +108,36 @@ def traffic_daily_series(sessions: DataFrame, p: Period) -> DataFrame:
                  .alias("push_opened")))
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def push_campaigns(messages: DataFrame, delivery_events: DataFrame, p: Period) -> DataFrame:
+    """Reach, reading and answers of every template pushed in the period.
+
+    Reads and answers count when they follow the session's first push of the template, however late.
+    The latest read and the latest answer of a session decide that, so one row per session is joined.
+    """
+    template = F.substring_index(F.expr(f"substring(message, {len(TEMPLATE_START) + 1})"), " ", 1)
+    pushes = messages.where(p.contains(F.col("creation_time")) & F.col("message").startswith(TEMPLATE_START))
+    # A message belongs to one session, so messages can be counted per session first.
+    reached = pushes.groupBy(template.alias("template"), "session_id").agg(
+        F.count_distinct("id").alias("messages"), F.min("creation_time").alias("first_push"))
+    reads = (delivery_events.where(F.col("events_name") == READ_EVENT)
+             .groupBy("session_id").agg(F.max("creation_time").alias("last_read")))
+    answers = (messages.where(F.col("msg_from") == "user")
+               .groupBy("session_id").agg(F.max("creation_time").alias("last_answer")))
+    return (reached.join(reads, "session_id", "left").join(answers, "session_id", "left")
+            .groupBy("template").agg(
+                F.sum("messages").alias("messages"), F.count("*").alias("sessions"),
+                F.count_distinct(user_key("session_id")).alias("users"),
+                F.count_if(F.col("last_read") >= F.col("first_push")).alias("read_sessions"),
+                F.count_if(F.col("last_answer") > F.col("first_push")).alias("answered_sessions")))
+
+
+def weekly_retention(sessions: DataFrame) -> DataFrame:
+    """Users of each starting week (Monday) who came back 0, 1, 2 ... weeks later, and their share."""
+    week = F.date_sub(F.next_day(F.to_date("session_creation_time"), "Mon"), 7)
+    weeks = sessions.select(user_key("session_id").alias("user"), week.alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user"))
+    users = (weeks.withColumn("cohort_week", cohort)
+             .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+             .agg(F.count("*").alias("users")))
+    started = F.max("users").over(Window.partitionBy("cohort_week"))
+    return users.withColumn("share", F.col("users") / started)

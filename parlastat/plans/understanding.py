@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from parlastat.functions.keys import ceil_to_second, partition_date, user_key
 from parlastat.operators.dedupe import asc, desc_num, keep_first
+from parlastat.operators.funnel import funnel
 from parlastat.operators.sequence import HOUR, collapse_runs, hour_number, with_next
 from parlastat.period import Period, ts_literal
 from parlastat.session import materialize
@@ -203,14 +204,13 @@ def low_confidence_searches(unresolved: DataFrame, threshold: float = LOW_CONFID
 
 # ---------------------------------------------------------------- outcomes
 
-def cohort_sessions(engaged: DataFrame, p: Period) -> DataFrame:
+def cohort_sessions(deduped: DataFrame) -> DataFrame:
     """Sessions left after repeat removal and sender-run collapse.
 
-    Both steps keep at least one row of every session they see, so the
-    sessions are those of the engaged rows from the period start on; no
+    The collapse keeps at least one row of every session it sees, so no
     ordering step is needed to find them.
     """
-    return engaged.where(F.col("creation_time") >= ts_literal(p.start)).select("session_id").distinct()
+    return deduped.select("session_id").distinct()
 
 
 def outcome_labels(cohort: DataFrame, reactions: DataFrame, buttons_in_period: DataFrame,
@@ -276,6 +276,13 @@ def understanding_kpis(shares: DataFrame, p: Period) -> DataFrame:
         ((F.col("users") > 0) & (F.abs(all_shares - 1) <= 0.01)).alias("shares_ok"))
 
 
+def message_funnel(messages: DataFrame, run: "UnderstandingRun") -> DataFrame:
+    """Distinct messages read, in the cohort, without repeats and after the sender-run collapse."""
+    read = messages.where(run.p.contains(F.col("session_creation_time")))
+    stages = [("read", read), ("cohort", run.engaged), ("repeats", run.deduped_stored), ("runs", run.collapsed)]
+    return funnel("messages", [(name, df.agg(F.count_distinct("id"))) for name, df in stages])
+
+
 class UnderstandingRun:
     """All stages of one month; each is built on first use and reused by the later stages.
 
@@ -308,13 +315,17 @@ class UnderstandingRun:
     def deduped(self) -> DataFrame:
         return dedupe_messages(self._engaged_keyed, self.p).drop(HOUR)
 
+    @cached_property
+    def deduped_stored(self) -> DataFrame:
+        return materialize(dedupe_messages(self._engaged_keyed, self.p))
+
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort_sessions(self._engaged_keyed, self.p)
+        return cohort_sessions(self.deduped_stored)
 
     @cached_property
     def _collapsed_ordered(self) -> DataFrame:
-        return sender_run_collapse(materialize(dedupe_messages(self._engaged_keyed, self.p)))
+        return sender_run_collapse(self.deduped_stored)
 
     @cached_property
     def collapsed(self) -> DataFrame:

@@ -38,11 +38,15 @@ def _parse_ts(c):
     return F.coalesce(*parsed).cast("timestamp_ntz")
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Reads a CSV export with ``schema``: text first, then typed columns; bad timestamps become null."""
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+                   multi_line: bool = False) -> DataFrame:
+    """Reads a CSV export with ``schema``: text first, then typed columns; bad timestamps become null.
+
+    Only exports with line breaks inside texts need ``multi_line``: Spark then reads each file in one task.
+    """
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = (spark.read.schema(text_schema)
-           .option("header", "true").option("sep", sep).option("multiLine", "true")
+           .option("header", "true").option("sep", sep).option("multiLine", str(multi_line).lower())
            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
     cols = []
     for f in schema.fields:
@@ -56,16 +60,55 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def load_message_extract(spark: SparkSession, path: str, since: str | None = None, fmt: str = "parquet",
-                         sep: str = ",") -> DataFrame:
+                         sep: str = ",", multi_line: bool = False) -> DataFrame:
     """All message rows with ``creation_time >= since`` (every row when ``since`` is None), typed."""
     if fmt == "csv":
-        df = read_csv_typed(spark, path, MESSAGE_SCHEMA, sep)
+        df = read_csv_typed(spark, path, MESSAGE_SCHEMA, sep, multi_line)
     else:
         df = spark.read.parquet(path).select(
             *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
-    if since is not None:
-        df = df.where(F.col("creation_time") >= ts_literal(_as_datetime(since)))
-    return df
+    return since_time(df, since)
+
+
+# A record runs to the next line break outside quotes, a field to the next comma outside quotes.
+EXPORT_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+EXPORT_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
+EXPORT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+
+def parse_message_exports(exports: DataFrame) -> DataFrame:
+    """The message records of delimited files held whole in column ``content``, typed.
+
+    Each file's first line names its columns, in any order. Quoted values may hold commas, line breaks and
+    doubled quotes. Empty fields, missing columns and times that don't exist or are written in another way
+    become null.
+    """
+    def fields(record):
+        # The comma put before a record gives its first field the same shape as the others.
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(EXPORT_FIELD), 1)
+
+    def value(raw):
+        quoted = F.replace(F.regexp_replace(raw, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(raw.startswith('"'), quoted).otherwise(raw), F.lit(""))
+
+    records = exports.select(F.regexp_extract_all("content", F.lit(EXPORT_RECORD), 0).alias("records"))
+    header = F.transform(fields(F.try_element_at("records", F.lit(1))), value)
+    rows = (records.select(header.alias("header"), F.explode(F.slice("records", 2, 2**31 - 1)).alias("record"))
+            .select("header", fields(F.col("record")).alias("fields")))
+
+    def column(f: StructField):
+        place = F.nullif(F.array_position("header", F.lit(f.name)), F.lit(0))
+        c = value(F.try_element_at("fields", place.cast("int")))
+        if isinstance(f.dataType, TimestampNTZType):
+            c = F.when(c.rlike(EXPORT_TIME), c).try_cast(f.dataType)
+        return c.alias(f.name)
+
+    return rows.select(*[column(f) for f in MESSAGE_SCHEMA.fields])
+
+
+def since_time(df: DataFrame, since: str | None) -> DataFrame:
+    """Rows with ``creation_time`` at or after ``since``; every row when it is None."""
+    return df if since is None else df.where(F.col("creation_time") >= ts_literal(_as_datetime(since)))
 
 
 def _as_datetime(value: str):
@@ -74,8 +117,13 @@ def _as_datetime(value: str):
     return dt.datetime.fromisoformat(text) if len(text) > 10 else dt.datetime.fromisoformat(text + "T00:00:00")
 
 
-def write_message_extract(df: DataFrame, path: str) -> None:
-    """Writes the typed extract partitioned by month of ``creation_time`` (dynamic overwrite)."""
+def store_message_extract(df: DataFrame, path: str) -> DataFrame:
+    """Writes the typed extract partitioned by month of ``creation_time`` (dynamic overwrite).
+
+    Returns the table as stored.
+    """
     (df.withColumn("month", F.date_format(F.col("creation_time"), "yyyy-MM"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
+    stored = StructType([*MESSAGE_SCHEMA.fields, StructField("month", StringType())])
+    return df.sparkSession.read.schema(stored).parquet(path).drop("month")

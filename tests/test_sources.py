@@ -40,13 +40,13 @@ def test_csv_extract_with_bad_timestamps(spark, tmp_path):
         "m2,s1,not a time,2026-04-02 09:59:00,bot,Text,\"line one\nline two\",R1,/a/b,,\n"
         "m3,s2,2026-03-31 23:59:59,2026-03-31 23:00:00,user,Text,\"dijo \"\"hola\"\"\",,,,Search\n",
         encoding="utf-8")
-    df = load_message_extract(spark, str(path), fmt="csv")
+    df = load_message_extract(spark, str(path), fmt="csv", multi_line=True)
     rows = {r["id"]: r for r in df.collect()}
     assert rows["m1"]["creation_time"] == dt.datetime(2026, 4, 2, 10, 0, 0, 123000)
     assert rows["m2"]["creation_time"] is None
     assert rows["m2"]["message"] == "line one\nline two"
     assert rows["m3"]["message"] == 'dijo "hola"'
-    bounded = load_message_extract(spark, str(path), since="2026-04-01", fmt="csv")
+    bounded = load_message_extract(spark, str(path), since="2026-04-01", fmt="csv", multi_line=True)
     assert [r["id"] for r in bounded.collect()] == ["m1"]
 
 
@@ -68,7 +68,7 @@ def test_csv_extract_round_trip(spark, sf001, tmp_path):
     (table.write.option("header", "true").option("escape", '"')
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(export))
-    back = load_message_extract(spark, export, fmt="csv")
+    back = load_message_extract(spark, export, fmt="csv", multi_line=True)
     expected = table.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name)
                               if f.dataType.simpleString() == "string" else F.col(f.name)
                               for f in MESSAGE_SCHEMA.fields])
