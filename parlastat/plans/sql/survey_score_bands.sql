@@ -9,7 +9,7 @@ WITH seen AS (
 ), scored AS (
   SELECT period, survey, CASE survey WHEN 'ces' THEN sum(weight * n) / sum(n)
          ELSE coalesce(sum(n) FILTER (polarity = 'positive'), 0) / sum(n) END AS score
-  FROM counted GROUP BY ALL
+  FROM counted GROUP BY period, survey
 ), banded AS (
   SELECT *, CASE WHEN survey = 'ces' THEN CASE WHEN score <= 2 THEN 1 WHEN score <= 3 THEN 2 WHEN score <= 4 THEN 3 ELSE 4 END
             ELSE CASE WHEN score >= 0.8 THEN 1 WHEN score >= 0.6 THEN 2 WHEN score >= 0.4 THEN 3 ELSE 4 END END AS band

@@ -68,9 +68,11 @@ def engaged_user_messages(messages: DataFrame, sessions: DataFrame, user_vars: D
     and no session, however long, meets in one task.
     """
     msgs = messages.where(p.contains(F.col("session_creation_time")))
-    per_session = (msgs.groupBy("session_id")
-                   .agg(F.max(F.coalesce(F.col("msg_from") == "user", F.lit(False))).alias("has_user"))
-                   .withColumn("user_key", user_key("session_id")))
+    # One row per session, stored because it is read twice.
+    per_session = materialize(
+        msgs.groupBy("session_id")
+        .agg(F.max(F.coalesce(F.col("msg_from") == "user", F.lit(False))).alias("has_user"))
+        .withColumn("user_key", user_key("session_id")))
     landed = sessions.where(p.contains(F.col("session_creation_time"))).select("session_id")
     with_vars = user_vars.where(p.contains(F.col("session_creation_time"))).select("session_id")
     qualifying = (per_session.where(F.col("has_user") & not_tester(F.col("user_key"), testers))

@@ -118,6 +118,7 @@ def test_message_table_is_read_at_most_twice(spark, sf0001):
     """Later steps read what the first ones stored."""
     from parlastat.plans.understanding import dedupe_messages
     run = jobs._understanding(spark, sf0001, "2026-04")
-    assert _message_scans(_plan(dedupe_messages(run._engaged_keyed, APRIL))) <= 2
+    # The first read, for the list of sessions, is over by now.
+    assert _message_scans(_plan(dedupe_messages(run._engaged_keyed, APRIL))) == 1
     assert _message_scans(_plan(run.labels)) == 0
     assert _message_scans(_plan(jobs.content_totals(spark, sf0001))) == 0
