@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from parlastat.llm.rows import number_within, texts_of
-from parlastat.llm.word_ids import shared
+from parlastat.llm.rows import number_within
+from parlastat.llm.word_ids import TEXTS, shared
 from parlastat.session import materialize
 
 CAPACITY = 2048
@@ -50,11 +50,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text:
         words = shared(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
                 rows = [(key.as_py(), n, start // 4, min(len(ids) - start, 4 * capacity) // 4,
                          ids[start:start + 4 * capacity])
-                        for key, ids in zip(some.column(0), (i + end for i in words.encode(list(texts_of(some, 1)))))
+                        for key, ids in zip(some.column(0), (i + end for i in words.encode(some.column(1))))
                         for n, start in enumerate(range(0, len(ids), 4 * capacity))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
                                                  schema=schema)

@@ -24,8 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parlastat.llm.rows import texts_of
-from parlastat.llm.word_ids import shared
+from parlastat.llm.word_ids import TEXTS, shared
 
 BLOCK = 1 << 20
 LEVEL = 3
@@ -63,8 +62,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     every = 1 + docs.count() // SAMPLE_DOCS
     sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(SAMPLE_DOCS)
-    texts = [(row[0] or "").encode() for row in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
-    dictionary = train_dictionary([ids for ids in shared(tokenizer).encode(texts) if ids])
+    texts = [row[0] for row in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
+    dictionary = train_dictionary([ids for ids in shared(tokenizer).encode(pa.array(texts, pa.string())) if ids])
     known_as = dictionary_hash(dictionary)
     spark.createDataFrame([(known_as, bytearray(dictionary))], "hash long, dictionary binary") \
         .write.parquet(f"{path}/dictionary")
@@ -83,9 +82,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_
                                               schema=BLOCK_SCHEMA)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                for key, ids in zip(some.column(0), words.encode(list(texts_of(some, 1)))):
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
+                for key, ids in zip(some.column(0), words.encode(some.column(1))):
                     doc_ids.append(key.as_py())
                     counts.append(len(ids) // 4 + 1)
                     frames.append(compress(ids + end))

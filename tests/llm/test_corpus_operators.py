@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -174,7 +175,7 @@ def test_words_give_the_ids_of_the_whole_text(rows):
     expected = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts[:1]]
     words, whole = WordIds(path), Tokenizer.from_file(path)
     assert words.by_word and expected[0] == whole.encode(texts[0], add_special_tokens=False).ids
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts])]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pa.array(texts))]
     assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
