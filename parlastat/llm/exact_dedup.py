@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlastat.llm.rows import ascii_lower, keep_keys, with_key
+from parlastat.llm.rows import ascii_lower, free_name, keep_keys, with_key
 from parlastat.session import materialize
 
 DIGEST = 32
@@ -166,7 +166,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of every group of equal texts, the one with the largest id; all columns stay."""
-    key = "document_key"
+    key = free_name(docs, "document_key")
     keyed = with_key(docs, key, id_col, text)
     rows = keyed.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text)).alias("digest"), key)
     return keep_keys(keyed, key, _judged(rows).filter("kept").select(key))

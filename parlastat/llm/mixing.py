@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parlastat.llm.rows import WORD_PATTERN, with_key
+from parlastat.llm.rows import WORD_PATTERN, free_name, with_key
 from parlastat.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -99,11 +99,12 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", source: str = "source",
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", source: str = "source", text: str = "text",
                   weights: Sequence[int] = WEIGHTS) -> DataFrame:
     """The mixed corpus: every document as often as the plan takes it, with all its columns."""
-    key = "document_key"
+    key = free_name(docs, "document_key")
     keyed = with_key(docs, key, id_col, text, source)
     rows = materialize(keyed.select(F.col(key).alias("id"), F.col(source).alias("source"),
                                     word_count(F.col(text)).alias("size")))
     taken = (copies_to_take(rows, weights).groupBy("id").agg(F.sum("copies").alias("copies")).filter("copies > 0")
              .select(F.col("id").alias(key), F.sequence(F.lit(1), F.col("copies")).alias("copies")))
-    mixed = keyed.dropDuplicates([key]).join(taken.withColumnRenamed("copies", "document_copies"), key)
-    return mixed.withColumn("document_copies", F.explode("document_copies")).drop(key, "document_copies")
+    copies = free_name(docs, "document_copies")
+    mixed = keyed.dropDuplicates([key]).join(taken.withColumnRenamed("copies", copies), key)
+    return mixed.withColumn(copies, F.explode(copies)).drop(key, copies)

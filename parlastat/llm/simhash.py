@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from parlastat.llm.components import components
-from parlastat.llm.rows import keep_keys, with_key
+from parlastat.llm.rows import free_name, keep_keys, with_key
 from parlastat.session import materialize
 
 BITS = 64
@@ -118,7 +118,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
     Rows with the same id and text are one document.
     """
-    key = "document_key"
+    key = free_name(docs, "document_key")
     keyed = with_key(docs, key, id_col, text)
     # The key orders by id first, and unlike ids it is never null.
     rows = _grouped(keyed.select(F.col(key).alias("id"), _prints(text)))

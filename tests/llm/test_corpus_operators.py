@@ -259,3 +259,16 @@ def test_token_counts_hold_at_every_prefix(docs, none):
     expected = Counter((i, len((t or "").encode()), len(model.encode(t or ""))) for i, t, *_ in docs.collect())
     assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in got) == expected
     assert prefix_counts.token_counts(none, path).count() == 0
+
+
+def test_columns_named_like_the_helper_columns_stay(spark):
+    # Texts made up for the test: two copies, and one of their own.
+    long_text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, long_text, "a", "x", 5), (2, long_text, "a", "y", 6),
+                                  (3, "other words", "b", "z", 7)],
+                                 "doc_id long, text string, source string, document_key string, document_copies int")
+    for kept in (exact_dedup.drop_exact_copies(docs), simhash.drop_near_copies(docs), mixing.mix_documents(docs)):
+        assert kept.columns == docs.columns
+        assert set(kept.collect()) <= set(docs.collect())
+    assert {r.document_key for r in exact_dedup.drop_exact_copies(docs).collect()} == {"y", "z"}
+    assert {r.document_key for r in simhash.drop_near_copies(docs).collect()} == {"x", "z"}
