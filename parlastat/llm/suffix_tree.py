@@ -1,29 +1,34 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree's nodes are contexts of different lengths: the words before a position, the
-nearest first. A context gets a node only if it makes up at least ``NODE_SHARE`` of the
-training tokens, and only if its next words diverge from those that the next shorter context
-predicts: the gain in log-likelihood must exceed ``MIN_GAIN``. A text is scored with, at each
-word, the longest context that has a node.
+nearest first. A context gets a node if its next words, of those seen ``MIN_COUNT`` times,
+diverge from what the next shorter node predicts: the gain in log-likelihood must exceed
+``MIN_GAIN``. The tree so grows with the corpus. In depth, it grows as long as the counts leave
+room for such a gain, but a context with over ``PATIENCE`` words more than its last node is
+given up; else near-copies of a long text would be followed to their ends. A text is scored
+with, at each word, the longest context that has a node.
 
 Distributions are smoothed towards the shorter context: every count gives up a discount, and
 what is saved is dealt out as the shorter context would. At the root, it goes to the words that
 training has not seen, in proportion to how often words were new there.
 
-Shares bound what tasks must know: at most 1/share words or contexts can have that share. The
-frequent words and the nodes go to all tasks. The counts of all other words stay a table, and
-the texts' rare words are joined with it; as they are rare, no key of that join is hot.
+The tree is a table. Its keys are passages (a context and its next word) as 64-bit hashes, and
+a text's score is the sum of its passages' values: what a passage adds to the shorter one's
+log-probability, and what it takes, as a context, from the next word. The most frequent
+passages go to all tasks, at most 1/``HEAD_SHARE`` of a length; all others are joined with the
+texts' passages, and as they are rare, no key of that join is hot. A bit map of limited size
+spares most passages without a value that join; where it is too full to do so, results stay.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,148 +36,182 @@ from pyspark.sql import functions as F
 from parlastat.llm.rows import texts_of
 from parlastat.session import materialize
 
-END = b" "  # no word holds a space
-WORD_SHARE = 1e-6
-NODE_SHARE = 1e-5
+START, END = b"  ", b" "  # no word holds a space
+HEAD_SHARE = 2e-7
 MIN_COUNT = 2
 MIN_GAIN = 20.0
+PATIENCE = 2
 DISCOUNT = 0.5
-DEPTH = 2
-LONGEST_WORD = 64
-#: Distinct keys that a task counts before it hands them on.
+#: Words whose hashes a task remembers, and passages that it collects before it counts them.
 HELD = 1_000_000
+TEXTS = 256
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
+BITS_PER_KEY, LARGEST_MAP = 32, 28
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The text's words and an end; a very long word is represented by its SHA-256."""
-    words = text.lower().split()
-    if len(text) > LONGEST_WORD:
-        words = [w if len(w) <= LONGEST_WORD else hashlib.sha256(w).hexdigest().encode() + b" " for w in words]
-    return [*words, END]
+class Hashes(dict):
+    """Words and their hashes; forgetting them changes no result."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= HELD:
+            self.clear()
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
 
-    def partial() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                          ["word", "n"])
+def word_keys(texts: list[bytes], hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words with a start and an end around each text, their places in it, and the texts' sizes."""
+    words = [[START, *text.lower().split(), END] for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    keys = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
+    return keys, np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
+
+
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The keys of passages, from those without their last word and those without their first."""
+    return (context ^ context >> np.uint64(31)) * FACTOR + shorter
+
+
+def longer(keys: np.ndarray) -> np.ndarray:
+    """The keys of the passages one word longer that end at the same places; the first has no meaning."""
+    return np.concatenate([keys[:1], joined(keys[:-1], keys[1:])])
+
+
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """A map of the column ``key`` for ``may_hold``."""
+    size = min(max(15, (BITS_PER_KEY * keys.count()).bit_length()), LARGEST_MAP)
+    place = F.shiftrightunsigned("key", 64 - size) + 1
+    parts = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 8192 of 4 KiB
+    found = np.zeros((1 << size - 15, 4096), np.uint8)
+    for part, bits in parts:
+        found[part - 1] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
 
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that the map was not made of."""
+    place = keys >> np.uint64(64 - (len(bits).bit_length() + 2))
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in texts_of(batch, 0):
-            counts.update(tokens(text))
-            if len(counts) >= HELD:
-                yield partial()
-                counts.clear()
-    yield partial()
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
 
 
-@dataclass
-class Tree:
-    """Frequent words by number, and per depth the counts of what follows a context.
+def _long(keys: np.ndarray) -> pa.Array:
+    return pa.array(keys.view(np.int64))
 
-    A context of depth 1 is a word; one of depth 2 a pair of words, known by its place among the pairs of depth 1.
-    ``keys[d]`` are sorted, context times the number of words plus the next word; ``values[d]`` are log10
-    probabilities of that next word, and ``rest[d]`` the log10 share that a context leaves to the shorter one.
-    """
 
-    words: dict[bytes, int]
-    root: np.ndarray
-    frequent: np.ndarray  # which words may be contexts, or follow one
-    keys: list[np.ndarray] = field(default_factory=list)
-    values: list[np.ndarray] = field(default_factory=list)
-    rest: list[np.ndarray] = field(default_factory=list)
-
-    def numbers(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens as numbers, rare words as -1, and the places where texts start."""
-        known = self.words.get
-        ids = np.fromiter((known(w, -1) for text in texts for w in text), np.int64, sum(map(len, texts)))
-        return ids, np.cumsum([0, *map(len, texts)])[:-1]
-
-    def places(self, depth: int, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Where each context and next word stand among the keys of this depth; -1 where they don't."""
-        keys = self.keys[depth]
-        if not len(keys):
-            return np.full(len(ids), -1)
-        wanted = np.where((contexts >= 0) & (ids >= 0), contexts * len(self.words) + ids, -1)
-        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[found] == wanted, found, -1)
-
-    def contexts(self, depth: int, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The context of this depth before each token, -1 where it isn't frequent. Texts start after an end."""
-        if depth == 0:
-            before = np.concatenate([[-1], ids[:-1]])
-            before[starts] = self.words.get(END, -1)
-            return before
-        found = self.places(depth - 1, self.contexts(depth - 1, ids, starts), ids)
-        before = np.concatenate([[-1], found[:-1]])
-        before[starts] = -1
-        return before
-
-    def log_probabilities(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log10 per token; for a rare word without its own probability at the root, which is added later."""
-        found = np.where(ids >= 0, self.root[ids], 0.0)
-        for depth in range(len(self.values)):
-            contexts = self.contexts(depth, ids, starts)
-            places = self.places(depth, contexts, ids)
-            shorter = found + np.where(contexts >= 0, self.rest[depth][contexts], 0.0)
-            given = self.values[depth][places] if len(self.values[depth]) else shorter
-            found = np.where((places >= 0) & ~np.isnan(given), given, shorter)
-        return found
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, held = Hashes(), [np.empty(0, np.uint64)]
+
+    def partial() -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        del held[1:]
+        return pa.RecordBatch.from_arrays([_long(keys), pa.array(counts, pa.int64())], ["key", "n"])
+
+    for some in _chunks(batches):
+        held.append(word_keys(list(texts_of(some, 0)), hashes)[0])
+        if sum(map(len, held)) >= 4 * HELD:
+            yield partial()
+    yield partial()
 
-    def grow(self, keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> None:
-        """Adds a depth: the frequent continuations of contexts that occur ``context_counts`` times."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
-        context, word = keys // len(self.words), keys % len(self.words)
-        shorter = self._shorter(context, word)
-        size = context_counts[context]
-        own = (counts - DISCOUNT) / size
-        rest = 1 - np.bincount(context, own, len(context_counts))
-        smoothed = own + rest[context] * 10 ** shorter
-        gain = np.bincount(context, counts * (np.log(smoothed) - shorter * np.log(10)), len(context_counts))
-        gain += (context_counts - np.bincount(context, counts, len(context_counts))) * np.log(np.maximum(rest, 1e-12))
-        kept = gain > MIN_GAIN
-        self.keys.append(keys)
-        self.values.append(np.where(kept[context], np.log10(smoothed), np.nan))
-        self.rest.append(np.where(kept, np.log10(np.maximum(rest, 1e-12)), 0.0))
-
-    def _shorter(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """What the next shorter context predicts."""
-        found = self.root[word]
-        if self.keys:
-            last = self.keys[0][context] % len(self.words)
-            places = self.places(0, last, word)
-            given = self.values[0][places]
-            found = np.where((places >= 0) & ~np.isnan(given), given, found + self.rest[0][last])
-        return found
 
+def _passages(training: DataFrame, depth: int, growing: np.ndarray) -> DataFrame:
+    """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
 
-def _continuations(training: DataFrame, tree: Tree, depth: int, enough: float) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs of a context of this depth and its next word, with their counts."""
+    Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        hashes, none = Hashes(), np.empty(0, np.uint64)
+        held = [(none, none)]
 
         def partial() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts, pa.int64())], ["key", "n"])
+            context, shorter = map(np.concatenate, zip(*held))
+            del held[1:]
+            _, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([_long(context[first]), _long(shorter[first]),
+                                               pa.array(counts, pa.int64())], ["context", "shorter", "n"])
+
+        for some in _chunks(batches):
+            keys, place, _ = word_keys(list(texts_of(some, 0)), hashes)
+            for _ in range(depth - 1):
+                keys = longer(keys)
+            grows = may_hold(growing, keys)
+            # A pair is no more frequent than its words, and all frequent words are in the first map.
+            good = grows[:-1] & grows[1:] if depth == 1 else grows[:-1] | grows[1:]
+            good &= place[1:] >= depth
+            held.append((keys[:-1][good], keys[1:][good]))
+            if sum(len(context) for context, _ in held) >= 4 * HELD:
+                yield partial()
+        yield partial()
 
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                ids, starts = tree.numbers([tokens(text) for text in texts_of(batch.slice(at, 256), 0)])
-                contexts = tree.contexts(depth, ids, starts)
-                # A pair is no more frequent than its words; only frequent ones can count.
-                good = (contexts >= 0) & (ids >= 0) & (tree.frequent[ids] if depth else
-                                                       tree.frequent[ids] & tree.frequent[contexts])
-                held.append(contexts[good] * len(tree.words) + ids[good])
-                if sum(map(len, held)) >= 4 * HELD:
-                    yield partial()
-        yield partial()
+            context, shorter = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([_long(joined(context, shorter)), *batch.columns],
+                                             ["key", "context", "shorter", "n"])
 
-    counted = training.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = counted.filter(F.col("n") >= enough).toPandas()  # at most 1 / NODE_SHARE rows
-    return found.key.to_numpy(np.int64), found.n.to_numpy(np.int64)
+    counted = training.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter")
+    return materialize(counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
+                       .mapInArrow(add_key, "key long, context long, shorter long, n long"))
+
+
+def _room(nodes: DataFrame) -> Column:
+    """The most that a longer context can gain over what is predicted after this one.
+
+    It gains most where it has all occurrences of some next words and none of the others. With ``x`` of ``n``
+    occurrences, that is x ln(n/x), and what this context could have gained by those words itself.
+    """
+    def gain(low: Column | float, high: Column) -> Column:
+        x = F.greatest(F.least(F.col("n") / np.e, high), F.lit(low) if isinstance(low, float) else low)
+        return x * F.log(F.col("n") / x)
+
+    return (F.greatest(gain(F.col("most"), F.col("followed")), gain(1e-9, F.col("followed") - F.col("most")))
+            + F.when(F.col("gain") > MIN_GAIN, 0.0).otherwise(F.col("gained")))
+
+
+def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
+    """Tables (key, n, value) of all passages and contexts in the tree, and the length of its longest context.
+
+    ``words`` has key, n and p, the natural logarithm of a word's probability.
+    """
+    growing, below = words.select("key", "n", F.lit(0).alias("idle")), words.select("key", "p")
+    tables, depth, longest = [], 1, 0
+    while not growing.isEmpty():
+        counted = _passages(training, depth, bit_map(growing))
+        rows = materialize(
+            counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size"), "idle"), "context")
+            .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
+            .select("key", "context", "n", "size", "idle", "p",
+                    ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")))
+        # The gain of the discounted counts alone, without what they get back from the shorter context.
+        rest, gained = F.log(1 - F.sum("own")), F.col("n") * (F.log("own") - F.col("p"))
+        contexts = rows.groupBy("context").agg(
+            F.max("size").alias("n"), F.max("idle").alias("idle"), F.max("n").alias("most"),
+            F.sum("n").alias("followed"), rest.alias("rest"), F.sum(F.greatest(gained, F.lit(0.0))).alias("gained"),
+            (F.sum(gained) + (F.max("size") - F.sum("n")) * rest).alias("gain"))
+        node = F.col("gain") > MIN_GAIN
+        contexts = materialize(contexts.select(
+            "context", "n", F.when(node, F.col("rest")).alias("rest"),
+            F.when(node, 0).otherwise(F.col("idle") + 1).alias("idle"), _room(contexts).alias("room")))
+        smoothed = F.log(F.col("own") + F.exp(F.col("rest") + F.col("p")))
+        kept = materialize(rows.drop("idle").join(contexts.select("context", "rest"), "context").select(
+            "key", "n", F.coalesce(smoothed, "p").alias("p"), (smoothed - F.col("p") - F.col("rest")).alias("value")))
+        nodes = contexts.filter("rest is not null")
+        if not nodes.isEmpty():
+            longest = depth
+            tables += [kept.filter("value is not null").select("key", "n", "value"),
+                       nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"))]
+        open_ones = contexts.filter((F.col("room") > MIN_GAIN) & (F.col("idle") <= PATIENCE))
+        growing = counted.join(open_ones.select(F.col("context").alias("shorter"), "idle"), "shorter").select(
+            "key", "n", "idle")
+        below, depth = kept.select("key", "p"), depth + 1
+    return tables, longest
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,64 +222,85 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     as the empty text, which is just an end. Without training rows, train_tokens is 0 and every token is unknown.
     """
     learnt = docs.filter(training).select(text)
-    words = materialize(learnt.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct, once, twice = (x or 0 for x in words.agg(
+    start = int(np.uint64(xxhash.xxh64_intdigest(START)).view(np.int64))
+    counted = materialize(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    frequent = F.col("n") >= max(MIN_COUNT, WORD_SHARE * total)
-    head = words.filter(frequent).toPandas().sort_values(["n", "word"], ascending=False)  # at most 1 / WORD_SHARE rows
-    counts = head.n.to_numpy(np.int64)
     # As many counts as words seen once give up this much; unseen words share it.
     discount = min(max(once / max(once + 2 * twice, 1), 0.01), 0.9)
-    unseen = np.log10(discount * distinct / total) if total else 0.0
-    enough = max(MIN_COUNT, NODE_SHARE * total)
-    tree = Tree({bytes(word): i for i, word in enumerate(head.word)}, np.log10((counts - discount) / max(total, 1)),
-                counts >= enough)
-    sizes = counts
-    for depth in range(DEPTH if len(counts) else 0):
-        keys, found = _continuations(learnt, tree, depth, enough)
-        tree.grow(keys, found, sizes)
-        sizes = found[np.argsort(keys)]
-    base = np.log10(counts + 1.0)
+    unseen = float(np.log10(discount * distinct / total)) if total else 0.0
+    # The start is only a context: it is certain.
+    words = counted.withColumn("p", F.when(F.col("key") == start, 0.0).otherwise(
+        F.log((F.col("n") - discount) / F.lit(float(max(total, 1))))))
+    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT))
+    parts = [words.select("key", "n", F.col("p").alias("value"), F.col("n").alias("c")),
+             *(table.withColumn("c", F.lit(None).cast("long")) for table in tables)]
+    values = materialize(reduce(DataFrame.union, parts).groupBy("key").agg(
+        F.max("n").alias("n"), (F.sum("value") / F.log(F.lit(10.0))).alias("value"), F.max("c").alias("c")))
+    frequent = F.col("n") >= max(MIN_COUNT, HEAD_SHARE * total)
+    head = values.filter(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toPandas()
+    head_keys = head.key.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(head_keys)
+    # The last entry stands for what is not found.
+    head_keys = head_keys[order]
+    head_values = np.append(head.value.to_numpy(float)[order], 0.0)
+    head_base = np.append(np.log10(head.c.to_numpy(float)[order] + 1), 0.0)
+    longer_ones = bit_map(values.filter(F.col("c").isNull()))
+    first = values.filter(F.col("key") == start).first()
+    first = first.value if first else 0.0
+
+    def places(keys: np.ndarray) -> np.ndarray:
+        if not len(head_keys):
+            return np.full(len(keys), -1)
+        found = np.minimum(np.searchsorted(head_keys, keys), len(head_keys) - 1)
+        return np.where(head_keys[found] == keys, found, -1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        names = ["row", "id", "word", "n", "n_known", "base", "score"]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                texts = [tokens(one) for one in texts_of(some, 1)]
-                ids, starts = tree.numbers(texts)
-                rows = np.arange(row, row + len(texts))
-                row += len(texts)
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (ids >= 0).astype(np.int64), np.where(ids >= 0, base[ids], 0.0) if len(base) else 0.0 * ids,
-                    tree.log_probabilities(ids, starts) if len(base) else 0.0 * ids)]
-                # One row of sums per text, under a key that is no word, and one for each of its rare words.
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows), some.column(0), pa.array([b"  %d" % r for r in rows], pa.binary()),
-                    pa.array([len(t) for t in texts], pa.int64()), *map(pa.array, sums)], names)
-                rare = [Counter(w for w in t if w not in tree.words) for t in texts]
-                each = np.repeat(np.arange(len(texts)), [len(r) for r in rare])
-                none = np.zeros(len(each))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows[each]), pa.nulls(len(each), pa.int64()),
-                    pa.array([w for r in rare for w in r], pa.binary()),
-                    pa.array([n for r in rare for n in r.values()], pa.int64()),
-                    pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
-
-    parts = docs.select(F.col(id_col).cast("long"), text).mapInArrow(
-        score, "row long, id long, word binary, n long, n_known long, base double, score double")
-    rare = words.filter(~frequent).select("word", F.col("n").alias("c"))
-    whole = F.startswith("word", F.lit(b"  "))
-    c = F.coalesce("c", F.lit(0))
-    alone = F.when(F.col("c").isNull(), F.lit(float(unseen))).otherwise(
-        F.log10((F.col("c") - discount) / F.lit(float(max(total, 1)))))
-    return (parts.join(rare, "word", "left").groupBy("row").agg(
+        hashes, row = Hashes(), TaskContext.get().partitionId() << 33
+        names = ["row", "id", "key", "kind", "n", "n_known", "base", "score"]
+        for some in _chunks(batches):
+            keys, place, sizes = word_keys(list(texts_of(some, 1)), hashes)
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            sums, rare = np.full(len(sizes), first), []
+            for length in range(depth + 1):
+                if length:
+                    keys = longer(keys)
+                    at = np.flatnonzero((place >= length) & may_hold(longer_ones, keys))
+                else:
+                    at = np.flatnonzero(place)
+                found = places(keys[at])
+                sums += np.bincount(of[at], head_values[found], len(sizes))
+                if not length:
+                    known = np.bincount(of[at], found >= 0, len(sizes)).astype(np.int64)
+                    base = np.bincount(of[at], head_base[found], len(sizes))
+                at = at[found < 0]
+                rare.append((of[at], keys[at], np.full(len(at), min(length, 1) + 1)))
+            rows = np.arange(row, row + len(sizes))
+            row += len(sizes)
+            # One row of sums per text, under its own number as key, and one for each of its rare passages.
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows), some.column(0), pa.array(rows), pa.array(np.zeros(len(rows), np.int64)),
+                pa.array(sizes - 1), pa.array(known), pa.array(base), pa.array(sums)], names)
+            each, key, kind = map(np.concatenate, zip(*rare))
+            order = np.lexsort((each, key))
+            each, key, kind = each[order], key[order], kind[order]
+            new = np.flatnonzero(np.append(True, (each[1:] != each[:-1]) | (key[1:] != key[:-1]))[:len(each)])
+            none = pa.nulls(len(new), pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows[each[new]]), none, _long(key[new]), pa.array(kind[new]),
+                pa.array(np.diff(np.append(new, len(each)))), none, none.cast(pa.float64()), none.cast(pa.float64())], names)
+
+    scored = docs.select(F.col(id_col).cast("long"), text).mapInArrow(
+        score, "row long, id long, key long, kind long, n long, n_known long, base double, score double")
+    whole, word, n = F.col("kind") == 0, F.col("kind") == 1, F.col("n")
+    alone = F.coalesce("value", F.when(word, F.lit(unseen)).otherwise(0.0))
+    return (scored.join(values.filter(~frequent).select("key", "value", "c"), "key", "left").groupBy("row").agg(
         F.max("id").alias(id_col),
-        F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(whole, F.col("n_known")).when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.when(whole, F.col("base")).otherwise(F.col("n") * F.log10(c + 1.0))).alias("base"),
-        F.sum(F.when(whole, F.col("score")).otherwise(F.col("n") * alone)).alias("score"),
+        F.sum(F.when(whole, n)).alias("n_tokens"),
+        F.sum(F.when(whole, F.col("n_known")).when(word & F.col("c").isNotNull(), n).otherwise(0)).alias("n_known"),
+        F.sum(F.when(whole, F.col("base")).when(word, n * F.log10(F.coalesce("c", F.lit(0)) + 1.0))
+              .otherwise(0.0)).alias("base"),
+        F.sum(F.when(whole, F.col("score")).otherwise(n * alone)).alias("score"),
     ).select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
              (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
              "score"))

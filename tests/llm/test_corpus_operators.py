@@ -248,6 +248,18 @@ def test_scores_beat_single_words_on_held_out_texts(spark, docs, none):
     assert {r.n_known for r in suffix_tree.score_texts(docs, F.lit(False)).collect()} == {0}
 
 
+def test_rare_and_long_contexts_enter_the_tree(spark):
+    # Made-up texts: which of two words comes last depends on the word three places before it.
+    # Each of these contexts is a tiny share of all tokens, most of which are in texts of single words.
+    rnd = random.Random(5)
+    asked = [(n, f"{'left' if n % 2 else 'right'} then on {'east' if n % 2 else 'west'}") for n in range(90)]
+    filler = [(n, " ".join(f"w{rnd.randrange(3000)}" for _ in range(2000))) for n in range(100, 3300)]
+    table = spark.createDataFrame([*asked, *filler, (-1, "left then on east"), (-2, "left then on west")],
+                                  "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(table, F.col("doc_id") >= 0).collect() if r.doc_id < 0}
+    assert got[-1] > got[-2] + 1
+
+
 @needs_tokenizers
 def test_token_counts_hold_at_every_prefix(docs, none):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
