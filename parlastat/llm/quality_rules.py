@@ -44,9 +44,11 @@ SEPARATORS = frozenset("| / > » › • · - – —".split())
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture; they count in lines of up to ``PHRASE_WORDS`` words.
 PHRASES = re.compile(
-    r"all rights reserved|accept (all )?cookies|uses cookies|cookie policy|privacy policy|terms of (use|service)"
-    r"|enable javascript|click here|read more|sign up|log in|subscribe to|share (this|on)|follow us|lorem ipsum",
+    r"\b(all rights reserved|accept (all )?cookies|uses cookies|cookie policy|privacy policy|terms of (use|service)"
+    r"|enable javascript|click here|subscribe to our|share this (article|page|post|story)|follow us on|lorem ipsum)\b",
     re.IGNORECASE)
+#: Phrases that prose has too; they count where they make up most of a line's words.
+COMMON_PHRASES = re.compile(r"\b(read more|sign up|log in|subscribe to|share (this|on)|follow us)\b", re.IGNORECASE)
 PHRASE_WORDS = 25
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines_removed", "lost_chars"]
@@ -85,7 +87,7 @@ def failed_rule(line: str) -> str | None:
         return "punctuation"
     if 5 * sum(w in SEPARATORS for w in words) > n:
         return "navigation"
-    if n <= PHRASE_WORDS and PHRASES.search(line):
+    if n <= PHRASE_WORDS and (PHRASES.search(line) or 4 * sum(1 for _ in COMMON_PHRASES.finditer(line)) > n):
         return "boilerplate"
     stutters = sum(map(eq, words, words[1:]))
     if n >= 5 and line.isupper() or stutters >= 3 and 5 * stutters > n:

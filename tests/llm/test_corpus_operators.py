@@ -77,6 +77,18 @@ def test_quality_counts_and_line_removal(docs, none):
     assert not quality_rules.judge("\n".join([prose, *[f"{menu} | {n}" for n in range(20)]]))[-2]
 
 
+@pytest.mark.parametrize("line, rule", [
+    ("She found the old prints in a catalog in the library of the town.", None),
+    ("They share one room, and the two of them share on average four meals a week.", None),
+    ("Pupils who read more at home also write better when they are older.", None),
+    ("Guests log in once and can then use the network for the whole day.", None),
+    ("Log in or sign up.", "boilerplate"), ("Read more...", "boilerplate"),
+    ("Please click here if the page does not load within the next few seconds.", "boilerplate"),
+])
+def test_phrases_of_page_furniture_are_told_from_prose(line, rule):
+    assert quality_rules.failed_rule(line) == rule
+
+
 def test_cleaned_documents_keep_their_columns(docs):
     cleaned = quality_rules.clean_documents(docs)
     assert cleaned.schema.names == docs.columns and {r.verdict for r in cleaned.collect()} == {"v"}
