@@ -8,8 +8,9 @@ reaches it gives its densest part to the result, so an article in several sectio
 is found whole.
 
 Elements that say themselves that they are not the article (menus, forms, adverts,
-reader comments and so on, by tag, role or class) are left out before densities are
-computed. Their short, link-free sentences would otherwise look like text.
+reader comments and so on, by tag, role, class or id) are left out before densities are
+computed. Their short, link-free sentences would otherwise look like text. A name that
+only has such a word in it, as ``related-work`` has, counts where most of the text is links.
 
 Odd input: a null or empty page, and one without text, give the empty text.
 Broken markup is read the way browsers do: an open paragraph ends where the next
@@ -31,16 +32,20 @@ from pyspark.sql.types import StringType
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = frozenset("audio button canvas datalist dialog embed form head iframe input math menu nav noscript object "
+HIDDEN = frozenset("audio button canvas datalist dialog embed form head iframe input menu nav noscript object "
                    "option script select style svg template textarea title video aside footer".split())
 HIDDEN_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                          "search".split())
-#: Words in a class or id that mark furniture around an article.
+#: Classes and ids that mark furniture around an article, alone or with words of layout.
 HIDDEN_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter "
     "notice pager pagination popup promo recommended related replies respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box column container inner item items left links list main outer panel posts right "
+    "row section site stories top wrap wrapper".split())
+HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 #: An element of these tags ends an open one of the second kind, up to the nearest of the third.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -52,7 +57,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.hidden = ["html"], [-1], [False]
+        self.tags, self.parents, self.hidden, self.doubtful = ["html"], [-1], [False], [False]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
         self.feed(html)
@@ -70,6 +75,7 @@ class PageTree(HTMLParser):
         if tag not in VOID:
             self.tags.append(tag)
             self.parents.append(self.open[-1])
+            self.doubtful.append(False)
             self.hidden.append(self._is_hidden(tag, attrs))
             self.open.append(len(self.tags) - 1)
 
@@ -108,7 +114,38 @@ class PageTree(HTMLParser):
             return True
         if tag in ("html", "body", "main", "article", "h1"):
             return False
-        return bool(HIDDEN_NAMES & set(re.split(r"[^a-z]+", f"{said.get('class')} {said.get('id')}".lower())))
+        # The ids of headings and sections are often made from their titles.
+        classes, name = (said.get("class") or "").lower().split(), (said.get("id") or "").lower()
+        for one in classes if tag in HEADINGS else [*classes, name]:
+            words = set(re.findall("[a-z]+", one))
+            if words & HIDDEN_NAMES:
+                if words <= HIDDEN_NAMES | LAYOUT_NAMES:
+                    return True
+                self.doubtful[-1] |= one is not name or tag != "section"
+        return False
+
+
+def text_sizes(tree: PageTree, shown: list[bool]) -> tuple[list[int], list[int]]:
+    """Characters of each element's own text, and those of them in links."""
+    n = len(tree.tags)
+    chars, link_chars, in_link = [0] * n, [0] * n, [False] * n
+    for i in range(1, n):
+        in_link[i] = in_link[tree.parents[i]] or tree.tags[i] == "a"
+    for i, text in tree.pieces:
+        if shown[i] and (size := len(SPACE.sub("", text))):
+            chars[i] += size
+            link_chars[i] += size * in_link[i]
+    return chars, link_chars
+
+
+def hide_lists_of_links(tree: PageTree) -> None:
+    """Hides the elements with a doubtful name whose text is mostly links."""
+    n = len(tree.tags)
+    chars, link_chars = text_sizes(tree, [True] * n)
+    for i in range(n - 1, 0, -1):
+        chars[tree.parents[i]] += chars[i]
+        link_chars[tree.parents[i]] += link_chars[i]
+        tree.hidden[i] |= tree.doubtful[i] and 2 * link_chars[i] > chars[i]
 
 
 def shown_elements(tree: PageTree) -> list[bool]:
@@ -117,6 +154,8 @@ def shown_elements(tree: PageTree) -> list[bool]:
     A frame named after furniture that still holds the page's article or main element stays.
     """
     n = len(tree.tags)
+    if any(tree.doubtful):
+        hide_lists_of_links(tree)
     holds = [tag in ("article", "main") and not tree.hidden[i] for i, tag in enumerate(tree.tags)]
     for i in range(n - 1, 0, -1):
         holds[tree.parents[i]] |= holds[i]
@@ -130,16 +169,9 @@ def shown_elements(tree: PageTree) -> list[bool]:
 def densities(tree: PageTree, shown: list[bool]) -> list[float]:
     """The composite text density of every element."""
     n = len(tree.tags)
-    chars, link_chars = [0] * n, [0] * n
+    chars, link_chars = text_sizes(tree, shown)
     tags = [0] * n
     link_tags = [int(tag == "a" and shown[i]) for i, tag in enumerate(tree.tags)]
-    in_link = [False] * n
-    for i in range(1, n):
-        in_link[i] = in_link[tree.parents[i]] or tree.tags[i] == "a"
-    for i, text in tree.pieces:
-        if shown[i] and (size := len(SPACE.sub("", text))):
-            chars[i] += size
-            link_chars[i] += size * in_link[i]
     for i in range(n - 1, 0, -1):
         if shown[i]:
             p = tree.parents[i]

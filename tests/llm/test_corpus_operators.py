@@ -101,6 +101,13 @@ def test_cleaned_documents_keep_their_columns(docs):
     ("<div class='ad'>Buy now, it is cheap.</div><div><p>Some text that is here to be read.<p>More.</div>"
      "<div id='comments'><p>I have read it and I have a lot to say about it.</div>",
      "Some text that is here to be read. More."),
+    ("<article><p>We present a method and compare it.</p><section id='related-work'><h2 id='search'>Search</h2>"
+     "<p>Others have looked at this before us.</p></section><div id='form-validation'><p>Here <math><mi>x</mi></math> "
+     "is the input that we check.</p></div></article>",
+     "We present a method and compare it. Search Others have looked at this before us. Here x is the input that we check."),
+    ("<div><p>Some text that is here to be read.</p><div class='ad-box'>Buy now, it is cheap.</div>"
+     "<div class='footer-nav-2024-en'><a href=a>Home</a> <a href=b>About us</a></div></div>",
+     "Some text that is here to be read."),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
