@@ -14,6 +14,7 @@ partitions; nobody holds the whole matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ from parlastat.session import materialize
 SHARDS = 8
 BLOCK_ROWS = 20_000
 SEED = 5
-#: numpy draws from fewer items; beyond, the normal law is as good to a millionth of a percent.
-EXACT_BELOW = 10 ** 9
+#: numpy draws from fewer items only.
+NUMPY_BELOW = 10 ** 9
 
 
 def block_sizes(rows: int, shards: int = SHARDS, block_rows: int = BLOCK_ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -39,19 +40,32 @@ def block_sizes(rows: int, shards: int = SHARDS, block_rows: int = BLOCK_ROWS) -
     return np.repeat(np.arange(shards), blocks), (size[:, None] // blocks + (within < size[:, None] % blocks)).ravel()
 
 
+def draw_taken(rng: np.random.Generator, size: int, rest: int, taken: int) -> int:
+    """How many of ``taken`` random items are among ``size`` ones, with ``rest`` others: the exact law at any size.
+
+    Probabilities follow from those next to them, outward from the likeliest number. What lies beyond ten standard
+    deviations and 30 more is less than a random number can tell.
+    """
+    total = size + rest
+    mode = (taken + 1) * (size + 1) // (total + 2)
+    reach = 30 + int(10 * (taken * (size / total) * (rest / total)) ** 0.5)
+    low, high = max(0, taken - rest, mode - reach), min(size, taken, mode + reach)
+    k = np.arange(low, high, dtype=float)
+    steps = np.log((size - k) * (taken - k) / ((k + 1) * (rest - taken + k + 1)))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(sums, rng.random() * sums[-1], "right"))
+
+
 def draw_split(rng: np.random.Generator, sizes: np.ndarray, taken: int) -> np.ndarray:
     """How many of ``taken`` random items come from each of the groups with these sizes."""
     found, rest = np.zeros_like(sizes), int(sizes.sum())
     for i, size in enumerate(map(int, sizes)):
         rest -= size
-        if rest + size < EXACT_BELOW:
-            n = int(rng.hypergeometric(size, rest, taken)) if taken and size else 0
-        else:
-            share = size / (rest + size)
-            spread = (taken * share * (1 - share) * (1 - taken / (rest + size))) ** 0.5
-            n = round(rng.normal(taken * share, spread))
-        found[i] = n = min(max(n, taken - rest), size, taken)
-        taken -= n
+        if taken and size:
+            draw = rng.hypergeometric if rest + size < NUMPY_BELOW else partial(draw_taken, rng)
+            found[i] = n = int(draw(size, rest, taken))
+            taken -= n
     return found
 
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -247,6 +248,16 @@ def test_shards_are_exact_and_uniform(spark, docs, none):
     assert np.abs(drawn.mean(axis=0) - np.outer(counts, sizes) / 15).max() < 0.1
 
 
+def test_few_rows_are_spread_over_very_many_blocks():
+    sizes = np.full(60_000, 20_000)
+    found = sharding.draw_split(np.random.default_rng(1), sizes, 6000)
+    assert found.sum() == 6000 and found.max() < 6
+    assert abs(found[:30_000].sum() - 3000) < 200
+    drawn = [sharding.draw_taken(np.random.default_rng(n), 7, 8, 5) for n in range(5000)]
+    expected = np.array([comb(7, k) * comb(8, 5 - k) / comb(15, 5) for k in range(6)])
+    assert np.abs(np.bincount(drawn, minlength=6) / 5000 - expected).max() < 0.03
+
+
 def test_scores_beat_single_words_on_held_out_texts(spark, docs, none):
     rnd = random.Random(4)
     follows = {w: rnd.sample(range(60), 3) for w in range(60)}
