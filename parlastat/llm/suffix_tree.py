@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlastat.llm.rows import texts_of
-from parlastat.session import materialize
+from parlastat.session import scratch_path
 
 START, END = b"  ", b" "  # no word holds a space
 HEAD_SHARE = 2e-7
@@ -48,6 +48,7 @@ TEXTS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
 BITS_PER_KEY, LARGEST_MAP = 32, 28
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Hashes(dict):
@@ -96,6 +97,18 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """Writes the table once and reads it back. The shuffle files behind it, larger than itself, are freed at once."""
+    spark = table.sparkSession
+    path, before = scratch_path(spark, "tree"), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS):
@@ -157,7 +170,7 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray) -> DataFrame
                                              ["key", "context", "shorter", "n"])
 
     counted = training.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter")
-    return materialize(counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
+    return _stored(counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
                        .mapInArrow(add_key, "key long, context long, shorter long, n long"))
 
 
@@ -184,7 +197,7 @@ def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
     tables, depth, longest = [], 1, 0
     while not growing.isEmpty():
         counted = _passages(training, depth, bit_map(growing))
-        rows = materialize(
+        rows = _stored(
             counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size"), "idle"), "context")
             .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
             .select("key", "context", "n", "size", "idle", "p",
@@ -196,11 +209,11 @@ def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
             F.sum("n").alias("followed"), rest.alias("rest"), F.sum(F.greatest(gained, F.lit(0.0))).alias("gained"),
             (F.sum(gained) + (F.max("size") - F.sum("n")) * rest).alias("gain"))
         node = F.col("gain") > MIN_GAIN
-        contexts = materialize(contexts.select(
+        contexts = _stored(contexts.select(
             "context", "n", F.when(node, F.col("rest")).alias("rest"),
             F.when(node, 0).otherwise(F.col("idle") + 1).alias("idle"), _room(contexts).alias("room")))
         smoothed = F.log(F.col("own") + F.exp(F.col("rest") + F.col("p")))
-        kept = materialize(rows.drop("idle").join(contexts.select("context", "rest"), "context").select(
+        kept = _stored(rows.drop("idle").join(contexts.select("context", "rest"), "context").select(
             "key", "n", F.coalesce(smoothed, "p").alias("p"), (smoothed - F.col("p") - F.col("rest")).alias("value")))
         nodes = contexts.filter("rest is not null")
         if not nodes.isEmpty():
@@ -208,8 +221,8 @@ def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
             tables += [kept.filter("value is not null").select("key", "n", "value"),
                        nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"))]
         open_ones = contexts.filter((F.col("room") > MIN_GAIN) & (F.col("idle") <= PATIENCE))
-        growing = counted.join(open_ones.select(F.col("context").alias("shorter"), "idle"), "shorter").select(
-            "key", "n", "idle")
+        growing = _stored(counted.join(open_ones.select(F.col("context").alias("shorter"), "idle"), "shorter")
+                          .select("key", "n", "idle"))
         below, depth = kept.select("key", "p"), depth + 1
     return tables, longest
 
@@ -223,7 +236,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     """
     learnt = docs.filter(training).select(text)
     start = int(np.uint64(xxhash.xxh64_intdigest(START)).view(np.int64))
-    counted = materialize(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    counted = _stored(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     # As many counts as words seen once give up this much; unseen words share it.
@@ -235,16 +248,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT))
     parts = [words.select("key", "n", F.col("p").alias("value"), F.col("n").alias("c")),
              *(table.withColumn("c", F.lit(None).cast("long")) for table in tables)]
-    values = materialize(reduce(DataFrame.union, parts).groupBy("key").agg(
+    values = _stored(reduce(DataFrame.union, parts).groupBy("key").agg(
         F.max("n").alias("n"), (F.sum("value") / F.log(F.lit(10.0))).alias("value"), F.max("c").alias("c")))
     frequent = F.col("n") >= max(MIN_COUNT, HEAD_SHARE * total)
-    head = values.filter(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toPandas()
-    head_keys = head.key.to_numpy(np.int64).view(np.uint64)
+    head = values.filter(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow()
+    head_keys = head["key"].to_numpy().view(np.uint64)
     order = np.argsort(head_keys)
     # The last entry stands for what is not found.
     head_keys = head_keys[order]
-    head_values = np.append(head.value.to_numpy(float)[order], 0.0)
-    head_base = np.append(np.log10(head.c.to_numpy(float)[order] + 1), 0.0)
+    head_values = np.append(head["value"].to_numpy()[order], 0.0)
+    head_base = np.append(np.log10(head["c"].to_numpy()[order] + 1.0), 0.0)
     longer_ones = bit_map(values.filter(F.col("c").isNull()))
     first = values.filter(F.col("key") == start).first()
     first = first.value if first else 0.0
