@@ -28,7 +28,7 @@ from parlastat.llm.word_ids import TEXTS, shared
 
 BLOCK = 1 << 20
 LEVEL = 3
-#: The dictionary is trained on up to so many documents and so many characters of each.
+#: The dictionary is trained on up to so many documents and so many characters from a random place in each.
 SAMPLE_DOCS, SAMPLE_CHARS = 2000, 4000
 DICTIONARY_BYTES = 64 * 1024
 
@@ -62,7 +62,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     every = 1 + docs.count() // SAMPLE_DOCS
     sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(SAMPLE_DOCS)
-    texts = [row[0] for row in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
+    places = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.lit("start"), "id"), places) + 1).cast("int")
+    texts = [row[0] for row in sample.select(F.substring("text", start, F.lit(SAMPLE_CHARS))).collect()]
     dictionary = train_dictionary([ids for ids in shared(tokenizer).encode(pa.array(texts, pa.string())) if ids])
     known_as = dictionary_hash(dictionary)
     spark.createDataFrame([(known_as, bytearray(dictionary))], "hash long, dictionary binary") \

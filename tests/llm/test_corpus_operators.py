@@ -232,6 +232,17 @@ def test_token_store_gives_every_document_back(spark, docs, none, rows, tmp_path
     assert token_store.read_store(spark, f"{tmp_path}/empty").count() == 0
 
 
+@needs_tokenizers
+def test_dictionary_is_trained_on_all_parts_of_documents(spark, tmp_path, monkeypatch):
+    path, seen = f"{TOKENIZERS}/word_bpe_49k.json", []
+    train = token_store.train_dictionary
+    monkeypatch.setattr(token_store, "train_dictionary", lambda samples: seen.extend(samples) or train(samples))
+    table = spark.createDataFrame([(n, "first " * 1000 + "later " * 9000) for n in range(20)], "doc_id long, text string")
+    token_store.write_store(table, f"{tmp_path}/store", path)
+    later = Tokenizer.from_file(path).encode(" later", add_special_tokens=False).ids[0]
+    assert any(later in np.frombuffer(ids, "<u4") for ids in seen)
+
+
 def test_shards_are_exact_and_uniform(spark, docs, none):
     table = docs.select("doc_id", "text", "source")
     got = sharding.shuffle_to_shards(table, shards=3, block_rows=10).collect()
