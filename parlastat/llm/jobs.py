@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlastat.llm import (exact_dedup, main_text, mixing, packing, prefix_counts, quality_rules, sharding, simhash,
-                           suffix_tree, token_store)
+from parlastat.llm import (exact_dedup, filter_audit, hard_negatives, language_mix, main_text, mixing, packing,
+                           prefix_counts, quality_rules, sharding, simhash, suffix_tree, token_store)
+from parlastat.llm.rows import WORD_PATTERN
 from parlastat.session import scratch_path
+from parlastat.streaming.counters import table_stream
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -98,3 +100,52 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how many of its words, repeats included, the mix of sources takes."""
     plan = mixing.mixing_plan(_documents(spark, tables_dir))
     return plan.withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+
+
+#: What fails a text: too few words, too many repeated ones, too many capitals, signs of markup or code.
+TEXT_FILTERS = {
+    "A": lambda text: F.size(_words(text)) < 200,
+    "B": lambda text: 100 * F.size(F.array_distinct(_words(text))) < 50 * F.size(_words(text)),
+    "C": lambda text: 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.char_length(text),
+    "D": lambda text: text.rlike("[#$%&*|]"),
+}
+
+
+def filter_order_effects(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Per source, order of five filters and step, the documents that the step removes; filter E removes copies.
+
+    The files are taken in about ``batches`` micro-batches, each of which looks up its texts in the states of all before.
+    """
+    path = f"{tables_dir}/documents.parquet"
+    files = len(spark.read.parquet(path).inputFiles())
+    docs = table_stream(spark, path, max_files_per_trigger=-(-files // batches))
+    counters = filter_audit.count_masks(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), TEXT_FILTERS,
+                                        out_dir or scratch_path(spark, "filter-audit"))
+    return filter_audit.order_effects(counters, "".join(TEXT_FILTERS) + "E")
+
+
+def document_languages(spark: SparkSession, tables_dir: str, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """Per document its main language and that language's share; one fold of the documents is held out from training."""
+    docs = _documents(spark, tables_dir)
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
+    model = language_mix.learn_languages(docs.filter(fold != held_out))
+    found = docs.select("doc_id", (fold == held_out).alias("held_out"),
+                        language_mix.language_mix(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.mix")
+
+
+def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, over vectors in steps of 1/256.
+
+    Every seventh row has its label moved on by one of ten, which stands for noisy labels.
+    """
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.filter(finite).select("vec_id", label.alias("label"), F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % 50 == 0)
