@@ -31,14 +31,15 @@ DEDUPE_KEYS = ["session_id", "second", "msg_from", "rule_name"]
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet table: a folder of files, or one file (read through a glob)."""
+    """A file stream over a Parquet table: a folder of files or one file, in any store that Spark reads.
+
+    The path is passed as a pattern, since a stream takes a plain one for a folder.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        path = path[:-1] + "[" + path[-1] + "]"
-    return reader.parquet(path)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 def _batch_sink(out: str):
