@@ -21,4 +21,5 @@ Layout:
 
 from parlastat.period import Period
 
+__version__ = "0.1.0"
 __all__ = ["Period"]

@@ -13,11 +13,18 @@ the cluster's checkpoint folder. Running a period again replaces it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from parlastat import __version__
+from parlastat.operators.distinct_days import DistinctDays
 from parlastat.period import Period
 from parlastat.plans import availability as av
 from parlastat.plans import catalog as cat
@@ -30,10 +37,12 @@ from parlastat.plans import understanding as un
 from parlastat.session import materialize, scratch_path
 from parlastat.sources import extracts
 from parlastat.sources.catalog_exports import read_catalog_exports
+from parlastat.sources.run_log import Measured, append_run, read_runs, remembered, table_version, whole_runs
 from parlastat.sources.sinks import ReportStore, read_kpis, store_all_periods
 from parlastat.sources.tables import RuleLists, Tables
 
 DEFAULT_MONTH = "2026-04"
+log = logging.getLogger(__name__)
 
 
 # ------------------------------------------------------------------ traffic
@@ -95,6 +104,18 @@ def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.weekly_retention(Tables(spark, tables_dir).sessions)
 
 
+def active_users_rolling(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact users and conversations of the last 1, 7 and 30 days for every day, from a stored state.
+
+    The state in ``out_dir`` takes in the sessions once for every version of their table; late ones change the days
+    that they belong to.
+    """
+    days = DistinctDays(spark, os.path.join(out_dir or scratch_path(spark, "report"), "active_days"))
+    version = table_version(spark, os.path.join(tables_dir, "bot_sessions.parquet"))
+    days.take(tr.activity(Tables(spark, tables_dir).sessions), version)
+    return tr.rolling_activity(days)
+
+
 def _channel_daily(spark, tables_dir, first, last):
     t = Tables(spark, tables_dir)
     rules = t.rules()
@@ -311,7 +332,7 @@ def non_understanding_monthly(spark: SparkSession, tables_dir: str, month: str |
     run = _understanding(spark, tables_dir, month)
     out = ReportStore(spark, out_dir, run.p)
     shares = out.store("outcome_shares", un.outcome_mean_shares(out.store("outcome_matrix", run.matrix)))
-    result = out.store("understanding_summary", un.understanding_kpis(shares, run.p))
+    result = out.store("understanding_summary", un.understanding_kpis(shares, run.p), fmt="json")
     out.indicators(result, {"D13": "d13"})
     return result
 
@@ -663,39 +684,142 @@ def availability_monthly(spark: SparkSession, tables_dir: str, month: str | Peri
 
 # ------------------------------------------------------------------ dashboard
 
-def _indicators(spark: SparkSession, tables_dir: str, month: str | Period) -> list[DataFrame]:
+@dataclass(frozen=True)
+class IndicatorGroup:
+    """Indicators that are computed together.
+
+    ``compute`` gives at most one row with a column per indicator: a number, or a string for a text.
+    """
+
+    codes: tuple[str, ...]
+    tables: tuple[str, ...]
+    compute: Callable[[SparkSession, str, Period], DataFrame]
+
+
+def _column(name: str, code: str):
+    return F.col(name).alias(code)
+
+
+def _traffic_indicators(spark, tables_dir, p):
+    found = tr.users_and_conversations(Tables(spark, tables_dir).sessions, p)
+    return found.select(_column("conversations", "D2"), _column("users", "D3"))
+
+
+def _opened_indicator(spark, tables_dir, p):
+    causes = tr.sessions_by_start_cause(Tables(spark, tables_dir).sessions, p)
+    return causes.where(F.col("starting_cause") == tr.PUSH_CAUSE).select(_column("sessions", "D4"))
+
+
+def _reached_indicator(spark, tables_dir, p):
+    return tr.sessions_reached(Tables(spark, tables_dir).messages, p).select(_column("sessions_reached", "D5"))
+
+
+def _sent_indicator(spark, tables_dir, p):
     t = Tables(spark, tables_dir)
-    p = Period.of(month)
-    uc = tr.users_and_conversations(t.sessions, p)
-    d4 = tr.sessions_by_start_cause(t.sessions, p).where(F.col("starting_cause") == tr.PUSH_CAUSE)
-    conformed, prefixes = _conformed(spark, tables_dir)
-    report = cat.catalog_report(conformed, prefixes)
-    answers = _answers(t, p)
-    contents_text = ct.ranking_text(_top_contents(spark, tables_dir, month, 10)[5])
-    return [
-        db.indicator_row(uc, "D2", F.col("conversations")),
-        db.indicator_row(uc, "D3", F.col("users")),
-        db.indicator_row(d4, "D4", F.col("sessions")),
-        db.indicator_row(tr.sessions_reached(t.messages, p), "D5", F.col("sessions_reached")),
-        db.indicator_row(tr.push_messages_sent(t.delivery_events, t.messages, p), "D6", F.col("push_messages")),
-        db.indicator_row(report, "D7", F.col("active_topics")),
-        db.indicator_row(report, "D8", F.col("relevant_topics")),
-        db.indicator_row(contents_text, "D11", None, F.col("text")),
-        db.indicator_row(_understanding(spark, tables_dir, month).kpis, "D13", F.col("d13")),
-        db.indicator_row(sv.effectiveness(answers, p), "D14", F.col("rate")),
-        db.indicator_row(sv.effort_score(answers, p), "D15", F.col("ces")),
-        db.indicator_row(sv.satisfaction_rate(answers, p), "D16", F.col("csat")),
-        db.indicator_row(av.availability_monthly(av.availability_by_page(t.status_pages), p), "D17",
-                         F.col("availability")),
-    ]
+    return tr.push_messages_sent(t.delivery_events, t.messages, p).select(_column("push_messages", "D6"))
+
+
+def _catalog_indicators(spark, tables_dir, p):
+    report = cat.catalog_report(*_conformed(spark, tables_dir))
+    return report.select(_column("active_topics", "D7"), _column("relevant_topics", "D8"))
+
+
+def _contents_indicator(spark, tables_dir, p):
+    return ct.ranking_text(_top_contents(spark, tables_dir, p, 10)[5]).select(_column("text", "D11"))
+
+
+def _understanding_indicator(spark, tables_dir, p):
+    return _understanding(spark, tables_dir, p).kpis.select(_column("d13", "D13"))
+
+
+def _survey_indicators(spark, tables_dir, p):
+    scores = sv.survey_scores(_answers(Tables(spark, tables_dir), p), p)
+    names = {"D14": "effectiveness", "D15": "ces", "D16": "csat"}
+    return scores.agg(*[F.max(F.when(F.col("survey") == name, F.col("score"))).alias(code) for code, name in names.items()])
+
+
+def _availability_indicator(spark, tables_dir, p):
+    pages = av.availability_by_page(Tables(spark, tables_dir).status_pages)
+    return av.availability_monthly(pages, p).select(_column("availability", "D17"))
+
+
+INDICATOR_GROUPS = (
+    IndicatorGroup(("D13",), ("bot_messages", "bot_sessions", "user_vars", "intent_searches", "search_responses",
+                              "search_buttons", "bot_lists"), _understanding_indicator),
+    IndicatorGroup(("D11",), ("bot_messages", "rule_catalog", "bot_lists"), _contents_indicator),
+    IndicatorGroup(("D2", "D3"), ("bot_sessions",), _traffic_indicators),
+    IndicatorGroup(("D4",), ("bot_sessions",), _opened_indicator),
+    IndicatorGroup(("D5",), ("bot_messages",), _reached_indicator),
+    IndicatorGroup(("D6",), ("bot_messages", "delivery_events"), _sent_indicator),
+    IndicatorGroup(("D7", "D8"), ("rule_catalog", "bot_lists"), _catalog_indicators),
+    IndicatorGroup(("D14", "D15", "D16"), ("bot_messages", "survey_codebook"), _survey_indicators),
+    IndicatorGroup(("D17",), ("status_pages",), _availability_indicator),
+)
+#: Groups computed at the same time, so that their small stages fill the cluster together.
+GROUPS_AT_ONCE = 4
+
+
+def _measure(spark: SparkSession, tables_dir: str, p: Period, groups: Iterable[IndicatorGroup] = INDICATOR_GROUPS,
+             inputs: dict[IndicatorGroup, str] | None = None) -> list[Measured]:
+    """The indicators of a period. One that fails or lacks a table has no value, and takes no other with it."""
+    def run(group: IndicatorGroup) -> list[Measured]:
+        try:
+            row = group.compute(spark, tables_dir, p).first()
+        except Exception as problem:
+            log.warning("no %s for %s: %s", ", ".join(group.codes), p.start, str(problem).split("\n")[0])
+            return [Measured(code) for code in group.codes]
+        found = row.asDict() if row else {}
+        version = (inputs or {}).get(group)
+        return [Measured(code, None, found[code] or None, version) if isinstance(found.get(code), str)
+                else Measured(code, None if found.get(code) is None else float(found[code]), None, version)
+                for code in group.codes]
+
+    with ThreadPoolExecutor(GROUPS_AT_ONCE) as pool:
+        return [m for found in pool.map(inheritable_thread_target(spark)(run), groups) for m in found]
+
+
+def _log_periods(spark: SparkSession, tables_dir: str, path: str, periods: list[Period],
+                 versions: dict[str, str]) -> None:
+    """Appends a run for every period to the log at ``path``, with the indicators whose tables have changed since."""
+    inputs = {g: " ".join([__version__, *(versions[name] for name in g.tables)]) for g in INDICATOR_GROUPS}
+    # One row per period and indicator.
+    latest = db.latest_values(read_runs(spark, path), "inputs").select("period", "indicator", "inputs").collect()
+    known = {(r["period"], r["indicator"]): r["inputs"] for r in latest}
+    for p in periods:
+        stale = [g for g in INDICATOR_GROUPS if any(known.get((p.start, code)) != inputs[g] for code in g.codes)]
+        if stale:
+            append_run(spark, path, p.start, _measure(spark, tables_dir, p, stale, inputs))
+
+
+def _versions(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    names = sorted({name for g in INDICATOR_GROUPS for name in g.tables})
+    return {name: table_version(spark, os.path.join(tables_dir, f"{name}.parquet"), os.path.join(tables_dir, name))
+            for name in names}
+
+
+def monthly_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Computes the indicators of every month with sessions into the run log, and the dashboards from that log alone.
+
+    A further run into the same ``out_dir`` computes only indicators whose tables have changed; without new data it
+    reads no table but the log.
+    """
+    root = out_dir or scratch_path(spark, "report")
+    path, versions = os.path.join(root, "kpi_runs.parquet"), _versions(spark, tables_dir)
+    months = remembered(spark, os.path.join(root, "months", f"version={versions['bot_sessions']}"), "period date",
+                        lambda: tr.months_with_sessions(Tables(spark, tables_dir).sessions)).collect()
+    _log_periods(spark, tables_dir, path, [Period.month(m) for m in sorted(r["period"] for r in months)], versions)
+    boards = db.stored_dashboards(read_runs(spark, path)).drop("run_at")
+    return store_all_periods(boards, os.path.join(root, "dashboard"))
 
 
 def kpi_dashboard_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
                           out_dir: str | None = None) -> DataFrame:
     """The sixteen-row indicator table of the month."""
-    board = db.kpi_dashboard(spark, _indicators(spark, tables_dir, month))
+    p = Period.of(month)
+    values = [(m.indicator, m.value, m.text) for m in _measure(spark, tables_dir, p)]
+    board = db.kpi_dashboard(spark, spark.createDataFrame(values, "code string, value double, text_value string"))
     # A handful of rows; the stored table keeps their order in one file.
-    return ReportStore(spark, out_dir, Period.of(month)).store("dashboard", board.coalesce(1))
+    return ReportStore(spark, out_dir, p).store("dashboard", board.coalesce(1))
 
 
 def range_kpi_dashboard(spark: SparkSession, tables_dir: str, first: str = "2026-03-20", last: str = "2026-04-10",
@@ -708,21 +832,25 @@ def range_kpi_dashboard(spark: SparkSession, tables_dir: str, first: str = "2026
     return kpi_dashboard_monthly(spark, tables_dir, period, out_dir)
 
 
-def kpi_completeness(spark: SparkSession, tables_dir: str, months: tuple[str, ...] = ("2026-03", "2026-04")) -> DataFrame:
-    """Present and missing indicators per period."""
-    boards = None
-    for month in months:
-        board = kpi_dashboard_monthly(spark, tables_dir, month).withColumn("period", F.lit(Period.month(month).start))
-        boards = board if boards is None else boards.unionByName(board)
-    return db.kpi_completeness(boards)
+def kpi_completeness(spark: SparkSession, tables_dir: str, months: tuple[str, ...] = ("2026-03", "2026-04"),
+                     out_dir: str | None = None) -> DataFrame:
+    """Present and missing indicators per period, by the run log in ``out_dir`` after bringing it up to date."""
+    path = os.path.join(out_dir or scratch_path(spark, "report"), "kpi_runs.parquet")
+    periods = [Period.month(month) for month in months]
+    _log_periods(spark, tables_dir, path, periods, _versions(spark, tables_dir))
+    boards = db.stored_dashboards(read_runs(spark, path))
+    return db.kpi_completeness(boards.where(F.col("period").isin([p.start for p in periods])))
 
 
 def latest_kpi_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indicator's value in each period as the latest report run stored it."""
-    return db.latest_values(Tables(spark, tables_dir).read("kpi_runs"))
+    return db.latest_values(whole_runs(Tables(spark, tables_dir).read("kpi_runs")))
 
 
 def stored_kpi_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The indicator tables of all periods from stored values; no log is read."""
-    boards = db.stored_dashboards(Tables(spark, tables_dir).read("kpi_runs"))
+    """The indicator tables of all periods from stored values; no message or session is read.
+
+    ``tables_dir`` may be the ``out_dir`` of the report jobs, which append their runs there.
+    """
+    boards = db.stored_dashboards(whole_runs(Tables(spark, tables_dir).read("kpi_runs")))
     return store_all_periods(boards, os.path.join(out_dir or scratch_path(spark, "report"), "dashboard"))

@@ -7,7 +7,7 @@ codes, so a missing indicator shows as a dash instead of a missing row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dashboard rows, in display order. D9, D10 and D12 are labels with no computation.
@@ -16,19 +16,9 @@ DASHBOARD_CODES = ["D2", "D3", "D4", "D5", "D6", "D7", "D8", "D9", "D10", "D11",
 MISSING = "-"
 
 
-def indicator_row(df: DataFrame, code: str, value: Column | None = None, text: Column | None = None) -> DataFrame:
-    """A one-row result reduced to one indicator row."""
-    return df.select(F.lit(code).alias("code"),
-                     (value if value is not None else F.lit(None)).cast("double").alias("value"),
-                     (text if text is not None else F.lit(None)).cast("string").alias("text_value"))
-
-
-def kpi_dashboard(spark: SparkSession, indicators: list[DataFrame]) -> DataFrame:
-    """All sixteen codes with their numeric or text value; '-' when both are missing."""
+def kpi_dashboard(spark: SparkSession, values: DataFrame) -> DataFrame:
+    """All sixteen codes with their numeric or text value (code, value, text_value); '-' when both are missing."""
     codes = spark.createDataFrame([(i, c) for i, c in enumerate(DASHBOARD_CODES)], "pos int, code string")
-    values = indicators[0]
-    for df in indicators[1:]:
-        values = values.unionByName(df)
     values = values.groupBy("code").agg(F.max("value").alias("value"), F.max("text_value").alias("text_value"))
     # One row per indicator code, so at most len(DASHBOARD_CODES) rows whatever the log volume.
     joined = codes.join(F.broadcast(values), "code", "left")
@@ -48,11 +38,14 @@ def kpi_completeness(dashboards: DataFrame) -> DataFrame:
         F.transform(missing_sorted, lambda s: s["code"]).alias("missing_codes"))
 
 
-def latest_values(runs: DataFrame) -> DataFrame:
-    """Per period and indicator, what the latest run stored (larger run id on ties), nulls included."""
-    latest = F.max(F.struct("run_at", "run_id", "value", "text_value")).alias("run")
+def latest_values(runs: DataFrame, *more: str) -> DataFrame:
+    """Per period and indicator, what the latest run stored (larger run id on ties), nulls included.
+
+    ``more`` names further columns of ``runs`` to keep.
+    """
+    latest = F.max(F.struct("run_at", "run_id", "value", "text_value", *more)).alias("run")
     return runs.groupBy("period", "indicator").agg(latest).select(
-        "period", "indicator", "run.value", "run.text_value", "run.run_at", "run.run_id")
+        "period", "indicator", "run.value", "run.text_value", "run.run_at", "run.run_id", *[f"run.{c}" for c in more])
 
 
 def stored_dashboards(runs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import partition_date, user_key
+from parlastat.operators.distinct_days import DistinctDays
 from parlastat.operators.totals import with_total_row
 from parlastat.period import Period
 
@@ -141,3 +142,25 @@ def weekly_retention(sessions: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("users")))
     started = F.max("users").over(Window.partitionBy("cohort_week"))
     return users.withColumn("share", F.col("users") / started)
+
+
+def months_with_sessions(sessions: DataFrame) -> DataFrame:
+    """The first day of every calendar month in which a session began."""
+    month = F.trunc(F.to_date("session_creation_time"), "month")
+    return sessions.select(month.alias("period")).dropna().distinct()
+
+
+def activity(sessions: DataFrame) -> DataFrame:
+    """Who was active when: (date, kind, key) of each session's user and of the conversation itself."""
+    kinds = F.array(F.struct(F.lit("users").alias("kind"), user_key(F.col("session_id")).alias("key")),
+                    F.struct(F.lit("conversations").alias("kind"), F.col("session_id").alias("key")))
+    return sessions.select(F.to_date("session_creation_time").alias("date"), F.inline(kinds))
+
+
+def rolling_activity(days: DistinctDays, sizes: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct users and conversations of the last days, and the share of the users of 30 days that came that day."""
+    counts = days.rolling(sizes)
+    columns = [F.coalesce(F.max(F.when((F.col("kind") == kind) & (F.col("days") == n), F.col("n"))), F.lit(0))
+               .alias(f"{kind}_{n}") for kind in ("users", "conversations") for n in sizes]
+    rows = counts.groupBy("date").agg(*columns)
+    return rows.withColumn("stickiness", F.try_divide(f"users_{sizes[0]}", f"users_{sizes[-1]}"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from parlastat.period import Period
 from parlastat.session import scratch_path
+from parlastat.sources.run_log import Measured, append_run
 
 KPI_SCHEMA = StructType([
     StructField("value", DoubleType()),
@@ -91,20 +92,31 @@ class ReportStore:
             last = p.end - dt.timedelta(days=1)
             self.root = os.path.join(self.root, f"range={p.start.isoformat()}_{last.isoformat()}")
 
-    def store(self, name: str, df: DataFrame) -> DataFrame:
+    def store(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Writes ``df`` as the period's rows of table ``name`` and returns the stored rows.
 
         What is derived from the returned table reads the files, so a job computes each table once.
         """
         path = os.path.join(self.root, name)
-        write_period_table(df, path, self.start)
-        stored = self.spark.read.schema(df.drop("period").schema).parquet(f"{path}/period={self.start.isoformat()}")
+        write_period_table(df, path, self.start, fmt)
+        stored = (self.spark.read.schema(df.drop("period").schema).format(fmt)
+                  .load(f"{path}/period={self.start.isoformat()}"))
         return stored.select(*[F.lit(self.start).alias(c) if c == "period" else F.col(c) for c in df.columns])
 
     def indicators(self, row: DataFrame, mapping: dict[str, str]) -> None:
-        """Upserts indicators from the named columns of a one-row result."""
-        upsert_kpi(kpi_rows(row, self.start, mapping), self.kpi_path)
+        """Upserts indicators from the named columns of a one-row result, and appends them to the run log."""
+        found = kpi_rows(row, self.start, mapping).collect()  # one row per indicator
+        upsert_kpi(self.spark.createDataFrame(found, "period date, indicator string, value double, text_value string"),
+                   self.kpi_path)
+        if found:
+            append_run(self.spark, self.log_path, self.start,
+                       [Measured(r["indicator"], r["value"], r["text_value"]) for r in found])
 
     @property
     def kpi_path(self) -> str:
         return os.path.join(self.root, "kpi")
+
+    @property
+    def log_path(self) -> str:
+        """Named like any other table, so that jobs over stored runs can read it from this folder."""
+        return os.path.join(self.root, "kpi_runs.parquet")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,12 @@ class Tables:
         self.base_dir = base_dir
 
     def read(self, name: str) -> DataFrame:
-        path = os.path.join(self.base_dir, f"{name}.parquet")
-        if not os.path.exists(path) and os.path.exists(os.path.join(self.base_dir, name)):
-            path = os.path.join(self.base_dir, name)
-        return self.spark.read.parquet(path)
+        try:
+            return self.spark.read.parquet(os.path.join(self.base_dir, f"{name}.parquet"))
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.read.parquet(os.path.join(self.base_dir, name))
 
     @cached_property
     def sessions(self) -> DataFrame:
