@@ -36,7 +36,7 @@ from parlastat.plans import traffic as tr
 from parlastat.plans import understanding as un
 from parlastat.session import materialize, scratch_path
 from parlastat.sources import extracts
-from parlastat.sources.catalog_exports import read_catalog_exports
+from parlastat.sources.catalog_exports import parse_exports, read_catalog_exports
 from parlastat.sources.run_log import Measured, append_run, read_runs, remembered, table_version, whole_runs
 from parlastat.sources.sinks import ReportStore, read_kpis, store_all_periods
 from parlastat.sources.tables import RuleLists, Tables
@@ -598,6 +598,34 @@ def catalog_snapshot_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(result.schema).parquet(path).select(result.columns)
 
 
+def catalog_export_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw exports of the catalogue as one typed table stored by snapshot.
+
+    Beside it, ``damaged_records`` holds what could not be read and ``incomplete_files`` the files that lack a column.
+    """
+    root = out_dir or scratch_path(spark, "extract")
+    parsed = materialize(parse_exports(Tables(spark, tables_dir).read("catalog_exports")))
+    parsed.where("damaged").select("file", "row_no", "record").write.mode("overwrite").parquet(
+        os.path.join(root, "damaged_records"))
+    parsed.where(F.size("missing") > 0).select("file", "missing").distinct().write.mode("overwrite").parquet(
+        os.path.join(root, "incomplete_files"))
+    result = parsed.where("not damaged").drop("file", "damaged", "missing", "record")
+    path = os.path.join(root, "catalog_by_snapshot")
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
+    return spark.read.schema(result.schema).parquet(path).select(result.columns)
+
+
+def topic_usage_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH,
+                        out_dir: str | None = None) -> DataFrame:
+    """What users asked about, by the topic that each content had when it was triggered."""
+    root = out_dir or scratch_path(spark, "report")
+    path = os.path.join(root, "catalog_history")
+    history = cat.topic_history(catalog_export_load(spark, tables_dir, root))
+    history.write.mode("overwrite").parquet(path)
+    return cat.topic_usage(Tables(spark, tables_dir).messages, spark.read.schema(history.schema).parquet(path),
+                           Period.of(month))
+
+
 def catalog_usage_monthly(spark: SparkSession, tables_dir: str, month: str | Period = DEFAULT_MONTH) -> DataFrame:
     """Catalogue contents never used, and triggered contents that are switched off or missing from it."""
     t = Tables(spark, tables_dir)

@@ -9,10 +9,11 @@ lengths are compared as sums of lengths, so no reply text is ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlastat.functions.catalog_flags import content_kind, parse_active_flag
+from parlastat.functions.keys import user_key
 from parlastat.functions.text import starts_with_any
 from parlastat.period import Period
 
@@ -162,3 +163,35 @@ def catalog_usage(catalog: DataFrame, messages: DataFrame, p: Period) -> DataFra
             .where(F.col("active") | F.col("last_used").isNotNull())
             .select("name", status.alias("status"), F.coalesce("intents", F.lit(0)).cast("long").alias("intents"),
                     F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "last_used"))
+
+
+def topic_history(catalog: DataFrame) -> DataFrame:
+    """Each content's topics with the time in which they were valid: (name, topic, valid_from, valid_to).
+
+    A snapshot is valid until the next one; ``valid_to`` is null for the latest. Names count without edge spaces; of
+    several rows with a name, the first of the snapshot gives the topic. A content that a snapshot lacks has a gap.
+    """
+    named = catalog.select("snapshot", F.trim("name").alias("name"), "row_no", "topic").where("name != ''")
+    topics = (named.groupBy("snapshot", "name").agg(F.min(F.struct("row_no", "topic")).alias("first"))
+              .select("snapshot", "name", "first.topic"))
+    times = catalog.select(F.array_sort(F.collect_set("snapshot"))).scalar()  # one per export
+    place = F.array_position(times, F.col("snapshot")).cast("int")
+    topics = topics.select("*", place.alias("place"), F.try_element_at(times, place + 1).alias("next"))
+    # Equal in all rows of an unbroken run of snapshots with the same topic.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("name", "topic").orderBy("place"))
+    spans = topics.withColumn("run", run).groupBy("name", "topic", "run").agg(
+        F.min("snapshot").alias("valid_from"), F.max_by("next", "place").alias("valid_to"))
+    return spans.drop("run")
+
+
+def topic_usage(messages: DataFrame, history: DataFrame, p: Period) -> DataFrame:
+    """Sessions, users and contents per topic, by the topic that each content had when its message was sent."""
+    used = messages.where(p.contains(F.col("creation_time"))).select(
+        "session_id", "creation_time", F.trim("rule_name").alias("name")).where("name != ''")
+    valid = (F.col("creation_time") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("creation_time") < F.col("valid_to")))
+    # Spans of a name don't overlap, so each message meets one at most.
+    known = used.join(history.withColumnRenamed("name", "content"), (F.col("name") == F.col("content")) & valid, "left")
+    return known.groupBy("topic").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct(user_key()).alias("users"),
+        F.count_distinct("name").alias("contents"))

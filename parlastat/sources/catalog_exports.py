@@ -15,6 +15,9 @@ encoding, and header names are mapped to the standard columns through alias
 lists. Only file names, their encoding flags and header rows reach the
 driver. Exports are small (one row per intent), so each parsed file is kept
 once in the checkpoint folder for the several jobs that read it.
+
+``parse_exports`` reads exports that a table holds whole, one file per row, without any work on
+the driver.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlastat.session import materialize
+from parlastat.sources.extracts import EXPORT_RECORD, field_value, record_fields
 
 # Standard column -> accepted header names, compared after cleaning and lower-casing.
 CATALOG_ALIASES = {
@@ -142,3 +146,39 @@ def read_catalog_exports(spark: SparkSession, paths: list[str] | str, sep: str =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def parse_exports(exports: DataFrame) -> DataFrame:
+    """All records of export files held whole (file, content), damaged ones too.
+
+    Columns: ``file``, ``snapshot`` (the time in the file's name), ``row_no``, the standard columns, ``damaged``
+    (more fields than the first line names), ``missing`` (required columns that the file lacks) and the ``record``.
+    """
+    text = F.when(F.is_valid_utf8(F.col("content").cast("string")), F.decode("content", "UTF-8")).otherwise(
+        F.decode("content", "ISO-8859-1"))
+    records = F.regexp_extract_all(F.regexp_replace(text, "^\ufeff", ""), F.lit(EXPORT_RECORD), 0)
+    time = F.regexp_extract("file", r"(\d{4}\.\d{2}\.\d{2}-\d{2}\.\d{2})", 1)
+    files = exports.select("file", F.try_to_timestamp(time, F.lit("yyyy.MM.dd-HH.mm")).cast("timestamp_ntz").alias("snapshot"),
+                           records.alias("records"))
+    first = F.coalesce(F.try_element_at("records", F.lit(1)), F.lit(""))
+    tabs = F.contains(first, F.lit("\t"))
+
+    def fields(record):
+        return F.when(F.col("tabs"), record_fields(record, "\t")).otherwise(record_fields(record, ";"))
+
+    files = files.withColumn("tabs", tabs).withColumn(
+        "header", F.transform(fields(first), lambda name: F.lower(F.trim(F.replace(name, F.lit('"'), F.lit(""))))))
+    place = {name: F.array_position("header", F.element_at(F.array_intersect("header", F.array(*map(F.lit, aliases))), 1))
+             for name, aliases in CATALOG_ALIASES.items()}
+    known = {name: F.arrays_overlap("header", F.array(*map(F.lit, aliases))) for name, aliases in CATALOG_ALIASES.items()}
+    missing = F.array_compact(F.array(*[F.when(~known[name], F.lit(name)) for name in REQUIRED]))
+    rows = (files.select("file", "snapshot", "tabs", "header", missing.alias("missing"),
+                         F.posexplode(F.slice("records", 2, 2**31 - 1)).alias("position", "record"))
+            .withColumn("fields", fields(F.col("record"))))
+
+    def column(name: str):
+        value = field_value(F.try_element_at("fields", place[name].cast("int")))
+        return F.when(known[name], value).otherwise(F.lit(DEFAULTS.get(name))).alias(name)
+
+    return rows.select("file", "snapshot", (F.col("position") + 1).cast("bigint").alias("row_no"), *map(column, STANDARD),
+                       (F.size("fields") > F.size("header")).alias("damaged"), "missing", "record")

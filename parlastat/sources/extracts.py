@@ -9,11 +9,12 @@ lower time bound is a plain predicate that reaches the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from parlastat.period import ts_literal
+from parlastat.sources.delimited import read_records, without_header
 
 MESSAGE_SCHEMA = StructType([
     StructField("id", StringType()),
@@ -42,12 +43,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str
                    multi_line: bool = False) -> DataFrame:
     """Reads a CSV export with ``schema``: text first, then typed columns; bad timestamps become null.
 
-    Only exports with line breaks inside texts need ``multi_line``: Spark then reads each file in one task.
+    Exports with line breaks inside texts need ``multi_line``; large files are read by many tasks in either case.
     """
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = (spark.read.schema(text_schema)
-           .option("header", "true").option("sep", sep).option("multiLine", str(multi_line).lower())
-           .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    options = {"sep": sep, "escape": '"', "mode": "PERMISSIVE"}
+    if multi_line:
+        fields = F.from_csv("record", text_schema.toDDL(), {**options, "multiLine": "true"})
+        raw = without_header(read_records(spark, path)).select(fields.alias("fields")).select("fields.*")
+    else:
+        raw = spark.read.schema(text_schema).options(header="true", **options).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -70,12 +74,24 @@ def load_message_extract(spark: SparkSession, path: str, since: str | None = Non
     return since_time(df, since)
 
 
-# A record runs to the next line break outside quotes, a field to the next comma outside quotes.
+# A record runs to the next line break outside quotes, a field to the next separator outside quotes.
 EXPORT_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
-EXPORT_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
+EXPORT_FIELD = r'{0}((?:[^"{0}]++|"[^"]*+")*+)'
 EXPORT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
+def record_fields(record: Column, sep: str) -> Column:
+    """The fields of a record as they stand there, quotes included."""
+    # The separator put before a record gives its first field the same shape as the others.
+    return F.regexp_extract_all(F.concat(F.lit(sep), record), F.lit(EXPORT_FIELD.format(sep)), 1)
+
+
+def field_value(raw: Column) -> Column:
+    """A field without its quotes; null if nothing is left."""
+    quoted = F.replace(F.regexp_replace(raw, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(raw.startswith('"'), quoted).otherwise(raw), F.lit(""))
+
+
 def parse_message_exports(exports: DataFrame) -> DataFrame:
     """The message records of delimited files held whole in column ``content``, typed.
 
@@ -83,22 +99,14 @@ def parse_message_exports(exports: DataFrame) -> DataFrame:
     doubled quotes. Empty fields, missing columns and times that don't exist or are written in another way
     become null.
     """
-    def fields(record):
-        # The comma put before a record gives its first field the same shape as the others.
-        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(EXPORT_FIELD), 1)
-
-    def value(raw):
-        quoted = F.replace(F.regexp_replace(raw, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(raw.startswith('"'), quoted).otherwise(raw), F.lit(""))
-
     records = exports.select(F.regexp_extract_all("content", F.lit(EXPORT_RECORD), 0).alias("records"))
-    header = F.transform(fields(F.try_element_at("records", F.lit(1))), value)
+    header = F.transform(record_fields(F.try_element_at("records", F.lit(1)), ","), field_value)
     rows = (records.select(header.alias("header"), F.explode(F.slice("records", 2, 2**31 - 1)).alias("record"))
-            .select("header", fields(F.col("record")).alias("fields")))
+            .select("header", record_fields(F.col("record"), ",").alias("fields")))
 
     def column(f: StructField):
         place = F.nullif(F.array_position("header", F.lit(f.name)), F.lit(0))
-        c = value(F.try_element_at("fields", place.cast("int")))
+        c = field_value(F.try_element_at("fields", place.cast("int")))
         if isinstance(f.dataType, TimestampNTZType):
             c = F.when(c.rlike(EXPORT_TIME), c).try_cast(f.dataType)
         return c.alias(f.name)
