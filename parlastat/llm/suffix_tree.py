@@ -3,10 +3,10 @@
 The tree's nodes are contexts of different lengths: the words before a position, the
 nearest first. A context gets a node if its next words, of those seen ``MIN_COUNT`` times,
 diverge from what the next shorter node predicts: the gain in log-likelihood must exceed
-``MIN_GAIN``. The tree so grows with the corpus. In depth, it grows as long as the counts leave
-room for such a gain, but a context with over ``PATIENCE`` words more than its last node is
-given up; else near-copies of a long text would be followed to their ends. A text is scored
-with, at each word, the longest context that has a node.
+``MIN_GAIN`` for contexts of one word, and twice as much with every further word, as there are
+ever more contexts that could diverge by chance. The tree so grows with the corpus: in breadth
+with every context seen a few times more, in depth as long as the counts leave room for such a
+gain. A text is scored with, at each word, the longest context that has a node.
 
 Distributions are smoothed towards the shorter context: every count gives up a discount, and
 what is saved is dealt out as the shorter context would. At the root, it goes to the words that
@@ -24,10 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,6 @@ START, END = b"  ", b" "  # no word holds a space
 HEAD_SHARE = 2e-7
 MIN_COUNT = 2
 MIN_GAIN = 20.0
-PATIENCE = 2
 DISCOUNT = 0.5
 #: Words whose hashes a task remembers, and passages that it collects before it counts them.
 HELD = 1_000_000
@@ -61,11 +60,20 @@ class Hashes(dict):
         return found
 
 
-def word_keys(texts: list[bytes], hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all words with a start and an end around each text, their places in it, and the texts' sizes."""
-    words = [[START, *text.lower().split(), END] for text in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    keys = np.fromiter(map(hashes.__getitem__, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For (id, training, text) the hashes of the text's words, with a start and an end around them."""
+    hashes = Hashes()
+    for some in _chunks(batches):
+        words = [np.fromiter(map(hashes.__getitem__, [START, *text.lower().split(), END]), np.uint64).tobytes()
+                 for text in texts_of(some, 2)]
+        yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(words, pa.binary())],
+                                         ["id", "training", "words"])
+
+
+def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of several texts, their places in the texts, and the texts' sizes."""
+    sizes = np.asarray(pc.binary_length(words)).astype(np.int64) // 8
+    keys = np.frombuffer(b"".join(words.to_pylist()), np.uint64)
     return keys, np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
 
 
@@ -97,13 +105,13 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _stored(table: DataFrame) -> DataFrame:
+def _stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
     """Writes the table once and reads it back. The shuffle files behind it, larger than itself, are freed at once."""
     spark = table.sparkSession
     path, before = scratch_path(spark, "tree"), spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        table.write.parquet(path)
+        table.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)
@@ -120,7 +128,7 @@ def _long(keys: np.ndarray) -> pa.Array:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, held = Hashes(), [np.empty(0, np.uint64)]
+    held = [np.empty(0, np.uint64)]
 
     def partial() -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -128,19 +136,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([_long(keys), pa.array(counts, pa.int64())], ["key", "n"])
 
     for some in _chunks(batches):
-        held.append(word_keys(list(texts_of(some, 0)), hashes)[0])
+        held.append(word_keys(some.column(0))[0])
         if sum(map(len, held)) >= 4 * HELD:
             yield partial()
     yield partial()
 
 
-def _passages(training: DataFrame, depth: int, growing: np.ndarray) -> DataFrame:
+def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray) -> DataFrame:
     """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
 
     Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
+    ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, none = Hashes(), np.empty(0, np.uint64)
+        none = np.empty(0, np.uint64)
         held = [(none, none)]
 
         def partial() -> pa.RecordBatch:
@@ -151,12 +160,13 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray) -> DataFrame
                                                pa.array(counts, pa.int64())], ["context", "shorter", "n"])
 
         for some in _chunks(batches):
-            keys, place, _ = word_keys(list(texts_of(some, 0)), hashes)
+            keys, place, _ = word_keys(some.column(0))
             for _ in range(depth - 1):
                 keys = longer(keys)
-            grows = may_hold(growing, keys)
-            # A pair is no more frequent than its words, and all frequent words are in the first map.
-            good = grows[:-1] & grows[1:] if depth == 1 else grows[:-1] | grows[1:]
+            grows, frequent = may_hold(growing, keys), may_hold(seen, keys)
+            # From three words on, only passages that continue or lengthen a growing context were counted, so a
+            # passage whose beginning is missing may still be frequent.
+            good = (grows[:-1] & frequent[1:]) | (grows[1:] & (frequent[:-1] | (depth > 2)))
             good &= place[1:] >= depth
             held.append((keys[:-1][good], keys[1:][good]))
             if sum(len(context) for context, _ in held) >= 4 * HELD:
@@ -174,7 +184,7 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray) -> DataFrame
                        .mapInArrow(add_key, "key long, context long, shorter long, n long"))
 
 
-def _room(nodes: DataFrame) -> Column:
+def _room(node: Column) -> Column:
     """The most that a longer context can gain over what is predicted after this one.
 
     It gains most where it has all occurrences of some next words and none of the others. With ``x`` of ``n``
@@ -185,7 +195,7 @@ def _room(nodes: DataFrame) -> Column:
         return x * F.log(F.col("n") / x)
 
     return (F.greatest(gain(F.col("most"), F.col("followed")), gain(1e-9, F.col("followed") - F.col("most")))
-            + F.when(F.col("gain") > MIN_GAIN, 0.0).otherwise(F.col("gained")))
+            + F.when(node, 0.0).otherwise(F.col("gained")))
 
 
 def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
@@ -193,37 +203,37 @@ def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
 
     ``words`` has key, n and p, the natural logarithm of a word's probability.
     """
-    growing, below = words.select("key", "n", F.lit(0).alias("idle")), words.select("key", "p")
-    tables, depth, longest = [], 1, 0
+    growing, below = words.select("key", "n"), words.select("key", "p")
+    tables, depth, longest, needed = [], 1, 0, MIN_GAIN
+    seen = bit_map(growing)
     while not growing.isEmpty():
-        counted = _passages(training, depth, bit_map(growing))
+        counted = _passages(training, depth, bit_map(growing) if depth > 1 else seen, seen)
         rows = _stored(
-            counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size"), "idle"), "context")
+            counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
             .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
-            .select("key", "context", "n", "size", "idle", "p",
+            .select("key", "context", "n", "size", "p",
                     ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")))
         # The gain of the discounted counts alone, without what they get back from the shorter context.
         rest, gained = F.log(1 - F.sum("own")), F.col("n") * (F.log("own") - F.col("p"))
         contexts = rows.groupBy("context").agg(
-            F.max("size").alias("n"), F.max("idle").alias("idle"), F.max("n").alias("most"),
+            F.max("size").alias("n"), F.max("n").alias("most"),
             F.sum("n").alias("followed"), rest.alias("rest"), F.sum(F.greatest(gained, F.lit(0.0))).alias("gained"),
             (F.sum(gained) + (F.max("size") - F.sum("n")) * rest).alias("gain"))
-        node = F.col("gain") > MIN_GAIN
+        node = F.col("gain") > needed
         contexts = _stored(contexts.select(
-            "context", "n", F.when(node, F.col("rest")).alias("rest"),
-            F.when(node, 0).otherwise(F.col("idle") + 1).alias("idle"), _room(contexts).alias("room")))
+            "context", "n", F.when(node, F.col("rest")).alias("rest"), _room(node).alias("room")))
         smoothed = F.log(F.col("own") + F.exp(F.col("rest") + F.col("p")))
-        kept = _stored(rows.drop("idle").join(contexts.select("context", "rest"), "context").select(
+        kept = _stored(rows.join(contexts.select("context", "rest"), "context").select(
             "key", "n", F.coalesce(smoothed, "p").alias("p"), (smoothed - F.col("p") - F.col("rest")).alias("value")))
         nodes = contexts.filter("rest is not null")
         if not nodes.isEmpty():
             longest = depth
             tables += [kept.filter("value is not null").select("key", "n", "value"),
                        nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"))]
-        open_ones = contexts.filter((F.col("room") > MIN_GAIN) & (F.col("idle") <= PATIENCE))
-        growing = _stored(counted.join(open_ones.select(F.col("context").alias("shorter"), "idle"), "shorter")
-                          .select("key", "n", "idle"))
-        below, depth = kept.select("key", "p"), depth + 1
+        needed *= 2
+        open_ones = contexts.filter(F.col("room") > needed)
+        growing = _stored(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
+        below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted)
     return tables, longest
 
 
@@ -234,7 +244,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     to every count, ``score`` the tree's; both are log10 probabilities of the whole text with its end. Null counts
     as the empty text, which is just an end. Without training rows, train_tokens is 0 and every token is unknown.
     """
-    learnt = docs.filter(training).select(text)
+    # Frequent words make most of the table, so it packs well.
+    hashed = _stored(docs.select(F.col(id_col).cast("long").alias("id"), training.alias("training"), text)
+                     .mapInArrow(_hash_words, "id long, training boolean, words binary"), "zstd")
+    learnt = hashed.filter("training").select("words")
     start = int(np.uint64(xxhash.xxh64_intdigest(START)).view(np.int64))
     counted = _stored(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
@@ -269,10 +282,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
         return np.where(head_keys[found] == keys, found, -1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, row = Hashes(), TaskContext.get().partitionId() << 33
+        row = TaskContext.get().partitionId() << 33
         names = ["row", "id", "key", "kind", "n", "n_known", "base", "score"]
         for some in _chunks(batches):
-            keys, place, sizes = word_keys(list(texts_of(some, 1)), hashes)
+            keys, place, sizes = word_keys(some.column(1))
             of = np.repeat(np.arange(len(sizes)), sizes)
             sums, rare = np.full(len(sizes), first), []
             for length in range(depth + 1):
@@ -303,7 +316,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
                 pa.array(rows[each[new]]), none, _long(key[new]), pa.array(kind[new]),
                 pa.array(np.diff(np.append(new, len(each)))), none, none.cast(pa.float64()), none.cast(pa.float64())], names)
 
-    scored = docs.select(F.col(id_col).cast("long"), text).mapInArrow(
+    scored = hashed.select("id", "words").mapInArrow(
         score, "row long, id long, key long, kind long, n long, n_known long, base double, score double")
     whole, word, n = F.col("kind") == 0, F.col("kind") == 1, F.col("n")
     alone = F.coalesce("value", F.when(word, F.lit(unseen)).otherwise(0.0))
