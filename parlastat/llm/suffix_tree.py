@@ -38,11 +38,13 @@ from parlastat.session import scratch_path
 
 START, END = b"  ", b" "  # no word holds a space
 HEAD_SHARE = 2e-7
-MIN_COUNT = 2
-MIN_GAIN = 20.0
+MIN_COUNT = 3
+MIN_GAIN = 6.0
 DISCOUNT = 0.5
 #: Words whose hashes a task remembers, and passages that it collects before it counts them.
 HELD = 1_000_000
+#: Words for each task that adds up counts.
+PART = 4_000_000
 TEXTS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
@@ -105,10 +107,10 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
+def _stored(table: DataFrame, compression: str = "snappy", path: str | None = None) -> DataFrame:
     """Writes the table once and reads it back. The shuffle files behind it, larger than itself, are freed at once."""
     spark = table.sparkSession
-    path, before = scratch_path(spark, "tree"), spark.conf.get(FREE_SHUFFLES)
+    path, before = path or scratch_path(spark, "tree"), spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
         table.write.parquet(path, compression=compression)
@@ -142,11 +144,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield partial()
 
 
-def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray) -> DataFrame:
+def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray, parts: int, path: str) -> DataFrame:
     """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
 
     Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
     ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
+    The table is written to ``path`` by ``parts`` tasks.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.empty(0, np.uint64)
@@ -155,9 +158,14 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.nda
         def partial() -> pa.RecordBatch:
             context, shorter = map(np.concatenate, zip(*held))
             del held[1:]
-            _, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([_long(context[first]), _long(shorter[first]),
-                                               pa.array(counts, pa.int64())], ["context", "shorter", "n"])
+            keys, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
+            part = keys % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(1, parts))
+            packed = [[some.tobytes() for some in np.split(column[order], ends)]
+                      for column in (context[first], shorter[first], counts)]
+            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *(pa.array(p, pa.binary()) for p in packed)],
+                                              ["part", "context", "shorter", "n"])
 
         for some in _chunks(batches):
             keys, place, _ = word_keys(some.column(0))
@@ -173,15 +181,22 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.nda
                 yield partial()
         yield partial()
 
-    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, shorter = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([_long(joined(context, shorter)), *batch.columns],
-                                             ["key", "context", "shorter", "n"])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        held = [[packed for batch in batches for packed in batch.column(i).to_pylist()] for i in (1, 2, 3)]
+        context, shorter, n = (np.frombuffer(b"".join(packed), kind) for packed, kind in zip(held, ("u8", "u8", "i8")))
+        keys = joined(context, shorter)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+        total = np.add.reduceat(n[order], first) if len(first) else n
+        often = total >= MIN_COUNT
+        at = order[first[often]]
+        yield pa.RecordBatch.from_arrays([_long(keys[at]), _long(context[at]), _long(shorter[at]), pa.array(total[often])],
+                                         ["key", "context", "shorter", "n"])
 
-    counted = training.mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter")
-    return _stored(counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
-                       .mapInArrow(add_key, "key long, context long, shorter long, n long"))
+    # Counts travel as a few packed rows per task, as nearly all passages are different ones.
+    packed = training.mapInArrow(count, "part int, context binary, shorter binary, n binary").repartition(parts, "part")
+    return _stored(packed.mapInArrow(add_up, "key long, context long, shorter long, n long"), path=path)
 
 
 def _room(node: Column) -> Column:
@@ -198,21 +213,23 @@ def _room(node: Column) -> Column:
             + F.when(node, 0.0).otherwise(F.col("gained")))
 
 
-def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
+def _grow(training: DataFrame, words: DataFrame, total: int) -> tuple[list[DataFrame], int]:
     """Tables (key, n, value) of all passages and contexts in the tree, and the length of its longest context.
 
-    ``words`` has key, n and p, the natural logarithm of a word's probability.
+    ``words`` has key, n and p, the natural logarithm of a word's probability; ``total`` is the number of all words.
     """
+    spark, parts = training.sparkSession, -(-total // PART)
     growing, below = words.select("key", "n"), words.select("key", "p")
     tables, depth, longest, needed = [], 1, 0, MIN_GAIN
     seen = bit_map(growing)
     while not growing.isEmpty():
-        counted = _passages(training, depth, bit_map(growing) if depth > 1 else seen, seen)
+        spent = [scratch_path(spark, "passages"), scratch_path(spark, "passages")]
+        counted = _passages(training, depth, bit_map(growing) if depth > 1 else seen, seen, max(parts, 1), spent[0])
         rows = _stored(
             counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
             .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
             .select("key", "context", "n", "size", "p",
-                    ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")))
+                    ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")), path=spent[1])
         # The gain of the discounted counts alone, without what they get back from the shorter context.
         rest, gained = F.log(1 - F.sum("own")), F.col("n") * (F.log("own") - F.col("p"))
         contexts = rows.groupBy("context").agg(
@@ -234,6 +251,9 @@ def _grow(training: DataFrame, words: DataFrame) -> tuple[list[DataFrame], int]:
         open_ones = contexts.filter(F.col("room") > needed)
         growing = _stored(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
         below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted)
+        for path in spent:
+            # Leaves an empty table in place of one that nothing reads any more.
+            spark.range(0).write.mode("overwrite").parquet(path)
     return tables, longest
 
 
@@ -258,7 +278,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # The start is only a context: it is certain.
     words = counted.withColumn("p", F.when(F.col("key") == start, 0.0).otherwise(
         F.log((F.col("n") - discount) / F.lit(float(max(total, 1))))))
-    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT))
+    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), total)
     parts = [words.select("key", "n", F.col("p").alias("value"), F.col("n").alias("c")),
              *(table.withColumn("c", F.lit(None).cast("long")) for table in tables)]
     values = _stored(reduce(DataFrame.union, parts).groupBy("key").agg(
