@@ -15,8 +15,8 @@ training has not seen, in proportion to how often words were new there.
 The tree is a table. Its keys are passages (a context and its next word) as 64-bit hashes, and
 a text's score is the sum of its passages' values: what a passage adds to the shorter one's
 log-probability, and what it takes, as a context, from the next word. The most frequent
-passages go to all tasks, at most 1/``HEAD_SHARE`` of a length; all others are joined with the
-texts' passages, and as they are rare, no key of that join is hot. A bit map of limited size
+passages go to all tasks, at most ``HEAD`` in all; the others are joined with the texts' passages,
+and as millions are more frequent, no key of that join is hot. A bit map of limited size
 spares most passages without a value that join; where it is too full to do so, results stay.
 """
 
@@ -30,14 +30,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlastat.llm.rows import texts_of
 from parlastat.session import scratch_path
 
 START, END = b"  ", b" "  # no word holds a space
-HEAD_SHARE = 2e-7
+HEAD = 2_000_000
 MIN_COUNT = 3
 MIN_GAIN = 6.0
 DISCOUNT = 0.5
@@ -107,16 +107,28 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _stored(table: DataFrame, compression: str = "snappy", path: str | None = None) -> DataFrame:
-    """Writes the table once and reads it back. The shuffle files behind it, larger than itself, are freed at once."""
-    spark = table.sparkSession
-    path, before = path or scratch_path(spark, "tree"), spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        table.write.parquet(path, compression=compression)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.parquet(path)
+class Scratch:
+    """Tables that are written once and can be emptied together when nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def store(self, table: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Writes the table and reads it back. The shuffle files behind it, larger than itself, are freed at once."""
+        conf, path = self.spark.conf, scratch_path(self.spark, "tree")
+        self.paths.append(path)
+        before = conf.get(FREE_SHUFFLES)
+        conf.set(FREE_SHUFFLES, "true")
+        try:
+            table.write.parquet(path, compression=compression)
+        finally:
+            conf.set(FREE_SHUFFLES, before)
+        return self.spark.read.parquet(path)
+
+    def empty(self) -> None:
+        while self.paths:
+            self.spark.range(0).write.mode("overwrite").parquet(self.paths.pop())
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +156,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield partial()
 
 
-def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray, parts: int, path: str) -> DataFrame:
+def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray,
+              parts: int) -> DataFrame:
     """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
 
     Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
     ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
-    The table is written to ``path`` by ``parts`` tasks.
+    ``parts`` tasks add up the counts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.empty(0, np.uint64)
@@ -196,7 +209,7 @@ def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.nda
 
     # Counts travel as a few packed rows per task, as nearly all passages are different ones.
     packed = training.mapInArrow(count, "part int, context binary, shorter binary, n binary").repartition(parts, "part")
-    return _stored(packed.mapInArrow(add_up, "key long, context long, shorter long, n long"), path=path)
+    return packed.mapInArrow(add_up, "key long, context long, shorter long, n long")
 
 
 def _room(node: Column) -> Column:
@@ -213,23 +226,23 @@ def _room(node: Column) -> Column:
             + F.when(node, 0.0).otherwise(F.col("gained")))
 
 
-def _grow(training: DataFrame, words: DataFrame, total: int) -> tuple[list[DataFrame], int]:
+def _grow(training: DataFrame, words: DataFrame, total: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
     """Tables (key, n, value) of all passages and contexts in the tree, and the length of its longest context.
 
     ``words`` has key, n and p, the natural logarithm of a word's probability; ``total`` is the number of all words.
+    The tables are kept in ``scratch``.
     """
-    spark, parts = training.sparkSession, -(-total // PART)
+    level, parts = Scratch(scratch.spark), max(-(-total // PART), 1)
     growing, below = words.select("key", "n"), words.select("key", "p")
     tables, depth, longest, needed = [], 1, 0, MIN_GAIN
     seen = bit_map(growing)
     while not growing.isEmpty():
-        spent = [scratch_path(spark, "passages"), scratch_path(spark, "passages")]
-        counted = _passages(training, depth, bit_map(growing) if depth > 1 else seen, seen, max(parts, 1), spent[0])
-        rows = _stored(
+        counted = level.store(_passages(training, depth, bit_map(growing) if depth > 1 else seen, seen, parts))
+        rows = level.store(
             counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
             .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
             .select("key", "context", "n", "size", "p",
-                    ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")), path=spent[1])
+                    ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")))
         # The gain of the discounted counts alone, without what they get back from the shorter context.
         rest, gained = F.log(1 - F.sum("own")), F.col("n") * (F.log("own") - F.col("p"))
         contexts = rows.groupBy("context").agg(
@@ -237,10 +250,10 @@ def _grow(training: DataFrame, words: DataFrame, total: int) -> tuple[list[DataF
             F.sum("n").alias("followed"), rest.alias("rest"), F.sum(F.greatest(gained, F.lit(0.0))).alias("gained"),
             (F.sum(gained) + (F.max("size") - F.sum("n")) * rest).alias("gain"))
         node = F.col("gain") > needed
-        contexts = _stored(contexts.select(
+        contexts = scratch.store(contexts.select(
             "context", "n", F.when(node, F.col("rest")).alias("rest"), _room(node).alias("room")))
         smoothed = F.log(F.col("own") + F.exp(F.col("rest") + F.col("p")))
-        kept = _stored(rows.join(contexts.select("context", "rest"), "context").select(
+        kept = scratch.store(rows.join(contexts.select("context", "rest"), "context").select(
             "key", "n", F.coalesce(smoothed, "p").alias("p"), (smoothed - F.col("p") - F.col("rest")).alias("value")))
         nodes = contexts.filter("rest is not null")
         if not nodes.isEmpty():
@@ -249,14 +262,24 @@ def _grow(training: DataFrame, words: DataFrame, total: int) -> tuple[list[DataF
                        nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"))]
         needed *= 2
         open_ones = contexts.filter(F.col("room") > needed)
-        growing = _stored(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
+        growing = scratch.store(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
         below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted)
-        for path in spent:
-            # Leaves an empty table in place of one that nothing reads any more.
-            spark.range(0).write.mode("overwrite").parquet(path)
+        level.empty()
     return tables, longest
 
 
+def _least_frequent(values: DataFrame) -> int:
+    """The smallest power of two that at most ``HEAD`` passages and contexts reach in number."""
+    power = F.floor(F.log2("n")).cast("int")
+    there, least = 0, 64
+    for row in sorted(values.groupBy(power.alias("power")).count().collect(), reverse=True):  # at most 64
+        there += row["count"]
+        if there > HEAD:
+            break
+        least = row["power"]
+    return 1 << min(least, 62)
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -264,12 +287,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     to every count, ``score`` the tree's; both are log10 probabilities of the whole text with its end. Null counts
     as the empty text, which is just an end. Without training rows, train_tokens is 0 and every token is unknown.
     """
+    scratch, texts = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
     # Frequent words make most of the table, so it packs well.
-    hashed = _stored(docs.select(F.col(id_col).cast("long").alias("id"), training.alias("training"), text)
+    hashed = texts.store(docs.select(F.col(id_col).cast("long").alias("id"), training.alias("training"), text)
                      .mapInArrow(_hash_words, "id long, training boolean, words binary"), "zstd")
     learnt = hashed.filter("training").select("words")
     start = int(np.uint64(xxhash.xxh64_intdigest(START)).view(np.int64))
-    counted = _stored(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    counted = scratch.store(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     # As many counts as words seen once give up this much; unseen words share it.
@@ -278,12 +302,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # The start is only a context: it is certain.
     words = counted.withColumn("p", F.when(F.col("key") == start, 0.0).otherwise(
         F.log((F.col("n") - discount) / F.lit(float(max(total, 1))))))
-    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), total)
+    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), total, scratch)
     parts = [words.select("key", "n", F.col("p").alias("value"), F.col("n").alias("c")),
              *(table.withColumn("c", F.lit(None).cast("long")) for table in tables)]
-    values = _stored(reduce(DataFrame.union, parts).groupBy("key").agg(
+    values = texts.store(reduce(DataFrame.union, parts).groupBy("key").agg(
         F.max("n").alias("n"), (F.sum("value") / F.log(F.lit(10.0))).alias("value"), F.max("c").alias("c")))
-    frequent = F.col("n") >= max(MIN_COUNT, HEAD_SHARE * total)
+    scratch.empty()
+    frequent = F.col("n") >= _least_frequent(values)
     head = values.filter(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow()
     head_keys = head["key"].to_numpy().view(np.uint64)
     order = np.argsort(head_keys)
