@@ -10,7 +10,9 @@ is found whole.
 Elements that say themselves that they are not the article (menus, forms, adverts,
 reader comments and so on, by tag, role, class or id) are left out before densities are
 computed. Their short, link-free sentences would otherwise look like text. A name that
-only has such a word in it, as ``related-work`` has, counts where most of the text is links.
+only has such a word in it, as ``related-work`` has, counts where most of the text is links. A
+form around most of the page's text is a frame, as some site builders make them, and stays. The page's
+main heading belongs to an article that has none of its own, if it stands before it on the path to the body.
 
 Odd input: a null or empty page, and one without text, give the empty text.
 Broken markup is read the way browsers do: an open paragraph ends where the next
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,7 +35,7 @@ from pyspark.sql.types import StringType
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = frozenset("audio button canvas datalist dialog embed form head iframe input menu nav noscript object "
+HIDDEN = frozenset("audio button canvas datalist dialog embed head iframe input menu nav noscript object "
                    "option script select style svg template textarea title video aside footer".split())
 HIDDEN_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                          "search".split())
@@ -60,11 +63,13 @@ class PageTree(HTMLParser):
         self.tags, self.parents, self.hidden, self.doubtful = ["html"], [-1], [False], [False]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
+        #: For every tag, where its open elements stand in ``open``.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("html", "body") and tag in (self.tags[i] for i in self.open):
+        if tag == "html" or tag == "body" and self.depths[tag]:
             return
         if tag not in INLINE and tag not in VOID:
             self._end({"p"}, {"table", "td", "th", "button", "object"})
@@ -77,6 +82,7 @@ class PageTree(HTMLParser):
             self.parents.append(self.open[-1])
             self.doubtful.append(False)
             self.hidden.append(self._is_hidden(tag, attrs))
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag):
@@ -95,20 +101,18 @@ class PageTree(HTMLParser):
         return end + 1 if end >= 0 else -1
 
     def _end(self, tags, scopes):
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.tags[self.open[depth]]
-            if name in tags:
-                del self.open[depth:]
-                return
-            if name in scopes:
-                return
+        """Closes the innermost open element of these tags, unless one of the scopes is open inside it."""
+        depth, scope = (max((self.depths[name][-1] for name in names if self.depths[name]), default=0) for names in (tags, scopes))
+        if depth > scope:
+            for i in self.open[depth:]:
+                self.depths[self.tags[i]].pop()
+            del self.open[depth:]
 
     def _is_hidden(self, tag, attrs):
         if tag in HIDDEN:
             return True
-        inside = {self.tags[i] for i in self.open}
         if tag == "header":
-            return not inside & {"article", "main"}
+            return not (self.depths["article"] or self.depths["main"])
         said = dict(attrs)
         if "hidden" in said or said.get("role") in HIDDEN_ROLES:
             return True
@@ -163,6 +167,12 @@ def shown_elements(tree: PageTree) -> list[bool]:
     for i in range(1, n):
         named = tree.hidden[i] and not (holds[i] and tree.tags[i] not in HIDDEN)
         shown[i] = shown[tree.parents[i]] and not named
+    if "form" in tree.tags:
+        chars = text_sizes(tree, shown)[0]
+        for i in range(n - 1, 0, -1):
+            chars[tree.parents[i]] += chars[i]
+        for i in range(1, n):
+            shown[i] &= shown[tree.parents[i]] and (tree.tags[i] != "form" or 2 * chars[i] > chars[0])
     return shown
 
 
@@ -218,6 +228,14 @@ def article_elements(tree: PageTree, shown: list[bool]) -> list[bool]:
             chosen[best[i]] = True
     for i in range(1, n):
         chosen[i] = shown[i] and (chosen[i] or chosen[tree.parents[i]])
+    if not any(tag == "h1" and chosen[i] for i, tag in enumerate(tree.tags)):
+        path, i = set(), core
+        while i > 0:
+            i = tree.parents[i]
+            path.add(i)
+        headings = [i for i in range(core) if tree.tags[i] == "h1" and shown[i] and tree.parents[i] in path]
+        for i in range(headings[-1] if headings else n, core):
+            chosen[i] = shown[i] and (i == headings[-1] or chosen[i] or chosen[tree.parents[i]])
     return chosen
 
 

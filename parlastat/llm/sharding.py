@@ -17,12 +17,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StructField, StructType
 
+from parlastat.llm.rows import free_name
 from parlastat.session import materialize
 
 SHARDS = 8
@@ -93,23 +94,27 @@ def shuffle_to_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED,
         counts[partition] = count
     shard_of, sizes = block_sizes(int(counts.sum()), shards, block_rows)
     starts = np.concatenate([np.cumsum(s) - s for s in np.split(sizes, shards)])
-    columns = rows.columns
+    to = free_name(rows, "target")
+    # Lists, maps and structs have no order in Arrow; rows that differ only there may trade places in a rerun.
+    order_by = [(f.name, "ascending") for f in rows.schema if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         targets = np.repeat(np.arange(len(sizes)), matrix_line(counts, sizes, partition, seed))
         np.random.default_rng([seed, partition]).shuffle(targets)
         done = 0
         for batch in batches:
-            yield batch.assign(target=targets[done:done + len(batch)])
-            done += len(batch)
+            yield batch.append_column(to, pa.array(targets[done:done + batch.num_rows]))
+            done += batch.num_rows
 
-    def permute(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def permute(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        block, target = block.drop_columns([to]), key[0].as_py()
         # Rows arrive in any order; sorted first, the same draw gives the same result.
-        block = block.sort_values(columns, ignore_index=True)
-        order = np.random.default_rng([seed, len(counts), key[0]]).permutation(len(block))
-        return block[columns].assign(shard=shard_of[key[0]], slot=starts[key[0]] + order)
+        block = block.sort_by(order_by) if order_by else block
+        order = np.random.default_rng([seed, len(counts), target]).permutation(block.num_rows)
+        return (block.append_column("shard", pa.array(np.full(len(order), shard_of[target])))
+                .append_column("slot", pa.array(starts[target] + order)))
 
-    dealt = rows.mapInPandas(deal, StructType([*rows.schema, StructField("target", LongType())]))
+    dealt = rows.mapInArrow(deal, StructType([*rows.schema, StructField(to, LongType())]))
     named = StructType([*rows.schema, StructField("shard", LongType()), StructField("slot", LongType())])
-    return dealt.groupBy("target").applyInPandas(permute, named)
+    return dealt.groupBy(to).applyInArrow(permute, named)

@@ -37,7 +37,7 @@ from parlastat.llm.rows import texts_of
 from parlastat.session import scratch_path
 
 START, END = b"  ", b" "  # no word holds a space
-HEAD = 2_000_000
+HEAD = 1_000_000
 MIN_COUNT = 3
 MIN_GAIN = 6.0
 DISCOUNT = 0.5
@@ -47,8 +47,8 @@ HELD = 1_000_000
 PART = 4_000_000
 TEXTS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
-BITS_PER_KEY, LARGEST_MAP = 32, 28
+#: Bits of a map for each key, and the binary logarithm of its largest size (16 MiB).
+BITS_PER_KEY, LARGEST_MAP = 32, 27
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -94,7 +94,7 @@ def bit_map(keys: DataFrame) -> np.ndarray:
     size = min(max(15, (BITS_PER_KEY * keys.count()).bit_length()), LARGEST_MAP)
     place = F.shiftrightunsigned("key", 64 - size) + 1
     parts = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 8192 of 4 KiB
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 4096 of 4 KiB
     found = np.zeros((1 << size - 15, 4096), np.uint8)
     for part, bits in parts:
         found[part - 1] = np.frombuffer(bits, np.uint8)
