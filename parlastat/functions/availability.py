@@ -25,7 +25,7 @@ class Reading(NamedTuple):
     number: str
 
     def pattern(self) -> str:
-        lead = rf"(?:{self.label})[\s:]*" if self.label else ""
+        lead = rf"(?:{self.label})[\s:]*" if self.label else r"(?<![0-9.])"
         return rf"{lead}({self.number})\s*%"
 
 

@@ -16,12 +16,15 @@ def thousands_label(n: Column) -> Column:
     return F.when(n < 1000, n.cast("string")).otherwise(big)
 
 
-def signed_percent_label(pct: Column, is_new: Column, new_label: str = "NUEVO") -> Column:
-    """'+4.5%' / '-3.0%' with one decimal rounded half up; ``new_label`` for new rows."""
-    rounded = F.round(F.abs(pct), 1)
-    sign = F.when(pct >= 0, F.lit("+")).otherwise(F.lit("-"))
+def change_label(before: Column, now: Column, is_new: Column, new_label: str = "NUEVO") -> Column:
+    """The change between two counts as '+4.5%' or '-3.0%', rounded half up; ``new_label`` for new rows.
+
+    Tenths of a percent come from the counts themselves, as a fraction such as 28.75 % has no exact double.
+    """
+    tenths = F.floor(F.try_divide(2000 * F.abs(now - before) + before, 2 * before))
+    sign = F.when(now >= before, F.lit("+")).otherwise(F.lit("-"))
     return F.when(is_new, F.lit(new_label)).otherwise(
-        F.concat(sign, F.format_string("%.1f", rounded), F.lit("%")))
+        F.concat(sign, F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"), F.lit("%")))
 
 
 def spanish_month_label(day: Column) -> Column:

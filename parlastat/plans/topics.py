@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import month_of, user_key
-from parlastat.functions.labels import signed_percent_label, spanish_month_label, thousands_label
+from parlastat.functions.labels import change_label, spanish_month_label, thousands_label
 from parlastat.functions.text import classify_topic, clean_text, starts_with_any, strip_whitespace
 from parlastat.operators.ranking import top_k, top_k_per_group
 from parlastat.period import Period
@@ -156,7 +156,7 @@ def topic_trend_labels(mom: DataFrame, month: Period) -> DataFrame:
     """Display labels: count in thousands, signed change or 'NUEVO', Spanish month label."""
     return mom.select(
         "topic", thousands_label(F.col("cur")).alias("cur_label"),
-        signed_percent_label(F.col("pct_change"), F.col("status") == "new").alias("change_label"),
+        change_label(F.col("prev"), F.col("cur"), F.col("status") == "new").alias("change_label"),
         spanish_month_label(month.start_col()).alias("month_label"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parlastat.functions.keys import partition_date, user_key
 from parlastat.operators.distinct_days import DistinctDays
 from parlastat.operators.totals import with_total_row
-from parlastat.period import Period
+from parlastat.period import Period, ts_literal
 
 PUSH_CAUSE = "WhatsAppTemplate"
 PUSH_PREFIX = "Template"
@@ -120,9 +120,11 @@ def push_campaigns(messages: DataFrame, delivery_events: DataFrame, p: Period) -
     # A message belongs to one session, so messages can be counted per session first.
     reached = pushes.groupBy(template.alias("template"), "session_id").agg(
         F.count_distinct("id").alias("messages"), F.min("creation_time").alias("first_push"))
-    reads = (delivery_events.where(F.col("events_name") == READ_EVENT)
+    # Nothing before the period can follow one of its pushes.
+    since = F.col("creation_time") >= ts_literal(p.start)
+    reads = (delivery_events.where((F.col("events_name") == READ_EVENT) & since)
              .groupBy("session_id").agg(F.max("creation_time").alias("last_read")))
-    answers = (messages.where(F.col("msg_from") == "user")
+    answers = (messages.where((F.col("msg_from") == "user") & since)
                .groupBy("session_id").agg(F.max("creation_time").alias("last_answer")))
     return (reached.join(reads, "session_id", "left").join(answers, "session_id", "left")
             .groupBy("template").agg(

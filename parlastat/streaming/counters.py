@@ -119,4 +119,6 @@ def messages_stream_dedupe(spark: SparkSession, tables_dir: str, out_dir: str |
     rows = table_stream(spark, os.path.join(tables_dir, "bot_messages.parquet"), max_files_per_trigger)
     updates_table = os.path.join(out_dir, "updates")
     run_to_end(best_rows(rows), updates_table, os.path.join(out_dir, "checkpoint"), output_mode="update")
-    return kept_messages(spark, updates_table)
+    kept, path = kept_messages(spark, updates_table), os.path.join(out_dir, "kept")
+    kept.write.mode("overwrite").parquet(path)
+    return spark.read.schema(kept.schema).parquet(path)
