@@ -47,8 +47,8 @@ HELD = 1_000_000
 PART = 4_000_000
 TEXTS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a map for each key, and the binary logarithm of its largest size (16 MiB).
-BITS_PER_KEY, LARGEST_MAP = 32, 27
+#: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
+BITS_PER_KEY, LARGEST_MAP = 32, 28
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -92,9 +92,11 @@ def longer(keys: np.ndarray) -> np.ndarray:
 def bit_map(keys: DataFrame) -> np.ndarray:
     """A map of the column ``key`` for ``may_hold``."""
     size = min(max(15, (BITS_PER_KEY * keys.count()).bit_length()), LARGEST_MAP)
-    place = F.shiftrightunsigned("key", 64 - size) + 1
-    parts = (keys.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 4096 of 4 KiB
+    # Each key has two bits, from its upper and its lower half.
+    place = F.col("place")
+    halves = F.array(*[F.shiftrightunsigned(half, 64 - size) + 1 for half in (F.col("key"), F.shiftleft("key", 32))])
+    parts = (keys.select(F.explode(halves).alias("place")).select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 8192 of 4 KiB
     found = np.zeros((1 << size - 15, 4096), np.uint8)
     for part, bits in parts:
         found[part - 1] = np.frombuffer(bits, np.uint8)
@@ -103,8 +105,14 @@ def bit_map(keys: DataFrame) -> np.ndarray:
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that the map was not made of."""
-    place = keys >> np.uint64(64 - (len(bits).bit_length() + 2))
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    def is_set(half: np.ndarray) -> np.ndarray:
+        place = half >> np.uint64(64 - (len(bits).bit_length() + 2))
+        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    found = is_set(keys)
+    at = np.flatnonzero(found)
+    found[at] = is_set(keys[at] << np.uint64(32))
+    return found
 
 
 class Scratch:
