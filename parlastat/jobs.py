@@ -13,6 +13,7 @@ the cluster's checkpoint folder. Running a period again replaces it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import os
 from collections.abc import Callable, Iterable
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from parlastat import __version__
 from parlastat.operators.distinct_days import DistinctDays
+from parlastat.operators.text_counts import TextCounts
 from parlastat.period import Period
 from parlastat.plans import availability as av
 from parlastat.plans import catalog as cat
@@ -415,13 +417,13 @@ def message_mom(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH
 
 def top_messages(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 10000) -> DataFrame:
     """Most frequent cleaned texts."""
-    return tp.top_messages(_topic_inputs(spark, tables_dir, month)[4], k)
+    return tp.top_messages(materialize(_topic_inputs(spark, tables_dir, month)[4].select("clean")), k)
 
 
 def top_unclassified(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int | None = 100) -> DataFrame:
     """Most frequent cleaned texts of the fallback topic."""
     _, rules, _, _, classified = _topic_inputs(spark, tables_dir, month)
-    return tp.top_unclassified(classified, rules.one("fallback_topic"), k)
+    return tp.top_unclassified(materialize(classified.select("topic", "clean")), rules.one("fallback_topic"), k)
 
 
 def top_movers(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH, k: int = 3,
@@ -449,6 +451,23 @@ def topic_trend_labels(spark: SparkSession, tables_dir: str, month: str = DEFAUL
     return tp.topic_trend_labels(tp.topic_mom(classified, p), p)
 
 
+def topic_history_monthly(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          since: dt.date | None = None) -> DataFrame:
+    """The comparison of topics with the month before, for every month on record, from stored text counts.
+
+    The counts in ``out_dir`` take in the messages once for every version of their table. With ``since``, only
+    messages of sessions from that day on are read, such as those of the new month. Other cleaning rules start new counts.
+    """
+    t = Tables(spark, tables_dir)
+    rules = t.rules()
+    cleaning = rules.get("junk_prefix"), rules.get("stopword")
+    rules_id = hashlib.sha256(repr(cleaning).encode()).hexdigest()[:16]
+    counts = TextCounts(spark, os.path.join(out_dir or scratch_path(spark, "report"), "text_counts", rules_id))
+    version = table_version(spark, os.path.join(tables_dir, "bot_messages.parquet"), os.path.join(tables_dir, "bot_messages"))
+    counts.take(tp.dated_texts(t.messages, *cleaning, since), f"{version} since {since}")
+    return tp.topic_history(counts.counts(), tp.read_taxonomy(t.taxonomy), rules.one("fallback_topic"))
+
+
 CHAT_LINK_BASE = "https://chat.example.invalid/history/"
 
 

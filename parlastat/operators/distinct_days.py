@@ -4,9 +4,7 @@ Every key ever seen, such as a user, gets a number of its own. For each day the
 map of the numbers seen on it, cut into buckets of 32,768 bits. The maps of several days joined by
 OR give the exact number of different keys in all of them, without the rows that they came from.
 
-The state is three append-only tables. A load first writes numbers for its new keys, then its bit
-maps, and last an entry in the list of loads. What has no entry there is not read, and the next
-load writes it anew; so a load that was stopped leaves nothing behind. As bit maps only gain bits,
+The state is two append-only tables, the keys' numbers and the bit maps. As bit maps only gain bits,
 loads may come in any order and bring rows again.
 """
 
@@ -15,42 +13,26 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlastat.sources.run_log import read_if_there
+from parlastat.sources.loads import LoadedTables
 
 KEYS = "kind string, key string, number long, load int"
 MAPS = "date date, kind string, bucket long, bits binary, load int"
-LOADS = "version string, load int"
 
 
-class DistinctDays:
+class DistinctDays(LoadedTables):
     """The state in a folder; there may be nothing in it yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        """The rows of all finished loads."""
-        rows = read_if_there(self.spark, os.path.join(self.path, name), schema)
-        return rows if name == "loads" else rows.join(F.broadcast(self._loads.select("load")), "load", "left_semi")
-
-    @property
-    def _loads(self) -> DataFrame:
-        # One short row per load.
-        return self._table("loads", LOADS)
-
     def take(self, rows: DataFrame, version: str | None = None) -> None:
         """Adds (date, kind, key); rows without any of them don't count.
 
         Nothing is read if a load of the same ``version`` is already there.
         """
-        if version and not self._loads.where(F.col("version") == version).isEmpty():
+        if self._has(version):
             return
-        last = self._loads.agg(F.max("load")).first()[0]
-        load = 0 if last is None else last + 1
+        load = self._next_load()
         seen = rows.select("date", "kind", "key").dropna().distinct()
         known = self._table("keys", KEYS)
         first = seen.groupBy("kind", "key").agg(F.min("date").alias("first")).join(known, ["kind", "key"], "left_anti")
@@ -65,10 +47,7 @@ class DistinctDays:
                 .groupBy("date", "kind", F.bitmap_bucket_number("number").alias("bucket"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")))
         self._write(maps, "maps", load)
-        self._write(self.spark.createDataFrame([(version,)], "version string").coalesce(1), "loads", load)
-
-    def _write(self, table: DataFrame, name: str, load: int) -> None:
-        table.write.mode("overwrite").parquet(os.path.join(self.path, name, f"load={load}"))
+        self._finish(version, load)
 
     def counts(self, first: dt.date, last: dt.date) -> DataFrame:
         """(kind, n): different keys from ``first`` to ``last``, both included."""

@@ -11,14 +11,17 @@ in the row path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlastat.functions.keys import month_of, user_key
 from parlastat.functions.labels import change_label, spanish_month_label, thousands_label
 from parlastat.functions.text import classify_topic, clean_text, starts_with_any, strip_whitespace
+from parlastat.operators.frequent import frequent_values
 from parlastat.operators.ranking import top_k, top_k_per_group
-from parlastat.period import Period
+from parlastat.period import Period, ts_literal
 
 ANSWER_TO_QUESTION = "Answer to question"
 
@@ -33,14 +36,14 @@ def read_taxonomy(taxonomy: DataFrame) -> list[tuple[int, str, list[str]]]:
     return [(r["priority"], r["topic"], list(r["keywords"] or [])) for r in rows]
 
 
+def _is_user_text() -> Column:
+    return ((F.col("msg_from") == "user") & (F.col("message_type") == "Text") & (F.length("message") > 2)
+            & F.col("comprehension_type").isNotNull() & (F.col("comprehension_type") != ANSWER_TO_QUESTION))
+
+
 def selected_user_texts(messages: DataFrame, month: Period) -> DataFrame:
     """Distinct (session, date, id, message) of user text messages of the month and the one before."""
-    span = month.with_previous_month()
-    rows = messages.where(
-        (F.col("msg_from") == "user") & (F.col("message_type") == "Text")
-        & span.contains(F.col("session_creation_time"))
-        & (F.length("message") > 2)
-        & F.col("comprehension_type").isNotNull() & (F.col("comprehension_type") != ANSWER_TO_QUESTION))
+    rows = messages.where(_is_user_text() & month.with_previous_month().contains(F.col("session_creation_time")))
     return rows.select("session_id", F.to_date("creation_time").alias("date"), "id", "message").distinct()
 
 
@@ -97,8 +100,12 @@ def _pct_change():
 def topic_mom(classified: DataFrame, month: Period) -> DataFrame:
     """Messages per topic in each of the two months with percent change (null and 'new' when prev is 0)."""
     counts = _two_month_counts(classified, month, ["topic"])
-    return counts.select("topic", "prev", "cur", _pct_change().alias("pct_change"),
-                         F.when(F.col("prev") == 0, "new").otherwise("existed").alias("status"))
+    return counts.select(*_compared_topics())
+
+
+def _compared_topics() -> list:
+    return ["topic", "prev", "cur", _pct_change().alias("pct_change"),
+            F.when(F.col("prev") == 0, "new").otherwise("existed").alias("status")]
 
 
 def message_mom(classified: DataFrame, month: Period, min_count: int = 10) -> DataFrame:
@@ -114,9 +121,40 @@ def message_mom(classified: DataFrame, month: Period, min_count: int = 10) -> Da
         F.when(F.col("prev") == 0, "new").when(F.col("cur") == 0, "disappeared").otherwise("existed").alias("status"))
 
 
+def dated_texts(messages: DataFrame, junk_prefixes: list[str], stopwords: list[str],
+                since: dt.date | None = None) -> DataFrame:
+    """Cleaned user texts with their month and that of their session, from sessions since a day or of all time."""
+    start = F.col("session_creation_time")
+    chosen = messages.where(_is_user_text() & (start >= ts_literal(since) if since else start.isNotNull()))
+    texts = drop_junk(chosen.select("id", "message", month_of("creation_time").alias("month"),
+                                    month_of("session_creation_time").alias("session_month")), junk_prefixes)
+    return _cleaned(texts, stopwords, ["session_month", "month", "id"]).where(F.col("clean") != "")
+
+
+def topic_history(counts: DataFrame, taxonomy: list[tuple[int, str, list[str]]], fallback: str | None) -> DataFrame:
+    """The month-over-month comparison of topics for every month, from message counts per text and month.
+
+    As in the comparison of one month, messages count for a month if their session began in it or the month before.
+    Each text is classified once per month, however often it was written.
+    """
+    months = counts.select(F.col("session_month").alias("period")).distinct()
+    own = F.explode(F.array("session_month", F.add_months("session_month", 1))).alias("period")
+    is_cur, is_prev = F.col("month") == F.col("period"), F.col("month") == F.add_months("period", -1)
+    texts = (counts.select("*", own).where(is_cur | is_prev).join(months, "period", "left_semi")
+             .groupBy("period", "clean").agg(F.sum(F.when(is_prev, F.col("messages")).otherwise(0)).alias("prev"),
+                                             F.sum(F.when(is_cur, F.col("messages")).otherwise(0)).alias("cur")))
+    topics = (texts.withColumn("topic", classify_topic(F.col("clean"), taxonomy, fallback))
+              .groupBy("period", "topic").agg(F.sum("prev").alias("prev"), F.sum("cur").alias("cur")))
+    return topics.select("period", *_compared_topics())
+
+
 def top_messages(classified: DataFrame, k: int | None = 10000) -> DataFrame:
-    """Most frequent cleaned texts over every classified row, whatever the month."""
-    counts = classified.groupBy("clean").agg(F.count("*").alias("messages"))
+    """Most frequent cleaned texts over every classified row, whatever the month.
+
+    With a ``k``, the rows are read several times, so they should come from a stored table.
+    """
+    counts = (classified.groupBy("clean").agg(F.count("*").alias("messages")) if k is None
+              else frequent_values(classified, "clean", k, "messages"))
     ranked = top_k(counts, [F.col("messages").desc(), F.col("clean").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "clean", "messages")
 
