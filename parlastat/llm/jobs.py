@@ -92,8 +92,11 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Per document its bytes and tokens, and whether it exceeds the context of 4096 tokens."""
-    return prefix_counts.token_counts(_documents(spark, tables_dir), _tokenizer(tokenizers, PIECE_TOKENIZER))
+    """Per document its bytes and tokens, whether it exceeds the context of 4096 tokens, and where to cut it then."""
+    counted = prefix_counts.token_counts(_documents(spark, tables_dir), _tokenizer(tokenizers, PIECE_TOKENIZER))
+    too_long = F.when(F.col("over_limit"), F.col("prefix_steps"))
+    return counted.withColumn("chars_within_limit", prefix_counts.fitting_prefix(too_long, prefix_counts.LIMIT)).drop(
+        "prefix_steps")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ stay apart when they are encoded together. So one pass over a text finds the cou
 position, and then any question about truncation or budgets is a lookup.
 
 Tokens never span the start of a word, so the pass is made once for each distinct word,
-and a text's table is put together from those of its words.
+and a text's table is put together from those of its words. A table is stored as its steps:
+one signed byte per character, by which the count changes there. A step can be negative, as
+a further character may turn several tokens into one.
 
 The pass needs a sentencepiece BPE model whose pieces have word marks only in front.
 """
@@ -16,10 +18,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from parlastat.llm.rows import texts_of
 
@@ -29,6 +34,8 @@ UNITS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Words remembered at once; forgetting them changes no result.
 REMEMBERED = 600_000
 LIMIT = 4096
+#: Prefix counts that a task collects before it hands them on.
+HELD_BYTES = 1 << 24
 
 
 class PrefixCounts:
@@ -42,8 +49,10 @@ class PrefixCounts:
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.pieces):
             raise ValueError("the model has pieces that span words")
         self.longest = max(map(len, self.pieces))
+        if self.longest > 127:
+            raise ValueError("the model has pieces of more than 127 characters")
         self.apart: dict[tuple[str, str], bool] = {}
-        self.totals: dict[str, int] = {}
+        self.words: dict[str, bytes] = {}
 
     def of_word(self, word: str) -> list[int]:
         """Tokens in each prefix of a stretch without inner word starts, from its first character on."""
@@ -74,55 +83,82 @@ class PrefixCounts:
         """Without the space that the model puts before a text: it stays with a line break in front."""
         return self.model.encode("\n" + text)[2:]
 
-    def total(self, text: str) -> int:
-        """Tokens in the whole text."""
-        units = UNITS.findall(self._marked(text)) if text else []
-        totals = self.totals
-        for unit in set(units).difference(totals):
-            if len(totals) >= REMEMBERED:
-                totals.clear()
-            totals[unit] = self.of_word(unit)[-1]
-        try:
-            return sum(map(totals.__getitem__, units))
-        except KeyError:  # forgotten meanwhile
-            return sum(totals[unit] if unit in totals else self.of_word(unit)[-1] for unit in units)
+    def _word_steps(self, word: str) -> bytes:
+        counts = self.of_word(word)
+        return np.diff(np.array(counts), prepend=0).astype(np.int8).tobytes()
 
-    def table(self, text: str) -> list[int]:
-        """Tokens in each prefix of the text, from the empty one to the whole."""
+    def steps(self, text: str) -> bytes:
+        """By how much each character of the text changes the number of tokens."""
         if not text:
-            return [0]
-        counts = [0]
-        for unit in UNITS.findall(self._marked(text)):
-            base = counts[-1]
-            counts.extend(base + n for n in self.of_word(unit))
-        return [0, *counts[2:]]
-
-    def longest_prefix(self, text: str, budget: int) -> str:
-        """The longest prefix of at most ``budget`` tokens."""
-        table = self.table(text)
-        return text[:max(i for i, n in enumerate(table) if n <= budget)]
+            return b""
+        units = UNITS.findall(self._marked(text))
+        words = self.words
+        for unit in set(units).difference(words):
+            if len(words) >= REMEMBERED:
+                words.clear()
+            words[unit] = self._word_steps(unit)
+        try:
+            found = b"".join(map(words.__getitem__, units))
+        except KeyError:  # forgotten meanwhile
+            found = b"".join(words[unit] if unit in words else self._word_steps(unit) for unit in units)
+        # The model puts a space before the text: it counts with the first character.
+        first = int.from_bytes(found[:1], signed=True) + int.from_bytes(found[1:2], signed=True)
+        return first.to_bytes(1, signed=True) + found[2:]
 
     @staticmethod
     def _marked(text: str) -> str:
         return MARK + text.replace(" ", MARK)
 
 
+def counts_at(steps: bytes) -> np.ndarray:
+    """Tokens in each prefix of a text with these steps, from the empty one to the whole."""
+    counts = np.zeros(len(steps) + 1, np.int64)
+    np.cumsum(np.frombuffer(steps, np.int8), out=counts[1:])
+    return counts
+
+
+def fitting_prefix(prefix_steps: Column, budget: int) -> Column:
+    """The characters in the longest prefix of at most ``budget`` tokens, from a text's stored steps; null for null."""
+    @F.pandas_udf(LongType())
+    def longest(column: pd.Series) -> pd.Series:
+        return pd.Series([None if s is None else np.flatnonzero(counts_at(s) <= budget)[-1] for s in column], dtype="Int64")
+
+    return longest(prefix_steps)
+
+
+def truncated(text: Column, prefix_steps: Column, budget: int) -> Column:
+    """The longest prefix of the text with at most ``budget`` tokens, without encoding it again."""
+    return F.substring(text, F.lit(1), fitting_prefix(prefix_steps, budget).cast("int"))
+
+
 def token_counts(docs: DataFrame, model: str, limit: int = LIMIT, id_col: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, n_bytes, n_tokens and over_limit. Null counts as the empty text, which has none."""
-    schema = pa.schema([(id_col, pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()),
-                        ("over_limit", pa.bool_())])
+    """Per row of ``docs``: id, n_bytes, n_tokens, over_limit and prefix_steps.
+
+    The last holds the text's table of prefix counts, a byte per character, for ``fitting_prefix`` and ``truncated``.
+    Null counts as the empty text, which has no tokens.
+    """
+    fields = [(id_col, pa.int64(), "long"), ("n_bytes", pa.int64(), "long"), ("n_tokens", pa.int64(), "long"),
+              ("over_limit", pa.bool_(), "boolean"), ("prefix_steps", pa.binary(), "binary")]
+    schema = pa.schema([(name, kind) for name, kind, _ in fields])
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = PrefixCounts(model)
         for batch in batches:
-            sizes, tokens = [], []
-            for text in texts_of(batch, 1):
-                sizes.append(len(text))
-                tokens.append(counts.total(text.decode()))
-            columns = (batch.column(0), sizes, tokens, [n > limit for n in tokens])
-            yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            rows, held = [], 0
+            for key, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1)):
+                steps = counts.steps(text.decode())
+                tokens = int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
+                rows.append((key, len(text), tokens, tokens > limit, steps))
+                held += len(steps)
+                if held >= HELD_BYTES:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+            if rows:
+                yield as_batch(rows)
 
     slim = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text))
-    return slim.mapInArrow(count, f"`{id_col}` long, n_bytes long, n_tokens long, over_limit boolean")
+    return slim.mapInArrow(count, ", ".join(f"`{name}` {kind}" for name, _, kind in fields))

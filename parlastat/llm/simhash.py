@@ -10,10 +10,11 @@ of radius+1 bits, every table too, and the table sees the positions whose vector
 an odd overlap with its own. Any ``radius`` positions leave at least one table that
 sees none of them, so every pair within the radius meets in some table; none is missed.
 
-Fingerprints that meet another one are then compared without listing pairs: for a
-radius of 2, each announces itself at its 64 one-bit neighbours. Two fingerprints meet
-at such a point exactly if they differ in two bits or fewer, and at most 65 can meet,
-so a group of a million near-copies costs a million small steps.
+The fingerprints of a bucket are compared without listing pairs. They can differ only in
+the bits that their table does not see, about 27 of them. For a radius of 2, each one announces
+itself at the points that differ from it in one of these bits. Two fingerprints of the bucket
+meet at such a point exactly if they differ in two bits or fewer, and fewer than 40 can
+meet, so a bucket with a million near-copies costs a million small steps.
 """
 
 from __future__ import annotations
@@ -81,10 +82,13 @@ def links(prints: DataFrame) -> DataFrame:
         F.struct(F.lit(n).alias("table"), fp.bitwiseAND(mask).alias("bits")) for n, mask in enumerate(masks())
     ])).alias("seen")).select("fingerprint", "seen.*")
     shared = tables.groupBy("table", "bits").count().filter("count > 1")
-    candidates = tables.join(shared, ["table", "bits"], "left_semi").select("fingerprint").distinct()
-    around = F.array(fp, *[fp.bitwiseXOR(F.lit(_signed_bit(i))) for i in range(BITS)])
-    meetings = (candidates.select("fingerprint", F.explode(around).alias("point"))
-                .groupBy("point").agg(F.collect_list("fingerprint").alias("met")).filter(F.size("met") > 1))
+    # Per table, what to flip: nothing, or one of the bits that it does not see.
+    flips = F.array(*[F.array(F.lit(0).cast("long"), *[F.lit(_signed_bit(i)).cast("long") for i in range(BITS) if not mask >> i & 1])
+                      for mask in masks()])
+    around = F.transform(flips[F.col("table")], lambda flip: fp.bitwiseXOR(flip))
+    # Flips leave a point in its bucket, so table and point tell the bucket too.
+    meetings = (tables.join(shared, ["table", "bits"], "left_semi").select("fingerprint", "table", F.explode(around).alias("point"))
+                .groupBy("table", "point").agg(F.collect_list("fingerprint").alias("met")).filter(F.size("met") > 1))
     return meetings.select(F.array_min("met").alias("other"), F.explode("met").alias("fingerprint")).distinct()
 
 

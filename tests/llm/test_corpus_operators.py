@@ -305,15 +305,32 @@ def test_rare_and_long_contexts_enter_the_tree(spark):
 def test_token_counts_hold_at_every_prefix(docs, none):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
     model, counts = sentencepiece.SentencePieceProcessor(model_file=path), prefix_counts.PrefixCounts(path)
-    for text in ["", " ", "  a", "The  thing is\n done ", "漢字 \x00 ▁x", "aaaa====0000", "straße,\tunbelievably"]:
-        assert counts.table(text) == [len(model.encode(text[:i])) for i in range(len(text) + 1)]
-    assert counts.longest_prefix("one two three", 2) == "one two"
-    got = prefix_counts.token_counts(docs, path).collect()
-    expected = Counter((i, len((t or "").encode()), len(model.encode(t or ""))) for i, t, *_ in docs.collect())
-    assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in got) == expected
+    for text in ["", " ", "x", "  a", "The  thing is\n done ", "漢字 \x00 ▁x", "aaaa====0000", "straße,\tunbelievably"]:
+        expected = [len(model.encode(text[:i])) for i in range(len(text) + 1)]
+        assert list(prefix_counts.counts_at(counts.steps(text))) == expected
+    counted = prefix_counts.token_counts(docs, path, limit=50)
+    expected = Counter((i, len((t or "").encode()), n, n > 50) for i, t, *_ in docs.collect() for n in [len(model.encode(t or ""))])
+    assert Counter((r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in counted.collect()) == expected
     assert prefix_counts.token_counts(none, path).count() == 0
 
 
+@needs_tokenizers
+def test_texts_are_cut_to_a_budget_from_stored_counts(docs, out_dir):
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    known = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    prefix_counts.token_counts(known, path).write.parquet(f"{out_dir}/counts")
+    stored = docs.sparkSession.read.parquet(f"{out_dir}/counts")
+    cut = known.join(stored, "doc_id").select("text", prefix_counts.truncated(F.col("text"), F.col("prefix_steps"), 20))
+    for text, start in cut.collect():
+        if text is None:
+            assert start is None
+            continue
+        assert text.startswith(start) and len(model.encode(start)) <= 20
+        # No longer prefix fits; a further character can't join more than its own last piece.
+        assert all(len(model.encode(text[:n])) > 20 for n in range(len(start) + 1, min(len(text), len(start) + 40) + 1))
+
+
 def test_columns_named_like_the_helper_columns_stay(spark):
     # Texts made up for the test: two copies, and one of their own.
     long_text = " ".join(f"word{i}" for i in range(40))
