@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -84,8 +85,8 @@ class PrefixCounts:
         return self.model.encode("\n" + text)[2:]
 
     def _word_steps(self, word: str) -> bytes:
-        counts = self.of_word(word)
-        return np.diff(np.array(counts), prepend=0).astype(np.int8).tobytes()
+        # Steps modulo 256 are signed bytes. Words are too short for numpy to pay off.
+        return bytes([(after - before) & 255 for before, after in pairwise([0, *self.of_word(word)])])
 
     def steps(self, text: str) -> bytes:
         """By how much each character of the text changes the number of tokens."""
