@@ -32,6 +32,7 @@ from parlastat.plans import availability as av
 from parlastat.plans import catalog as cat
 from parlastat.plans import contents as ct
 from parlastat.plans import dashboard as db
+from parlastat.plans import journeys, log_quality
 from parlastat.plans import surveys as sv
 from parlastat.plans import topics as tp
 from parlastat.plans import traffic as tr
@@ -488,6 +489,30 @@ def topic_trends_monthly(spark: SparkSession, tables_dir: str, month: str = DEFA
 
 # ------------------------------------------------------------------ contents
 
+def content_next_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where users go from each content: the next one in the session, or the end of the conversation."""
+    return journeys.content_next_steps(Tables(spark, tables_dir).messages)
+
+
+def log_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repeated, late, incomplete and unlinked rows of the log tables.
+
+    The failing rows of each check go to a table of its name in ``out_dir/quarantine``, which the next run replaces.
+    An empty table or a missing column is an error.
+    """
+    tables = Tables(spark, tables_dir)
+    read = log_quality.rows_per_table(tables)
+    root = os.path.join(out_dir or scratch_path(spark, "report"), "quarantine")
+    found = []
+    for name, check in log_quality.CHECKS.items():
+        path = os.path.join(root, name)
+        rows = tables.read(check.table)
+        check.failing(rows, tables).write.mode("overwrite").parquet(path)
+        failed = spark.read.schema(rows.schema).parquet(path).count()
+        found.append((name, read[check.table], failed, failed / read[check.table]))
+    return spark.createDataFrame(found, "check_name string, rows_read long, rows_failed long, share double")
+
+
 def _content_inputs(spark: SparkSession, tables_dir: str, month: str | Period):
     t = Tables(spark, tables_dir)
     rules = t.rules()
