@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -52,30 +53,44 @@ class PrefixCounts:
         self.longest = max(map(len, self.pieces))
         if self.longest > 127:
             raise ValueError("the model has pieces of more than 127 characters")
-        self.apart: dict[tuple[str, str], bool] = {}
+        # By piece, whether the tokens before it stay apart from it.
+        self.apart: dict[str, dict[str, bool]] = {piece: {} for piece in self.pieces}
+        self.beginnings = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
+        self.reached: dict[str, tuple[str, list[tuple[int, str, dict[str, bool]]]]] = {}
         self.words: dict[str, bytes] = {}
 
     def of_word(self, word: str) -> list[int]:
         """Tokens in each prefix of a stretch without inner word starts, from its first character on."""
-        pieces, apart, longest = self.pieces, self.apart, self.longest
+        reached, begun = self.reached, ""
         counts, last = [0], [""]
-        for end in range(1, len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = word[start:end]
-                if piece in pieces:
-                    pair = last[start], piece
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self._stay_apart(*pair)
-                    if fits:
-                        counts.append(counts[start] + 1)
-                        last.append(piece)
-                        break
+        for end, character in enumerate(word, 1):
+            begun += character
+            if begun not in reached:
+                if len(reached) >= REMEMBERED:
+                    reached.clear()
+                reached[begun] = self._reach(begun)
+            begun, ending = reached[begun]
+            for size, piece, apart in ending:
+                start = end - size
+                before = last[start]
+                fits = apart.get(before)
+                if fits is None:
+                    fits = apart[before] = self._stay_apart(before, piece)
+                if fits:
+                    counts.append(counts[start] + 1)
+                    last.append(piece)
+                    break
             else:  # a character outside the vocabulary becomes its bytes, which join nothing
                 counts.append(counts[-1] + len(word[end - 1].encode()))
                 last.append("")
         return counts[1:]
 
+    def _reach(self, text: str) -> tuple[str, list[tuple[int, str, dict[str, bool]]]]:
+        """The longest end of the text with which a piece begins, and all pieces at the text's end, longest first."""
+        ends = [text[start:] for start in range(len(text) + 1)]
+        return (next(end for end in ends if end in self.beginnings),
+                [(len(end), end, self.apart[end]) for end in ends if end in self.pieces])
+
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether both tokens come out again when their text is encoded."""
         return self._encode(before + piece) == [self.pieces[token] for token in (before, piece) if token]
@@ -111,6 +126,12 @@ class PrefixCounts:
         return MARK + text.replace(" ", MARK)
 
 
+@cache
+def shared(path: str) -> PrefixCounts:
+    """One table of words for all tasks that a Python worker runs, so that words stay known from task to task."""
+    return PrefixCounts(path)
+
+
 def counts_at(steps: bytes) -> np.ndarray:
     """Tokens in each prefix of a text with these steps, from the empty one to the whole."""
     counts = np.zeros(len(steps) + 1, np.int64)
@@ -147,7 +168,7 @@ def token_counts(docs: DataFrame, model: str, limit: int = LIMIT, id_col: str =
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PrefixCounts(model)
+        counts = shared(model)
         for batch in batches:
             rows, held = [], 0
             for key, text in zip(batch.column(0).to_pylist(), texts_of(batch, 1)):

@@ -301,6 +301,15 @@ def test_rare_and_long_contexts_enter_the_tree(spark):
     assert got[-1] > got[-2] + 1
 
 
+@needs_tokenizers
+def test_words_stay_known_from_task_to_task(monkeypatch):
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    text = "some words, 漢字 and Ünknown ones"
+    steps = prefix_counts.shared(path).steps(text)
+    monkeypatch.setattr(prefix_counts.PrefixCounts, "of_word", None)
+    assert prefix_counts.shared(path).steps(text) == steps
+
+
 @needs_tokenizers
 def test_token_counts_hold_at_every_prefix(docs, none):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
