@@ -15,15 +15,18 @@ training has not seen, in proportion to how often words were new there.
 The tree is a table. Its keys are passages (a context and its next word) as 64-bit hashes, and
 a text's score is the sum of its passages' values: what a passage adds to the shorter one's
 log-probability, and what it takes, as a context, from the next word. The most frequent
-passages go to all tasks, at most ``HEAD`` in all; the others are joined with the texts' passages,
-and as millions are more frequent, no key of that join is hot. A bit map of limited size
-spares most passages without a value that join; where it is too full to do so, results stay.
+passages go to all tasks, at most ``HEAD`` in all. The keys of the others travel packed to the
+part of the table that has their range of hashes, and sums per text come back; as millions are
+more frequent, no part is hot. Bit maps of limited size spare most passages without a value that
+way: a passage only has one if its context has a node or it is a context with a node itself.
+Where the maps are too full to tell, results stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,43 +36,75 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlastat.llm.rows import texts_of
 from parlastat.session import scratch_path
 
-START, END = b"  ", b" "  # no word holds a space
+START, END = map(np.uint64, map(xxhash.xxh64_intdigest, ("  ", " ")))  # no word holds a space
 HEAD = 1_000_000
 MIN_COUNT = 3
 MIN_GAIN = 6.0
 DISCOUNT = 0.5
-#: Words whose hashes a task remembers, and passages that it collects before it counts them.
-HELD = 1_000_000
-#: Words for each task that adds up counts.
-PART = 4_000_000
-TEXTS = 256
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Passages that a task collects before it counts or packs them.
+HELD = 2_000_000
+#: Words of the texts for each part of a table.
+PART = 2_000_000
+#: Bytes of texts or of their hashes that are worked on at once.
+CHUNK = 1 << 22
+#: Words with more bytes are hashed one by one.
+LONGEST = 64
+#: Of each byte whether it belongs to a word.
+IN_WORD = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Bits of a map for each key, and the binary logarithm of its largest size (32 MiB).
 BITS_PER_KEY, LARGEST_MAP = 32, 28
+#: What a key of the tree stands for; it can be several of them.
+WORD, PASSAGE, NODE = 1, 2, 4
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Hashes(dict):
-    """Words and their hashes; forgetting them changes no result."""
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, with a start and an end around each text, and the texts' numbers of them.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= HELD:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For (id, training, text) the hashes of the text's words, with a start and an end around them."""
-    hashes = Hashes()
-    for some in _chunks(batches):
-        words = [np.fromiter(map(hashes.__getitem__, [START, *text.lower().split(), END]), np.uint64).tobytes()
-                 for text in texts_of(some, 2)]
-        yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(words, pa.binary())],
-                                         ["id", "training", "words"])
+    Words are lower-cased, A to Z only. Null counts as the empty text.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    borders = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = memoryview(texts.buffers()[2] or b"")[borders[0]:borders[-1]].tobytes().lower()
+    borders = borders - borders[0]
+    inside = np.frombuffer(data.translate(IN_WORD), bool)
+    cut = np.ones(len(data) + 1, bool)  # whether a word can't go on from the byte before
+    cut[1:-1] = ~inside[:-1] | ~inside[1:]
+    cut[borders] = True
+    first, last = np.flatnonzero(inside & cut[:-1]), np.flatnonzero(inside & cut[1:]) + 1
+    length = last - first
+    # Eight bytes at a time, of the words that have so many.
+    lanes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    hashes = length.astype(np.uint64) * FACTOR
+    at = np.arange(len(first))
+    for done in range(0, LONGEST, 8):
+        at = at[length[at] > done]
+        unused = np.maximum(8 - (length[at] - done), 0).astype(np.uint64) * np.uint64(8)
+        mixed = (hashes[at] ^ lanes[first[at] + done] << unused) * FACTOR
+        mixed = (mixed ^ mixed >> np.uint64(32)) * MIXER
+        hashes[at] = mixed ^ mixed >> np.uint64(29)
+    for i in at[length[at] > LONGEST]:
+        hashes[i] = xxhash.xxh64_intdigest(data[first[i]:last[i]])
+    before = np.searchsorted(first, borders)  # words before each text
+    sizes = np.diff(before) + 2
+    found = np.empty(len(first) + 2 * len(texts), np.uint64)
+    ends = np.cumsum(sizes)
+    found[ends - sizes], found[ends - 1] = START, END
+    found[np.arange(len(first)) + 2 * np.repeat(np.arange(len(texts)), sizes - 2) + 1] = hashes
+    return found, sizes
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For (id, training, text) the hashes of the text's words and their number."""
+    for some in _chunks(batches, 2):
+        keys, sizes = hash_words(some.column(2))
+        borders = np.append(0, np.cumsum(sizes) * 8).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(borders), pa.py_buffer(keys)])
+        yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), words, pa.array(sizes)],
+                                         ["id", "training", "words", "size"])
 
 
 def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,30 +124,57 @@ def longer(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([keys[:1], joined(keys[:-1], keys[1:])])
 
 
-def bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of the column ``key`` for ``may_hold``."""
+def _bits(keys: np.ndarray) -> np.ndarray:
+    """Two bits of a word of 64, from the lower digits of each key."""
+    one, last = np.uint64(1), np.uint64(63)
+    return one << (keys & last) | one << (keys >> np.uint64(6) & last)
+
+
+def bit_map(keys: DataFrame, parts: int) -> np.ndarray:
+    """A map of the column ``key`` for ``may_hold``; ``parts`` tasks make it."""
     size = min(max(15, (BITS_PER_KEY * keys.count()).bit_length()), LARGEST_MAP)
-    # Each key has two bits, from its upper and its lower half.
-    place = F.col("place")
-    halves = F.array(*[F.shiftrightunsigned(half, 64 - size) + 1 for half in (F.col("key"), F.shiftleft("key", 32))])
-    parts = (keys.select(F.explode(halves).alias("place")).select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())  # at most 8192 of 4 KiB
-    found = np.zeros((1 << size - 15, 4096), np.uint8)
-    for part, bits in parts:
-        found[part - 1] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, = _unpacked(list(batches), "u8")
+        if len(keys):
+            place = (keys >> np.uint64(70 - size)).astype(np.int64)
+            first = place.min()
+            bits = np.zeros(place.max() - first + 1, np.uint64)
+            np.bitwise_or.at(bits, place - first, _bits(keys))
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([bits.tobytes()], pa.binary())], ["first", "bits"])
+
+    found = np.zeros(1 << size - 6, np.uint64)
+    # Each task has a range of keys and so a stretch of the map.
+    for first, bits in _dealt(keys.select("key"), parts).mapInArrow(stretch, "first long, bits binary").collect():
+        bits = np.frombuffer(bits, np.uint64)
+        found[first:first + len(bits)] |= bits
+    return found
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False only for keys that the map was not made of."""
-    def is_set(half: np.ndarray) -> np.ndarray:
-        place = half >> np.uint64(64 - (len(bits).bit_length() + 2))
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-    found = is_set(keys)
-    at = np.flatnonzero(found)
-    found[at] = is_set(keys[at] << np.uint64(32))
-    return found
+    wanted = _bits(keys)
+    return bits[keys >> np.uint64(65 - len(bits).bit_length())] & wanted == wanted
+
+
+class Places:
+    """Finds keys in a sorted table by the place where their first digits begin, as hashes are spread evenly."""
+
+    def __init__(self, table: np.ndarray):
+        digits = max(len(table).bit_length(), 1)
+        self.unused = np.uint64(64 - digits)
+        self.begin = np.searchsorted(table, np.arange(1 << digits, dtype=np.uint64) << self.unused)
+        self.table = np.append(table, np.uint64(2 ** 64 - 1))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The keys' places, -1 for those that the table lacks."""
+        found, left, at = np.full(len(keys), -1), np.arange(len(keys)), self.begin[keys >> self.unused]
+        while len(left):
+            there = self.table[at]
+            same, on = there == keys, there < keys
+            found[left[same]] = at[same]
+            left, keys, at = left[on], keys[on], at[on] + 1
+        return found
 
 
 class Scratch:
@@ -139,85 +201,129 @@ class Scratch:
             self.spark.range(0).write.mode("overwrite").parquet(self.paths.pop())
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``CHUNK`` bytes in the column."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            yield batch.slice(at, TEXTS)
+        part = np.cumsum(np.asarray(pc.binary_length(batch.column(column)).fill_null(0)), dtype=np.int64) // CHUNK
+        for at, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]):
+            if end > at:
+                yield batch.slice(at, end - at)
 
 
 def _long(keys: np.ndarray) -> pa.Array:
     return pa.array(keys.view(np.int64))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = [np.empty(0, np.uint64)]
+def _by_part(keys: np.ndarray, columns: list[np.ndarray], parts: int) -> list[pa.Array]:
+    """The columns of these keys, each packed into one value for every one of ``parts`` equal ranges of keys."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    ends = np.searchsorted(part[order], np.arange(1, parts, dtype=part.dtype))
+    return [pa.array([some.tobytes() for some in np.split(column[order], ends)], pa.binary()) for column in columns]
 
-    def partial() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        del held[1:]
-        return pa.RecordBatch.from_arrays([_long(keys), pa.array(counts, pa.int64())], ["key", "n"])
 
-    for some in _chunks(batches):
-        held.append(word_keys(some.column(0))[0])
-        if sum(map(len, held)) >= 4 * HELD:
-            yield partial()
-    yield partial()
+def _unpacked(batches: list[pa.RecordBatch], *kinds: str) -> list[np.ndarray]:
+    """The columns after the first, put together again."""
+    return [np.frombuffer(b"".join(packed for batch in batches for packed in batch.column(i).to_pylist()), kind)
+            for i, kind in enumerate(kinds, 1)]
 
 
-def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray,
-              parts: int) -> DataFrame:
-    """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
+def _dealt(table: DataFrame, parts: int) -> DataFrame:
+    """A table of numbers with eight bytes, packed and dealt to ``parts`` tasks by ranges of its first column, the keys."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
 
-    Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
-    ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
-    ``parts`` tasks add up the counts.
+        def packed() -> pa.RecordBatch:
+            columns = list(map(np.concatenate, zip(*held)))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *_by_part(columns[0], columns, parts)],
+                                              ["part", *names])
+
+        for batch in batches:
+            held.append([column.to_numpy().view(np.uint64) for column in batch.columns])
+            if sum(len(columns[0]) for columns in held) >= HELD:
+                yield packed()
+        if held:
+            yield packed()
+
+    names = table.columns
+    return table.mapInArrow(pack, f"part int, {', '.join(f'{name} binary' for name in names)}").repartitionById(parts, "part")
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each new key begins."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+
+
+def _totals(numbers: np.ndarray, first: np.ndarray, add: np.ufunc = np.add) -> np.ndarray:
+    return add.reduceat(numbers, first) if len(first) else numbers
+
+
+def _add_up(table: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], columns: list[str],
+            parts: int, least: int) -> DataFrame:
+    """Counts of the keys in all rows of ``table``: key, the other ``columns`` and n, which is ``least`` at least.
+
+    ``keys_of`` gives for some rows the columns that make up a key, one or two. ``parts`` tasks add up the counts, which
+    travel as a few packed rows per task, as nearly all passages are different ones.
     """
+    def key(columns: list[np.ndarray]) -> np.ndarray:
+        return joined(*columns) if len(columns) > 1 else columns[0]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.empty(0, np.uint64)
-        held = [(none, none)]
+        held = []
 
         def partial() -> pa.RecordBatch:
-            context, shorter = map(np.concatenate, zip(*held))
-            del held[1:]
-            keys, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
-            part = keys % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(1, parts))
-            packed = [[some.tobytes() for some in np.split(column[order], ends)]
-                      for column in (context[first], shorter[first], counts)]
-            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *(pa.array(p, pa.binary()) for p in packed)],
-                                              ["part", "context", "shorter", "n"])
+            parts_of_key = list(map(np.concatenate, zip(*held)))
+            held.clear()
+            keys = key(parts_of_key)
+            order, first = _groups(keys)
+            at, n = order[first], np.diff(np.append(first, len(keys))).astype(np.uint32)
+            packed = _by_part(keys[at], [*(column[at] for column in parts_of_key), n], parts)
+            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *packed], ["part", *columns, "n"])
 
         for some in _chunks(batches):
-            keys, place, _ = word_keys(some.column(0))
-            for _ in range(depth - 1):
-                keys = longer(keys)
-            grows, frequent = may_hold(growing, keys), may_hold(seen, keys)
-            # From three words on, only passages that continue or lengthen a growing context were counted, so a
-            # passage whose beginning is missing may still be frequent.
-            good = (grows[:-1] & frequent[1:]) | (grows[1:] & (frequent[:-1] | (depth > 2)))
-            good &= place[1:] >= depth
-            held.append((keys[:-1][good], keys[1:][good]))
-            if sum(len(context) for context, _ in held) >= 4 * HELD:
+            held.append(keys_of(some))
+            if sum(len(columns[0]) for columns in held) >= HELD:
                 yield partial()
-        yield partial()
+        if held:
+            yield partial()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        held = [[packed for batch in batches for packed in batch.column(i).to_pylist()] for i in (1, 2, 3)]
-        context, shorter, n = (np.frombuffer(b"".join(packed), kind) for packed, kind in zip(held, ("u8", "u8", "i8")))
-        keys = joined(context, shorter)
-        order = np.argsort(keys)
-        first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
-        total = np.add.reduceat(n[order], first) if len(first) else n
-        often = total >= MIN_COUNT
+        *parts_of_key, n = _unpacked(list(batches), *["u8"] * len(columns), "u4")
+        keys = key(parts_of_key)
+        order, first = _groups(keys)
+        total = _totals(n[order].astype(np.int64), first)
+        often = total >= least
         at = order[first[often]]
-        yield pa.RecordBatch.from_arrays([_long(keys[at]), _long(context[at]), _long(shorter[at]), pa.array(total[often])],
-                                         ["key", "context", "shorter", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [_long(keys[at]), *(_long(column[at]) for column in parts_of_key), pa.array(total[often])],
+            ["key", *(f"{name}_" for name in columns), "n"])
+
+    packed = table.mapInArrow(count, f"part int, {', '.join(f'{name} binary' for name in columns)}, n binary")
+    return packed.repartitionById(parts, "part").mapInArrow(
+        add_up, f"key long, {', '.join(f'{name}_ long' for name in columns)}, n long")
+
+
+def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray, parts: int) -> DataFrame:
+    """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
+
+    Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
+    ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
+    """
+    def passages(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, place, _ = word_keys(some.column(0))
+        for _ in range(depth - 1):
+            keys = longer(keys)
+        grows, frequent = may_hold(growing, keys), may_hold(seen, keys)
+        # From three words on, only passages that continue or lengthen a growing context were counted, so a
+        # passage whose beginning is missing may still be frequent.
+        good = (grows[:-1] & frequent[1:]) | (grows[1:] & (frequent[:-1] | (depth > 2)))
+        good &= place[1:] >= depth
+        return keys[:-1][good], keys[1:][good]
 
-    # Counts travel as a few packed rows per task, as nearly all passages are different ones.
-    packed = training.mapInArrow(count, "part int, context binary, shorter binary, n binary").repartition(parts, "part")
-    return packed.mapInArrow(add_up, "key long, context long, shorter long, n long")
+    return _add_up(training, passages, ["context", "shorter"], parts, MIN_COUNT).withColumnsRenamed(
+        {"context_": "context", "shorter_": "shorter"})
 
 
 def _room(node: Column) -> Column:
@@ -234,18 +340,18 @@ def _room(node: Column) -> Column:
             + F.when(node, 0.0).otherwise(F.col("gained")))
 
 
-def _grow(training: DataFrame, words: DataFrame, total: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
-    """Tables (key, n, value) of all passages and contexts in the tree, and the length of its longest context.
+def _grow(training: DataFrame, words: DataFrame, parts: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
+    """Tables (key, n, value, kind) of all passages and contexts in the tree, and the length of its longest context.
 
-    ``words`` has key, n and p, the natural logarithm of a word's probability; ``total`` is the number of all words.
+    ``words`` has key, n and p, the natural logarithm of a word's probability; ``parts`` tasks add up counts.
     The tables are kept in ``scratch``.
     """
-    level, parts = Scratch(scratch.spark), max(-(-total // PART), 1)
+    level = Scratch(scratch.spark)
     growing, below = words.select("key", "n"), words.select("key", "p")
     tables, depth, longest, needed = [], 1, 0, MIN_GAIN
-    seen = bit_map(growing)
+    seen = bit_map(growing, parts)
     while not growing.isEmpty():
-        counted = level.store(_passages(training, depth, bit_map(growing) if depth > 1 else seen, seen, parts))
+        counted = level.store(_passages(training, depth, bit_map(growing, parts) if depth > 1 else seen, seen, parts))
         rows = level.store(
             counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
             .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
@@ -266,16 +372,30 @@ def _grow(training: DataFrame, words: DataFrame, total: int, scratch: Scratch) -
         nodes = contexts.filter("rest is not null")
         if not nodes.isEmpty():
             longest = depth
-            tables += [kept.filter("value is not null").select("key", "n", "value"),
-                       nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"))]
+            tables += [kept.filter("value is not null").select("key", "n", "value", F.lit(PASSAGE).alias("kind")),
+                       nodes.select(F.col("context").alias("key"), "n", F.col("rest").alias("value"), F.lit(NODE).alias("kind"))]
         needed *= 2
         open_ones = contexts.filter(F.col("room") > needed)
         growing = scratch.store(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
-        below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted)
+        below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted, parts)
         level.empty()
     return tables, longest
 
 
+def _merged(tables: list[DataFrame], parts: int) -> DataFrame:
+    """The tables (key, n, value, kind) as one, with one row for each key and values as decimal logarithms."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, value, kind = _unpacked(list(batches), "u8", "i8", "f8", "i8")
+        order, first = _groups(keys)
+        yield pa.RecordBatch.from_arrays([
+            _long(keys[order[first]]), pa.array(_totals(n[order], first, np.maximum)),
+            pa.array(_totals(value[order], first) / np.log(10)), pa.array(_totals(kind[order], first, np.bitwise_or))],
+            ["key", "n", "value", "kind"])
+
+    table = reduce(DataFrame.union, tables).withColumn("kind", F.col("kind").cast("long"))
+    return _dealt(table, parts).mapInArrow(merge, "key long, n long, value double, kind long")
+
+
 def _least_frequent(values: DataFrame) -> int:
     """The smallest power of two that at most ``HEAD`` passages and contexts reach in number."""
     power = F.floor(F.log2("n")).cast("int")
@@ -288,6 +408,23 @@ def _least_frequent(values: DataFrame) -> int:
     return 1 << min(least, 62)
 
 
+#: Sums of a text's scores, and the columns in which they and packed rare passages travel.
+RESULT = {"row": "long", "id": "long", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
+SUMS = {"part": "int", **RESULT, "key": "binary", "of": "binary"}
+ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+
+
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def _batch(columns: dict[str, str], **found: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Columns that are not given are null."""
+    rows = len(found["row"])
+    return pa.RecordBatch.from_arrays([pa.array(found[name]).cast(ARROW[kind]) if name in found else pa.nulls(rows, ARROW[kind])
+                                       for name, kind in columns.items()], list(columns))
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -298,10 +435,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     scratch, texts = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
     # Frequent words make most of the table, so it packs well.
     hashed = texts.store(docs.select(F.col(id_col).cast("long").alias("id"), training.alias("training"), text)
-                     .mapInArrow(_hash_words, "id long, training boolean, words binary"), "zstd")
+                     .mapInArrow(_hash_texts, "id long, training boolean, words binary, size long"), "zstd")
     learnt = hashed.filter("training").select("words")
-    start = int(np.uint64(xxhash.xxh64_intdigest(START)).view(np.int64))
-    counted = scratch.store(learnt.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    parts = max(-(-(hashed.agg(F.sum("size")).first()[0] or 0) // PART), 1)
+    start = int(START.view(np.int64))
+    counted = scratch.store(_add_up(learnt, lambda some: word_keys(some.column(0))[:1], ["word"], parts, 1).select("key", "n"))
     total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     # As many counts as words seen once give up this much; unseen words share it.
@@ -310,76 +448,89 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # The start is only a context: it is certain.
     words = counted.withColumn("p", F.when(F.col("key") == start, 0.0).otherwise(
         F.log((F.col("n") - discount) / F.lit(float(max(total, 1))))))
-    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), total, scratch)
-    parts = [words.select("key", "n", F.col("p").alias("value"), F.col("n").alias("c")),
-             *(table.withColumn("c", F.lit(None).cast("long")) for table in tables)]
-    values = texts.store(reduce(DataFrame.union, parts).groupBy("key").agg(
-        F.max("n").alias("n"), (F.sum("value") / F.log(F.lit(10.0))).alias("value"), F.max("c").alias("c")))
+    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), parts, scratch)
+    values = texts.store(_merged([words.select("key", "n", F.col("p").alias("value"), F.lit(WORD).alias("kind")), *tables], parts))
     scratch.empty()
     frequent = F.col("n") >= _least_frequent(values)
-    head = values.filter(frequent).select("key", "value", F.coalesce("c", F.lit(0)).alias("c")).toArrow()
+    head = values.filter(frequent).toArrow()
     head_keys = head["key"].to_numpy().view(np.uint64)
     order = np.argsort(head_keys)
+    places = Places(head_keys[order])
     # The last entry stands for what is not found.
-    head_keys = head_keys[order]
     head_values = np.append(head["value"].to_numpy()[order], 0.0)
-    head_base = np.append(np.log10(head["c"].to_numpy()[order] + 1.0), 0.0)
-    longer_ones = bit_map(values.filter(F.col("c").isNull()))
+    head_base = np.append(np.log10(head["n"].to_numpy()[order] + 1.0), 0.0)
+    nodes, passages = (bit_map(values.filter(F.col("kind").bitwiseAND(kind) > 0), parts) for kind in (NODE, PASSAGE))
     first = values.filter(F.col("key") == start).first()
     first = first.value if first else 0.0
-
-    def places(keys: np.ndarray) -> np.ndarray:
-        if not len(head_keys):
-            return np.full(len(keys), -1)
-        found = np.minimum(np.searchsorted(head_keys, keys), len(head_keys) - 1)
-        return np.where(head_keys[found] == keys, found, -1)
+    # Texts get a row of sums from each part, so there are no more parts than the values need.
+    parts = max(-(-values.count() // PART), 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        names = ["row", "id", "key", "kind", "n", "n_known", "base", "score"]
-        for some in _chunks(batches):
+        for some in _chunks(batches, 1):
             keys, place, sizes = word_keys(some.column(1))
             of = np.repeat(np.arange(len(sizes)), sizes)
             sums, rare = np.full(len(sizes), first), []
             for length in range(depth + 1):
                 if length:
+                    inside = place >= length
+                    at = np.flatnonzero(np.append(False, node[:-1]) & inside)
                     keys = longer(keys)
-                    at = np.flatnonzero((place >= length) & may_hold(longer_ones, keys))
+                    node = may_hold(nodes, keys) & inside
+                    wanted = node.copy()
+                    wanted[at] |= may_hold(passages, keys[at])
+                    at = np.flatnonzero(wanted)
                 else:
+                    node = may_hold(nodes, keys)
                     at = np.flatnonzero(place)
-                found = places(keys[at])
+                found = places.of(keys[at])
                 sums += np.bincount(of[at], head_values[found], len(sizes))
                 if not length:
                     known = np.bincount(of[at], found >= 0, len(sizes)).astype(np.int64)
                     base = np.bincount(of[at], head_base[found], len(sizes))
                 at = at[found < 0]
-                rare.append((of[at], keys[at], np.full(len(at), min(length, 1) + 1)))
+                rare.append((keys[at], (2 * of[at] + (length == 0)).astype(np.uint32)))
             rows = np.arange(row, row + len(sizes))
+            # One row of sums per text, and one for each part with the rare passages of all these texts.
+            yield _batch(SUMS, part=rows % parts, row=rows, id=some.column(0), n_tokens=sizes - 1, n_known=known, base=base, score=sums)
+            keys, of = map(np.concatenate, zip(*rare))
+            packed = _by_part(keys, [keys, of], parts)
+            yield _batch(SUMS, part=np.arange(parts), row=np.full(parts, row), key=packed[0], of=packed[1])
             row += len(sizes)
-            # One row of sums per text, under its own number as key, and one for each of its rare passages.
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows), some.column(0), pa.array(rows), pa.array(np.zeros(len(rows), np.int64)),
-                pa.array(sizes - 1), pa.array(known), pa.array(base), pa.array(sums)], names)
-            each, key, kind = map(np.concatenate, zip(*rare))
-            order = np.lexsort((each, key))
-            each, key, kind = each[order], key[order], kind[order]
-            new = np.flatnonzero(np.append(True, (each[1:] != each[:-1]) | (key[1:] != key[:-1]))[:len(each)])
-            none = pa.nulls(len(new), pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows[each[new]]), none, _long(key[new]), pa.array(kind[new]),
-                pa.array(np.diff(np.append(new, len(each)))), none, none.cast(pa.float64()), none.cast(pa.float64())], names)
-
-    scored = hashed.select("id", "words").mapInArrow(
-        score, "row long, id long, key long, kind long, n long, n_known long, base double, score double")
-    whole, word, n = F.col("kind") == 0, F.col("kind") == 1, F.col("n")
-    alone = F.coalesce("value", F.when(word, F.lit(unseen)).otherwise(0.0))
-    return (scored.join(values.filter(~frequent).select("key", "value", "c"), "key", "left").groupBy("row").agg(
-        F.max("id").alias(id_col),
-        F.sum(F.when(whole, n)).alias("n_tokens"),
-        F.sum(F.when(whole, F.col("n_known")).when(word & F.col("c").isNotNull(), n).otherwise(0)).alias("n_known"),
-        F.sum(F.when(whole, F.col("base")).when(word, n * F.log10(F.coalesce("c", F.lit(0)) + 1.0))
-              .otherwise(0.0)).alias("base"),
-        F.sum(F.when(whole, F.col("score")).otherwise(n * alone)).alias("score"),
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replaces rare passages by their sums; the rows with values come first."""
+        tables, table = [], None
+        for batch in batches:
+            has_value = batch.column("value").is_valid()
+            tables.append(batch.filter(has_value).select(["part", "key", "value", "n"]))
+            batch = batch.filter(pc.invert(has_value))
+            if not batch.num_rows:
+                continue
+            if table is None:
+                table, value, n = _unpacked(tables, "u8", "f8", "i8")
+                order = np.argsort(table)
+                table = Places(table[order])
+                value, n = np.append(value[order], 0.0), np.append(n[order], 0)
+                count = np.log10(n + 1.0)
+            asks = batch.column("key").is_valid()
+            yield batch.filter(pc.invert(asks)).select(list(RESULT))
+            batch = batch.filter(asks)
+            for row, keys, of in zip(*(batch.column(name).to_pylist() for name in ("row", "key", "of"))):
+                keys, of = np.frombuffer(keys, np.uint64), np.frombuffer(of, np.uint32)
+                found, word, of = table.of(keys), (of & 1).astype(bool), of >> 1
+                texts = np.flatnonzero(np.bincount(of))
+                known = word & (found >= 0)
+                sums = [np.bincount(of, some)[texts] for some in (
+                    known, np.where(known, count[found], 0.0), np.where(word & ~known, unseen, value[found]))]
+                yield _batch(RESULT, row=texts + row, n_known=sums[0].astype(np.int64), base=sums[1], score=sums[2])
+
+    scored = hashed.select("id", "words").mapInArrow(score, _schema(SUMS))
+    rare = _dealt(values.filter(~frequent).select("key", "value", "n"), parts)
+    both = scored.unionByName(rare, allowMissingColumns=True).repartitionById(parts, "part")
+    found = both.sortWithinPartitions(F.col("value").isNull()).mapInArrow(look_up, _schema(RESULT))
+    return found.groupBy("row").agg(
+        F.max("id").alias(id_col), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")),
     ).select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
              (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-             "score"))
+             "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,32 @@ def test_probabilities_after_a_context_sum_to_less_than_one(spark):
     assert sum(10 ** score for score in got.values()) <= 1
 
 
+def test_scores_are_the_same_when_most_passages_are_looked_up_in_parts(spark, monkeypatch):
+    # Made up: a few sentences again and again, with other words in between.
+    rnd = random.Random(10)
+    some = [" ".join(f"w{rnd.randrange(40)}" for _ in range(6)) for _ in range(12)]
+    rows = [(n, " ".join([*rnd.choices(some, k=4), f"x{rnd.randrange(90)}"])) for n in range(200)]
+    docs = spark.createDataFrame([*rows, (200, None)], "doc_id long, text string")
+
+    def scores():
+        found = suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0).collect()
+        return [pytest.approx(tuple(row)) for row in sorted(found)], sorted(map(tuple, found))
+
+    expected, _ = scores()
+    monkeypatch.setattr(suffix_tree, "HEAD", 20)
+    monkeypatch.setattr(suffix_tree, "PART", 200)
+    assert scores()[1] == expected
+
+
+def test_words_are_hashed_as_white_space_parts_them():
+    texts = ["a  B\tb\n", None, "", "É é\x1cx", "w" * 64 + " " + "W" * 65, "w" * 65, "b"]
+    keys, sizes = suffix_tree.hash_words(pa.array(["left out", *texts])[1:])
+    split = [[b"start ", *(text or "").encode().lower().split(), b"end "] for text in texts]
+    assert sizes.tolist() == [len(words) for words in split]
+    pairs = set(zip(keys.tolist(), (word for words in split for word in words)))
+    assert len(pairs) == len({key for key, _ in pairs}) == len({word for _, word in pairs})
+
+
 def test_many_copies_of_a_long_text_end(spark):
     # Made up: copies that differ here and there, so that ever longer contexts tell them apart.
     rnd = random.Random(9)
