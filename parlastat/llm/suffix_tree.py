@@ -20,6 +20,9 @@ part of the table that has their range of hashes, and sums per text come back; a
 more frequent, no part is hot. Bit maps of limited size spare most passages without a value that
 way: a passage only has one if its context has a node or it is a context with a node itself.
 Where the maps are too full to tell, results stay.
+
+A context can only grow where the next shorter one does, and few contexts of ``SPARSE`` words do.
+From there on, only the stretches of the texts around those are read.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +48,12 @@ MIN_GAIN = 6.0
 DISCOUNT = 0.5
 #: Passages that a task collects before it counts or packs them.
 HELD = 2_000_000
-#: Words of the texts for each part of a table.
+#: Words of the texts, or keys, for each part of a table.
 PART = 2_000_000
+#: Passages of two words are counted, and texts scored, in so many rounds, to halve the shuffle files on disk at a time.
+ROUNDS = 2
+#: Words of the contexts from which on only stretches of the texts are read.
+SPARSE = 4
 #: Bytes of texts or of their hashes that are worked on at once.
 CHUNK = 1 << 22
 #: Words with more bytes are hashed one by one.
@@ -109,8 +116,8 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words of several texts, their places in the texts, and the texts' sizes."""
-    sizes = np.asarray(pc.binary_length(words)).astype(np.int64) // 8
-    keys = np.frombuffer(b"".join(words.to_pylist()), np.uint64)
+    borders = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64) // 8
+    sizes, keys = np.diff(borders), np.frombuffer(words.buffers()[2], np.uint64, borders[-1])[borders[0]:]
     return keys, np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
 
 
@@ -124,15 +131,36 @@ def longer(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([keys[:1], joined(keys[:-1], keys[1:])])
 
 
+def stretches(active: np.ndarray, place: np.ndarray, before: int) -> tuple[np.ndarray, np.ndarray]:
+    """What to keep of some texts' words: up to ``before`` words before each active one, itself and the next.
+
+    Returns the kept words' indices and their places in their stretches, which don't overlap or leave their text.
+    ``place`` has the words' places in the texts. A text's end has no next word, so it is never active.
+    """
+    at = np.flatnonzero(active[:-1] & (place[1:] > 0))
+    begin, end = at - np.minimum(place[at], before), at + 2
+    apart = begin[1:] >= end[:-1]
+    begin, end = begin[np.append(True, apart)[:len(at)]], end[np.append(apart, True)[:len(at)]]
+    sizes = end - begin
+    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return inside + np.repeat(begin, sizes), inside
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     """Two bits of a word of 64, from the lower digits of each key."""
     one, last = np.uint64(1), np.uint64(63)
     return one << (keys & last) | one << (keys >> np.uint64(6) & last)
 
 
-def bit_map(keys: DataFrame, parts: int) -> np.ndarray:
-    """A map of the column ``key`` for ``may_hold``; ``parts`` tasks make it."""
-    size = min(max(15, (BITS_PER_KEY * keys.count()).bit_length()), LARGEST_MAP)
+def parts_of(number: int | None) -> int:
+    """How many parts a table of so many words or keys gets."""
+    return max(-(-(number or 0) // PART), 1)
+
+
+def bit_map(keys: DataFrame) -> Broadcast:
+    """A map of the column ``key`` for ``may_hold``, which all tasks can read and the driver doesn't hold on to."""
+    number = keys.count()
+    size = min(max(15, (BITS_PER_KEY * number).bit_length()), LARGEST_MAP)
 
     def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, = _unpacked(list(batches), "u8")
@@ -144,16 +172,17 @@ def bit_map(keys: DataFrame, parts: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([bits.tobytes()], pa.binary())], ["first", "bits"])
 
     found = np.zeros(1 << size - 6, np.uint64)
-    # Each task has a range of keys and so a stretch of the map.
+    # Each task has a range of keys and so a stretch of the map, half a MiB of it or so.
+    parts = max(parts_of(number), 1 << max(size - 22, 0))
     for first, bits in _dealt(keys.select("key"), parts).mapInArrow(stretch, "first long, bits binary").collect():
         bits = np.frombuffer(bits, np.uint64)
         found[first:first + len(bits)] |= bits
-    return found
+    return keys.sparkSession.sparkContext.broadcast(found)
 
 
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def may_hold(held: Broadcast, keys: np.ndarray) -> np.ndarray:
     """False only for keys that the map was not made of."""
-    wanted = _bits(keys)
+    bits, wanted = held.value, _bits(keys)
     return bits[keys >> np.uint64(65 - len(bits).bit_length())] & wanted == wanted
 
 
@@ -168,12 +197,14 @@ class Places:
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The keys' places, -1 for those that the table lacks."""
-        found, left, at = np.full(len(keys), -1), np.arange(len(keys)), self.begin[keys >> self.unused]
+        at = self.begin[keys >> self.unused]
+        there = self.table[at]
+        found, left = np.where(there == keys, at, -1), np.flatnonzero(there < keys)
         while len(left):
-            there = self.table[at]
-            same, on = there == keys, there < keys
-            found[left[same]] = at[same]
-            left, keys, at = left[on], keys[on], at[on] + 1
+            at[left] += 1
+            there, wanted = self.table[at[left]], keys[left]
+            same = left[there == wanted]
+            found[same], left = at[same], left[there < wanted]
         return found
 
 
@@ -217,9 +248,11 @@ def _long(keys: np.ndarray) -> pa.Array:
 def _by_part(keys: np.ndarray, columns: list[np.ndarray], parts: int) -> list[pa.Array]:
     """The columns of these keys, each packed into one value for every one of ``parts`` equal ranges of keys."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
-    order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(1, parts, dtype=part.dtype))
-    return [pa.array([some.tobytes() for some in np.split(column[order], ends)], pa.binary()) for column in columns]
+    if (part[1:] < part[:-1]).any():
+        order = np.argsort(part, kind="stable")
+        part, columns = part[order], [column[order] for column in columns]
+    ends = np.searchsorted(part, np.arange(1, parts, dtype=part.dtype))
+    return [pa.array([some.tobytes() for some in np.split(column, ends)], pa.binary()) for column in columns]
 
 
 def _unpacked(batches: list[pa.RecordBatch], *kinds: str) -> list[np.ndarray]:
@@ -252,8 +285,14 @@ def _dealt(table: DataFrame, parts: int) -> DataFrame:
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts the keys, and where in it each new key begins."""
-    order = np.argsort(keys)
-    return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+    # Places in lieu of the keys' last digits: sorting such numbers takes a fraction of the time of argsort.
+    last = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~last | np.arange(len(keys), dtype=np.uint64)) & last).view(np.int64)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():  # some keys differ in their last digits only
+        again = np.argsort(found, kind="stable")
+        order, found = order[again], found[again]
+    return order, np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(keys)])
 
 
 def _totals(numbers: np.ndarray, first: np.ndarray, add: np.ufunc = np.add) -> np.ndarray:
@@ -305,24 +344,46 @@ def _add_up(table: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarr
         add_up, f"key long, {', '.join(f'{name}_ long' for name in columns)}, n long")
 
 
-def _passages(training: DataFrame, depth: int, growing: np.ndarray, seen: np.ndarray, parts: int) -> DataFrame:
+def _around(training: DataFrame, depth: int, growing: Broadcast, before: int) -> DataFrame:
+    """The stretches of the texts around the contexts of ``depth`` words in the map ``growing``, as texts: words and size."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _chunks(batches):
+            words, place, _ = word_keys(some.column(0))
+            keys = words
+            for _ in range(depth - 1):
+                keys = longer(keys)
+            kept, inside = stretches(may_hold(growing, keys) & (place >= depth - 1), place, before)
+            borders = np.append(np.flatnonzero(inside == 0), len(kept))
+            words = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [
+                None, pa.py_buffer((borders * 8).astype(np.int32)), pa.py_buffer(words[kept])])
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.diff(borders))], ["words", "size"])
+
+    return training.select("words").mapInArrow(cut, "words binary, size long")
+
+
+def _passages(training: DataFrame, depth: int, growing: Broadcast, seen: Broadcast, parts: int,
+              turn: int = 0, turns: int = 1) -> DataFrame:
     """Passages of ``depth`` words and a next one: key, context, shorter (without the first word) and n.
 
     Only those seen ``MIN_COUNT`` times that continue a context of the map ``growing`` or may make one longer.
     ``seen`` is the map of the passages one word shorter that were counted; no passage is more frequent than those in it.
+    With several ``turns``, each counts its share of the passages.
     """
     def passages(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys, place, _ = word_keys(some.column(0))
         for _ in range(depth - 1):
             keys = longer(keys)
-        grows, frequent = may_hold(growing, keys), may_hold(seen, keys)
+        grows = may_hold(growing, keys)
+        frequent = may_hold(seen, keys) if depth > 1 else grows  # words are in both maps
         # From three words on, only passages that continue or lengthen a growing context were counted, so a
         # passage whose beginning is missing may still be frequent.
         good = (grows[:-1] & frequent[1:]) | (grows[1:] & (frequent[:-1] | (depth > 2)))
         good &= place[1:] >= depth
+        if turns > 1:
+            good &= (keys[:-1] ^ keys[1:]) % np.uint64(turns) == turn
         return keys[:-1][good], keys[1:][good]
 
-    return _add_up(training, passages, ["context", "shorter"], parts, MIN_COUNT).withColumnsRenamed(
+    return _add_up(training.select("words"), passages, ["context", "shorter"], parts, MIN_COUNT).withColumnsRenamed(
         {"context_": "context", "shorter_": "shorter"})
 
 
@@ -340,21 +401,30 @@ def _room(node: Column) -> Column:
             + F.when(node, 0.0).otherwise(F.col("gained")))
 
 
-def _grow(training: DataFrame, words: DataFrame, parts: int, scratch: Scratch) -> tuple[list[DataFrame], int]:
+def _grow(training: DataFrame, words: DataFrame, parts: int, scratch: Scratch) -> tuple[list[DataFrame], int, Broadcast | None]:
     """Tables (key, n, value, kind) of all passages and contexts in the tree, and the length of its longest context.
 
+    Last comes a map of the contexts of ``SPARSE`` words that may grow: longer ones only have nodes where it has theirs.
     ``words`` has key, n and p, the natural logarithm of a word's probability; ``parts`` tasks add up counts.
     The tables are kept in ``scratch``.
     """
-    level = Scratch(scratch.spark)
+    level, texts, reach, sparse = Scratch(scratch.spark), training, SPARSE, None
     growing, below = words.select("key", "n"), words.select("key", "p")
     tables, depth, longest, needed = [], 1, 0, MIN_GAIN
-    seen = bit_map(growing, parts)
+    seen = bit_map(growing)
     while not growing.isEmpty():
-        counted = level.store(_passages(training, depth, bit_map(growing, parts) if depth > 1 else seen, seen, parts))
+        grows = bit_map(growing) if depth > 1 else seen
+        if depth == reach:
+            sparse = grows if depth == SPARSE else sparse
+            reach *= 4  # stretches with so many words before a context serve until contexts have as many
+            texts = scratch.store(_around(training, depth, grows, reach), "zstd")
+            parts = parts_of(texts.agg(F.sum("size")).first()[0])
+        turns = ROUNDS if depth == 1 else 1
+        counted = reduce(DataFrame.union, [
+            level.store(_passages(texts, depth, grows, seen, -(-parts // turns), turn, turns)) for turn in range(turns)])
         rows = level.store(
-            counted.join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
-            .join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
+            counted.join(below.select(F.col("key").alias("shorter"), "p"), "shorter")
+            .join(growing.select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
             .select("key", "context", "n", "size", "p",
                     ((F.col("n") - DISCOUNT) / F.col("size")).alias("own")))
         # The gain of the discounted counts alone, without what they get back from the shorter context.
@@ -377,9 +447,11 @@ def _grow(training: DataFrame, words: DataFrame, parts: int, scratch: Scratch) -
         needed *= 2
         open_ones = contexts.filter(F.col("room") > needed)
         growing = scratch.store(counted.join(open_ones.select(F.col("context").alias("shorter")), "shorter").select("key", "n"))
-        below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted, parts)
+        seen.unpersist()
+        grows.unpersist()
+        below, depth, seen = kept.select("key", "p"), depth + 1, bit_map(counted)
         level.empty()
-    return tables, longest
+    return tables, longest, sparse
 
 
 def _merged(tables: list[DataFrame], parts: int) -> DataFrame:
@@ -408,6 +480,16 @@ def _least_frequent(values: DataFrame) -> int:
     return 1 << min(least, 62)
 
 
+def _head(values: DataFrame) -> tuple[Places, np.ndarray, np.ndarray]:
+    """Where to find the keys of a table of limited size, their values, and what they add to the score of single words."""
+    found = values.select("key", "value", "n").toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order, _ = _groups(keys)
+    # The last entry stands for what is not found.
+    return (Places(keys[order]), np.append(found["value"].to_numpy()[order], 0.0),
+            np.append(np.log10(found["n"].to_numpy()[order] + 1.0), 0.0))
+
+
 #: Sums of a text's scores, and the columns in which they and packed rare passages travel.
 RESULT = {"row": "long", "id": "long", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
 SUMS = {"part": "int", **RESULT, "key": "binary", "of": "binary"}
@@ -437,7 +519,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     hashed = texts.store(docs.select(F.col(id_col).cast("long").alias("id"), training.alias("training"), text)
                      .mapInArrow(_hash_texts, "id long, training boolean, words binary, size long"), "zstd")
     learnt = hashed.filter("training").select("words")
-    parts = max(-(-(hashed.agg(F.sum("size")).first()[0] or 0) // PART), 1)
+    parts = parts_of(hashed.agg(F.sum("size")).first()[0])
     start = int(START.view(np.int64))
     counted = scratch.store(_add_up(learnt, lambda some: word_keys(some.column(0))[:1], ["word"], parts, 1).select("key", "n"))
     total, distinct, once, twice = (x or 0 for x in counted.filter(F.col("key") != start).agg(
@@ -448,25 +530,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     # The start is only a context: it is certain.
     words = counted.withColumn("p", F.when(F.col("key") == start, 0.0).otherwise(
         F.log((F.col("n") - discount) / F.lit(float(max(total, 1))))))
-    tables, depth = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), parts, scratch)
+    tables, depth, sparse = _grow(learnt, words.filter(F.col("n") >= MIN_COUNT), parts, scratch)
     values = texts.store(_merged([words.select("key", "n", F.col("p").alias("value"), F.lit(WORD).alias("kind")), *tables], parts))
     scratch.empty()
+    nodes, passages = (bit_map(values.filter(F.col("kind").bitwiseAND(kind) > 0)) for kind in (NODE, PASSAGE))
     frequent = F.col("n") >= _least_frequent(values)
-    head = values.filter(frequent).toArrow()
-    head_keys = head["key"].to_numpy().view(np.uint64)
-    order = np.argsort(head_keys)
-    places = Places(head_keys[order])
-    # The last entry stands for what is not found.
-    head_values = np.append(head["value"].to_numpy()[order], 0.0)
-    head_base = np.append(np.log10(head["n"].to_numpy()[order] + 1.0), 0.0)
-    nodes, passages = (bit_map(values.filter(F.col("kind").bitwiseAND(kind) > 0), parts) for kind in (NODE, PASSAGE))
+    head = texts.spark.sparkContext.broadcast(_head(values.filter(frequent)))
     first = values.filter(F.col("key") == start).first()
     first = first.value if first else 0.0
     # Texts get a row of sums from each part, so there are no more parts than the values need.
-    parts = max(-(-values.count() // PART), 1)
+    parts = parts_of(values.count())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
+        places, head_values, head_base = head.value
         for some in _chunks(batches, 1):
             keys, place, sizes = word_keys(some.column(1))
             of = np.repeat(np.arange(len(sizes)), sizes)
@@ -490,6 +567,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
                     base = np.bincount(of[at], head_base[found], len(sizes))
                 at = at[found < 0]
                 rare.append((keys[at], (2 * of[at] + (length == 0)).astype(np.uint32)))
+                if length + 1 == SPARSE < depth + 1:
+                    kept, inside = stretches(may_hold(sparse, keys) & (place >= length), place, depth)
+                    # The keys at a stretch's begin are whole unless the text begins there.
+                    place = inside + np.minimum(place[kept - inside], length)
+                    keys, of, node = keys[kept], of[kept], node[kept]
             rows = np.arange(row, row + len(sizes))
             # One row of sums per text, and one for each part with the rare passages of all these texts.
             yield _batch(SUMS, part=rows % parts, row=rows, id=some.column(0), n_tokens=sizes - 1, n_known=known, base=base, score=sums)
@@ -509,7 +591,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
                 continue
             if table is None:
                 table, value, n = _unpacked(tables, "u8", "f8", "i8")
-                order = np.argsort(table)
+                order, _ = _groups(table)
                 table = Places(table[order])
                 value, n = np.append(value[order], 0.0), np.append(n[order], 0)
                 count = np.log10(n + 1.0)
@@ -525,12 +607,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
                     known, np.where(known, count[found], 0.0), np.where(word & ~known, unseen, value[found]))]
                 yield _batch(RESULT, row=texts + row, n_known=sums[0].astype(np.int64), base=sums[1], score=sums[2])
 
-    scored = hashed.select("id", "words").mapInArrow(score, _schema(SUMS))
-    rare = _dealt(values.filter(~frequent).select("key", "value", "n"), parts)
-    both = scored.unionByName(rare, allowMissingColumns=True).repartitionById(parts, "part")
-    found = both.sortWithinPartitions(F.col("value").isNull()).mapInArrow(look_up, _schema(RESULT))
-    return found.groupBy("row").agg(
-        F.max("id").alias(id_col), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")),
-    ).select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+    def totals(some: DataFrame) -> DataFrame:
+        scored = some.select("id", "words").mapInArrow(score, _schema(SUMS))
+        rare = _dealt(values.filter(~frequent).select("key", "value", "n"), parts)
+        both = scored.unionByName(rare, allowMissingColumns=True).repartitionById(parts, "part")
+        found = both.sortWithinPartitions(F.col("value").isNull()).mapInArrow(look_up, _schema(RESULT))
+        return found.groupBy("row").agg(
+            F.max("id").alias(id_col), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")))
+
+    files = sorted(hashed.inputFiles())
+    rounds = [files[turn::ROUNDS] for turn in range(min(ROUNDS, len(files)))]
+    found = reduce(DataFrame.union, [texts.store(totals(texts.spark.read.parquet(*some))) for some in rounds])
+    return found.select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
              (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
              "score")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,33 @@ def test_many_copies_of_a_long_text_end(spark):
         rows.append((n, " ".join(changed)))
     got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0).collect()
     assert all(r.score > 0.3 * r.base_score for r in got)
+
+
+def test_long_contexts_are_counted_in_stretches_of_the_texts(spark, monkeypatch):
+    # Made up: the last of six words depends on the first. In between are words that never repeat.
+    asked = ["left one two three four east", "right one two three four west"]
+    rows = [(n, " ".join(f"{asked[i % 2]} {' '.join(f'x{n}y{i}z{k}' for k in range(60))}" for i in range(10))) for n in range(120)]
+    docs = spark.createDataFrame([*rows, (-1, asked[0]), (-2, "left one two three four west")], "doc_id long, text string")
+    read, passages = {}, suffix_tree._passages
+
+    def spy(texts, depth, *args):
+        read[depth] = texts.agg(F.sum(F.length("words")) / 8).first()[0]
+        return passages(texts, depth, *args)
+
+    def scores():
+        return {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 0).collect()}
+
+    monkeypatch.setattr(suffix_tree, "_passages", spy)
+    found = scores()
+    assert found[-1] > found[-2] + 1
+    assert max(read) > suffix_tree.SPARSE and read[max(read)] < read[1] / 3
+    monkeypatch.setattr(suffix_tree, "SPARSE", 1000)
+    assert scores() == pytest.approx(found)
+
+
+def test_stretches_stay_in_their_texts():
+    place = np.array([0, 1, 2, 3, 4, 5, 6, 7, 0, 1, 2, 0, 1])
+    active = np.isin(np.arange(13), [3, 7, 8, 12])
+    kept, inside = suffix_tree.stretches(active, place, 2)
+    assert kept.tolist() == [1, 2, 3, 4, 8, 9] and inside.tolist() == [0, 1, 2, 3, 0, 1]
+    assert [len(some) for some in suffix_tree.stretches(active & False, place, 2)] == [0, 0]
